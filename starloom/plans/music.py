@@ -28,7 +28,7 @@ from starloom.functions.conform import type_activity, type_catalogue
 from starloom.functions.ids import play_hash_id
 from starloom.operators import match
 from starloom.operators.keys import ordered_serial
-from starloom.operators.merge import pick_per_key
+from starloom.operators.merge import insert_ignore, pick_per_key, upsert_first_last
 
 PLAY_PAGE = "NextSong"
 PLAY_ORDER = ("ts", "session_id", "item_in_session")
@@ -192,3 +192,42 @@ def row_fact(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
                             "ts", "item_in_session")
     numbered = ordered_serial(keyed, ["ts", "session_id", "item_in_session"], "songplay_id", 1)
     return numbered.select("songplay_id", "start_time", *_FACT_TAIL)
+
+
+# --- merges of a new batch into existing dimensions -------------------------------------
+
+USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
+USER_STATE_COLUMNS = USER_COLUMNS + [f"_first_{c}" for c in PLAY_ORDER] + \
+    [f"_last_{c}" for c in PLAY_ORDER]
+
+
+def empty_user_state(spark) -> DataFrame:
+    """An empty users table that also stores each user's first and last play keys."""
+    from pyspark.sql import types as T
+    fields = [T.StructField("user_id", T.LongType())]
+    fields += [T.StructField(c, T.StringType()) for c in USER_COLUMNS[1:]]
+    fields += [T.StructField(c, T.LongType()) for c in USER_STATE_COLUMNS[5:]]
+    return spark.createDataFrame([], T.StructType(fields))
+
+
+def merge_users(state: DataFrame, plays: DataFrame) -> DataFrame:
+    """Merge typed plays into a users table with stored play keys: new users are inserted,
+    known users keep their first names and gender and take the level of their latest play.
+    A batch of older plays cannot revert a level, and merging a batch twice changes nothing."""
+    known = plays.filter(F.col("user_id").isNotNull()).select(*USER_COLUMNS[:5], *PLAY_ORDER)
+    merged = upsert_first_last(state, known, ["user_id"], list(PLAY_ORDER),
+                               ["first_name", "last_name", "gender"], ["level"])
+    return merged.select(*USER_STATE_COLUMNS)
+
+
+def merge_time(time_table: DataFrame, plays: DataFrame,
+               convention: str = tf.SUNDAY1) -> DataFrame:
+    """Add the play seconds of a batch that the time table does not have yet."""
+    return insert_ignore(time_table, time_dim(plays, convention), ["start_time"])
+
+
+def merge_songs(songs: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Add the first-per-id songs of a batch of track files for ids not yet in ``songs``;
+    existing rows never change."""
+    return insert_ignore(songs, songs_first(tracks), ["song_id"],
+                         ["title", "artist_id", "year", "duration"])

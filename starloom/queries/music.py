@@ -18,7 +18,7 @@ from starloom.functions import time as tf
 from starloom.functions.ids import play_hash_id
 from starloom.functions.conform import activity_violation, type_activity, type_catalogue
 from starloom.operators import match
-from starloom.operators.merge import insert_ignore, upsert_first_last
+from starloom.operators.merge import insert_ignore
 from starloom.operators.quality import (
     DataQualityError, check_non_empty, constraint_report, duplicate_keys, non_empty_report,
 )
@@ -26,6 +26,7 @@ from starloom.plans import music
 from starloom.session import new_workspace
 from starloom.sinks.catalog import reset_tables
 from starloom.sinks.files import write_parquet, write_partitioned
+from starloom.sinks.versioned import write_next
 from starloom.sources import files as srcfiles
 from starloom.sources import tables
 
@@ -321,11 +322,12 @@ def row_star_build(spark: SparkSession, root: str, target: str | None = None) ->
     write_parquet(music.songs_first(tracks), f"{out}/songs")
     write_parquet(music.artists_first(tracks), f"{out}/artists")
     plays = music.staged_plays(activity)
-    # Parquet files are immutable: merged tables go to a new version next to the reset one.
-    write_parquet(upsert_users(spark.read.parquet(f"{out}/users"), plays), f"{out}/users_v1")
+    # Parquet files are immutable: merged tables are written as a new version.
+    users = music.merge_users(music.empty_user_state(spark), plays).select(*music.USER_COLUMNS)
+    write_next(spark.read.parquet(f"{out}/users").unionByName(users), f"{out}/users_merged")
     times = insert_ignore(spark.read.parquet(f"{out}/time"),
                           music.time_dim_from_ms(plays, tf.MONDAY0), ["start_time"])
-    write_parquet(times, f"{out}/time_v1")
+    write_next(times, f"{out}/time_merged")
     catalogue = spark.read.parquet(f"{out}/songs").join(
         spark.read.parquet(f"{out}/artists"), "artist_id").select(
             "song_id", "title", "artist_id", F.col("name").alias("artist_name"), "duration")
@@ -333,20 +335,6 @@ def row_star_build(spark: SparkSession, root: str, target: str | None = None) ->
     return spark.read.parquet(f"{out}/songplays")
 
 
-def upsert_users(target: DataFrame, plays: DataFrame) -> DataFrame:
-    """Users keyed by id: names and gender keep their first value, level takes the latest."""
-    known = plays.filter(F.col("user_id").isNotNull()).select(
-        "user_id", "first_name", "last_name", "gender", "level", *music.PLAY_ORDER)
-    if "_first_ts" not in target.columns:
-        target = target.select(
-            "user_id", "first_name", "last_name", "gender", "level",
-            *[F.lit(None).cast("bigint").alias(c) for c in music.PLAY_ORDER]).limit(0)
-    merged = upsert_first_last(
-        target, known, ["user_id"], list(music.PLAY_ORDER),
-        ["first_name", "last_name", "gender"], ["level"])
-    return merged
-
-
 _ROW_CATALOGUE_SQL = f"""
 SELECT s.song_id, s.title, s.artist_id, a.name, s.duration
 FROM ({SONGS_FIRST_SQL}) s JOIN ({ARTISTS_FIRST_SQL}) a ON s.artist_id = a.artist_id
@@ -375,6 +363,14 @@ def first_plays_by_song(spark: SparkSession, root: str, k: int = 3) -> DataFrame
                          "song_id", "artist_id", "session_id", "location", "user_agent")
 
 
+FIRST_PLAYS_BY_SONG_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY song_id NULLS LAST, songplay_id) AS INTEGER) AS position,
+       songplay_id, start_time, user_id, level, song_id, artist_id, session_id, location,
+       user_agent
+FROM ({ROW_STAR_BUILD_SQL}) ORDER BY song_id NULLS LAST, songplay_id LIMIT 3
+"""
+
+
 def hourly_star_load(spark: SparkSession, root: str, prefix: str = "log_data/",
                      target: str | None = None) -> DataFrame:
     """Scheduled run over the log slice whose source file starts with ``prefix``.
@@ -572,4 +568,16 @@ STAR_APPEND_RERUN_SQL = f"""
 SELECT user_id, first_name, last_name, gender, level, 2 AS copies FROM ({USERS_DISTINCT_SQL})
 """
 
+
+
+STAR_NON_EMPTY_CHECK_SQL = f"""
+SELECT table_name, rows, rows > 0 AS passed FROM (
+  SELECT 1 AS i, 'songplays' AS table_name, count(*) AS rows FROM ({HOURLY_STAR_LOAD_SQL})
+  UNION ALL SELECT 2, 'users', count(*) FROM ({USERS_DISTINCT_SQL})
+  UNION ALL SELECT 3, 'songs', count(*) FROM ({SONGS_DISTINCT_SQL})
+  UNION ALL SELECT 4, 'artists', count(*) FROM ({ARTISTS_DISTINCT_SQL})
+  UNION ALL SELECT 5, 'time', count(DISTINCT start_time) FROM ({HOURLY_STAR_LOAD_SQL}))
+ORDER BY i
+"""
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["DataQualityError"]

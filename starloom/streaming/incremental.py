@@ -1,0 +1,236 @@
+"""Restartable incremental loads over arriving activity log files.
+
+Each job is a Structured Streaming query over a folder (or glob) of arriving JSON log files:
+the file source's checkpoint records which files were taken, ``trigger(availableNow=True)``
+processes everything that has arrived and stops, and ``foreachBatch`` folds each micro-batch
+into Parquet tables with writes that are safe to repeat. A micro-batch that is replayed after
+a failure finds its rows already present and adds nothing, so a restart neither loses nor
+repeats rows, whatever order and grouping the files arrive in.
+
+Tables are partitioned by the UTC date of the event; every merge joins on that date as well,
+so dynamic partition pruning reads only the dates a batch touches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starloom.functions import time as tf
+from starloom.functions.conform import type_activity
+from starloom.operators import match
+from starloom.operators.merge import pick_per_key
+from starloom.plans import music
+from starloom.schemas import ACTIVITY_RAW
+
+EVENT_DATE = "event_date"
+HOUR_MS = 3_600_000
+
+
+def arriving_activity(spark: SparkSession, landing: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of activity rows from JSON log files arriving under ``landing`` (a folder or
+    a glob such as ``/landing/*``)."""
+    reader = spark.readStream.schema(ACTIVITY_RAW)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.json(landing)
+
+
+def run_available(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None],
+                  checkpoint: str) -> None:
+    """Process every file that has arrived, in micro-batches, then stop."""
+    query = (stream.writeStream.foreachBatch(batch_fn)
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _append(df: DataFrame, path: str) -> None:
+    df.write.mode("append").partitionBy(EVENT_DATE).parquet(path)
+
+
+# --- the play star ------------------------------------------------------------------------
+
+SONGPLAYS_STATE = T.StructType.fromDDL(
+    "session_id bigint, item_in_session bigint, ts bigint, start_time timestamp_ntz, "
+    "user_id bigint, level string, song_id string, artist_id string, location string, "
+    "user_agent string, event_date date")
+USER_PARTIALS = T.StructType.fromDDL(
+    "user_id bigint, first_name string, last_name string, gender string, level string, "
+    "_first_ts bigint, _first_session_id bigint, _first_item_in_session bigint, "
+    "_last_ts bigint, _last_session_id bigint, _last_item_in_session bigint, event_date date")
+TIME_STATE = T.StructType.fromDDL(
+    "start_time timestamp_ntz, hour int, day int, week int, month int, year int, weekday int, "
+    "event_date date")
+
+
+class PlayStarLoad:
+    """Folds arriving log files into ``songplays``, ``users`` and ``time`` under ``target``.
+
+    * songplays: one row per play (sessionId, itemInSession, ts), inserted once, with the
+      least exactly matching song id of ``tracks``.
+    * users: each batch appends per-user first/last play summaries; reading the table merges
+      them (names from the first play, level from the latest), so a late file never reverts
+      a level and a replayed batch changes nothing.
+    * time: play seconds not yet present.
+    """
+
+    def __init__(self, spark: SparkSession, tracks: DataFrame, target: str):
+        self.spark = spark
+        self.catalogue = match.least_song_per_key(tracks)
+        self.target = target
+
+    def fold(self, batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            self._fold(batch)
+        finally:
+            batch.unpersist()
+
+    def _fold(self, batch: DataFrame) -> None:
+        spark = self.spark
+        plays = music.staged_plays(batch).dropDuplicates(list(music.PLAY_KEY)) \
+            .withColumn(EVENT_DATE, F.to_date("start_time"))
+        existing = _read_or_empty(spark, f"{self.target}/songplays", SONGPLAYS_STATE)
+        fresh = plays.join(existing.select(*music.PLAY_KEY, EVENT_DATE),
+                           [*music.PLAY_KEY, EVENT_DATE], "left_anti")
+        resolved = fresh.join(
+            self.catalogue,
+            (fresh["song"] == self.catalogue["_k_title"])
+            & (fresh["artist"] == self.catalogue["_k_artist"])
+            & (fresh["length"] == self.catalogue["_k_duration"]), "left")
+        _append(resolved.select(*[f.name for f in SONGPLAYS_STATE.fields]),
+                f"{self.target}/songplays")
+
+        partial = music.merge_users(music.empty_user_state(spark), plays) \
+            .withColumn(EVENT_DATE, F.to_date(tf.epoch_ms_to_timestamp("_first_ts")))
+        _append(partial.select(*[f.name for f in USER_PARTIALS.fields]), f"{self.target}/users")
+
+        times = _read_or_empty(spark, f"{self.target}/time", TIME_STATE)
+        new_times = music.time_dim(plays, tf.SUNDAY1).withColumn(
+            EVENT_DATE, F.to_date("start_time")).join(
+            times.select("start_time", EVENT_DATE), ["start_time", EVENT_DATE], "left_anti")
+        _append(new_times, f"{self.target}/time")
+
+    def run(self, stream: DataFrame, checkpoint: str) -> None:
+        run_available(stream, self.fold, checkpoint)
+
+    def songplays(self) -> DataFrame:
+        return _read_or_empty(self.spark, f"{self.target}/songplays", SONGPLAYS_STATE) \
+            .drop(EVENT_DATE)
+
+    def users(self) -> DataFrame:
+        partials = _read_or_empty(self.spark, f"{self.target}/users", USER_PARTIALS)
+        return _merge_partials(partials).select(*music.USER_COLUMNS)
+
+    def time(self) -> DataFrame:
+        return _read_or_empty(self.spark, f"{self.target}/time", TIME_STATE).drop(EVENT_DATE)
+
+
+def _merge_partials(partials: DataFrame) -> DataFrame:
+    """Reduce per-batch user summaries to one row per user."""
+    first = [f"_first_{c}" for c in music.PLAY_ORDER]
+    last = [f"_last_{c}" for c in music.PLAY_ORDER]
+    agg = partials.groupBy("user_id").agg(
+        F.min(F.struct(*first, "first_name", "last_name", "gender")).alias("_f"),
+        F.max(F.struct(*last, "level")).alias("_l"))
+    return agg.select("user_id", F.col("_f.first_name").alias("first_name"),
+                      F.col("_f.last_name").alias("last_name"),
+                      F.col("_f.gender").alias("gender"), F.col("_l.level").alias("level"))
+
+
+# --- a clean event table ------------------------------------------------------------------
+
+EVENTS_STATE = T.StructType.fromDDL(
+    "session_id bigint, item_in_session bigint, ts bigint, user_id bigint, page string, "
+    "level string, song string, artist string, length double, source_file string, "
+    "event_date date")
+EVENT_KEY = ["session_id", "item_in_session", "ts"]
+
+
+class EventDedup:
+    """Keeps each event once, from the least source file among its copies.
+
+    Writes are append-only: a batch appends events not seen before, and copies from a file
+    that sorts before the stored one; reading keeps the least source file per event.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.spark = spark
+        self.path = f"{target}/events"
+
+    def fold(self, batch: DataFrame, epoch_id: int) -> None:
+        typed = type_activity(batch).withColumn(EVENT_DATE, tf.utc_date("ts")).select(
+            *[f.name for f in EVENTS_STATE.fields])
+        candidates = pick_per_key(typed, EVENT_KEY, ["source_file"], "first")
+        stored = _read_or_empty(self.spark, self.path, EVENTS_STATE) \
+            .groupBy(*EVENT_KEY, EVENT_DATE).agg(F.min("source_file").alias("_stored"))
+        joined = candidates.join(stored, [*EVENT_KEY, EVENT_DATE], "left")
+        new = joined.filter(F.col("_stored").isNull()
+                            | (F.col("source_file") < F.col("_stored"))).drop("_stored")
+        _append(new, self.path)
+
+    def run(self, stream: DataFrame, checkpoint: str) -> None:
+        run_available(stream, self.fold, checkpoint)
+
+    def events(self) -> DataFrame:
+        stored = _read_or_empty(self.spark, self.path, EVENTS_STATE)
+        return pick_per_key(stored, EVENT_KEY, ["source_file"], "first").drop(EVENT_DATE)
+
+
+# --- plays per hour -----------------------------------------------------------------------
+
+SEEN_PLAYS = T.StructType.fromDDL(
+    "session_id bigint, item_in_session bigint, ts bigint, window_start timestamp_ntz, "
+    "level string, event_date date")
+HOURLY_COUNTS = T.StructType.fromDDL(
+    "window_start timestamp_ntz, level string, plays bigint, event_date date")
+
+
+class HourlyPlays:
+    """Plays per event hour and level, exact under late, replayed and reordered files.
+
+    Each batch appends the play keys it has not seen, then recounts the days it touches from
+    the seen keys and overwrites just those days of the counts table. Recounting instead of
+    adding makes a replayed batch harmless, and a late row simply lands in its own day.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.spark = spark
+        self.seen = f"{target}/seen_plays"
+        self.counts = f"{target}/hourly_plays"
+
+    def fold(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = self.spark
+        plays = music.staged_plays(batch).dropDuplicates(EVENT_KEY).select(
+            *EVENT_KEY, tf.epoch_ms_to_timestamp(F.col("ts") - F.pmod("ts", F.lit(HOUR_MS)))
+            .alias("window_start"), "level",
+            F.to_date("start_time").alias(EVENT_DATE))
+        seen = _read_or_empty(spark, self.seen, SEEN_PLAYS)
+        fresh = plays.join(seen.select(*EVENT_KEY, EVENT_DATE), [*EVENT_KEY, EVENT_DATE],
+                           "left_anti")
+        _append(fresh, self.seen)
+        days = plays.select(EVENT_DATE).distinct()
+        recount = spark.read.schema(SEEN_PLAYS).parquet(self.seen) \
+            .join(days, EVENT_DATE, "left_semi").groupBy("window_start", "level", EVENT_DATE).agg(F.count(F.lit(1)).alias("plays"))
+        (recount.select(*[f.name for f in HOURLY_COUNTS.fields]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(EVENT_DATE)
+         .parquet(self.counts))
+
+    def run(self, stream: DataFrame, checkpoint: str) -> None:
+        run_available(stream, self.fold, checkpoint)
+
+    def hourly(self) -> DataFrame:
+        return _read_or_empty(self.spark, self.counts, HOURLY_COUNTS).drop(EVENT_DATE)
