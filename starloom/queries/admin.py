@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import schemas
+from starloom.schemas import struct_of
 from starloom.plans import music
 from starloom.session import new_workspace
 from starloom.sources import tables
@@ -24,7 +25,7 @@ LEFT JOIN staging_songs s
   ON e.song = s.title AND e.artist = s.artist_name AND floor(e.length) = floor(s.duration)
 """
 
-HASHED_SONGPLAYS = T.StructType.fromDDL(
+HASHED_SONGPLAYS = struct_of(
     "songplay_id string, start_time timestamp_ntz, user_id bigint, level string, "
     "song_id string, artist_id string, session_id bigint, location string, user_agent string")
 

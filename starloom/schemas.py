@@ -12,12 +12,24 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 
-def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+_TYPES = {
+    "string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(),
+    "double": T.DoubleType(), "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(),
+    "boolean": T.BooleanType(),
+}
+
+
+def struct_of(spec: str) -> T.StructType:
+    """``"name type, name type"`` with the flat column types the tables use."""
+    fields = []
+    for item in spec.split(","):
+        name, dtype = item.split()
+        fields.append(T.StructField(name, _TYPES[dtype]))
+    return T.StructType(fields)
 
 
 # Activity log as it arrives: one JSON object per page hit.
-ACTIVITY_RAW = _struct(
+ACTIVITY_RAW = struct_of(
     "artist string, auth string, firstName string, gender string, itemInSession bigint, "
     "lastName string, length double, level string, location string, method string, "
     "page string, registration double, sessionId bigint, song string, status bigint, "
@@ -25,7 +37,7 @@ ACTIVITY_RAW = _struct(
 )
 
 # Track catalogue as it arrives: one JSON object per song file.
-TRACKS_RAW = _struct(
+TRACKS_RAW = struct_of(
     "song_id string, num_songs bigint, artist_id string, artist_latitude double, "
     "artist_longitude double, artist_location string, artist_name string, title string, "
     "duration double, year bigint"
@@ -38,17 +50,17 @@ EXPORT_FIELDS = [
 ]
 EXPORT_RAW = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_FIELDS])
 
-CITY_TEMPERATURES_RAW = _struct(
+CITY_TEMPERATURES_RAW = struct_of(
     "dt date, AverageTemperature double, AverageTemperatureUncertainty double, City string, "
     "Country string, Latitude string, Longitude string"
 )
 
-WORLD_CITIES_RAW = _struct(
+WORLD_CITIES_RAW = struct_of(
     "Country string, City string, AccentCity string, Region string, Population double, "
     "Latitude double, Longitude double"
 )
 
-COUNTRY_CODES_RAW = _struct("Code string, Name string")
+COUNTRY_CODES_RAW = struct_of("Code string, Name string")
 
 RAW_SCHEMAS = {
     "activity_log": ACTIVITY_RAW,
@@ -60,7 +72,7 @@ RAW_SCHEMAS = {
 }
 
 # Typed staging of the activity log (the warehouse staging table).
-STAGING_EVENTS = _struct(
+STAGING_EVENTS = struct_of(
     "artist string, auth string, first_name string, gender string, item_in_session bigint, "
     "last_name string, length double, level string, location string, method string, "
     "page string, registration bigint, session_id bigint, song string, status int, ts bigint, "
@@ -68,59 +80,59 @@ STAGING_EVENTS = _struct(
 )
 
 # Typed track catalogue (the lake job's declared song schema).
-STAGING_SONGS = _struct(
+STAGING_SONGS = struct_of(
     "song_id string, num_songs int, artist_id string, artist_latitude double, "
     "artist_longitude double, artist_location string, artist_name string, title string, "
     "duration double, year int"
 )
 
 # Typed event export.
-EXPORT_TYPED = _struct(
+EXPORT_TYPED = struct_of(
     "artist string, auth string, first_name string, gender string, item_in_session bigint, "
     "last_name string, length double, level string, location string, method string, "
     "page string, registration bigint, session_id bigint, song string, status int, ts bigint, "
     "user_id bigint"
 )
 
-SONGPLAYS = _struct(
+SONGPLAYS = struct_of(
     "songplay_id bigint, start_time timestamp_ntz, user_id bigint, level string, "
     "song_id string, artist_id string, session_id bigint, location string, user_agent string"
 )
-USERS = _struct(
+USERS = struct_of(
     "user_id bigint, first_name string, last_name string, gender string, level string"
 )
-SONGS = _struct("song_id string, title string, artist_id string, year int, duration double")
-ARTISTS = _struct(
+SONGS = struct_of("song_id string, title string, artist_id string, year int, duration double")
+ARTISTS = struct_of(
     "artist_id string, name string, location string, latitude double, longitude double"
 )
-TIME = _struct(
+TIME = struct_of(
     "start_time timestamp_ntz, hour int, day int, week int, month int, year int, weekday int"
 )
 
-SONG_PLAY_HISTORY = _struct(
+SONG_PLAY_HISTORY = struct_of(
     "session_id bigint, item_in_session bigint, artist string, song string, length double"
 )
-SONG_PLAYLIST_SESSION = _struct(
+SONG_PLAYLIST_SESSION = struct_of(
     "session_id bigint, user_id bigint, item_in_session bigint, artist string, song string, "
     "first_name string, last_name string"
 )
-SONGPLAY_USERNAME = _struct(
+SONGPLAY_USERNAME = struct_of(
     "user_id bigint, song string, first_name string, last_name string"
 )
 
-TEMP_STAGING = _struct(
+TEMP_STAGING = struct_of(
     "dt date, average_temperature double, average_temperature_uncertainty double, "
     "city string, country string, latitude string, longitude string, city_key int"
 )
-POP_STAGING = _struct(
+POP_STAGING = struct_of(
     "code string, city string, population bigint, latitude double, longitude double, "
     "country string, city_key int"
 )
-CITY_TABLE = _struct(
+CITY_TABLE = struct_of(
     "city_key int, code string, city string, latitude string, longitude string, country string"
 )
-TIME_TABLE = _struct("date date, day int, month int, year int")
-MAIN_TABLE = _struct("date date, city_key int, temperature double, population bigint")
+TIME_TABLE = struct_of("date date, day int, month int, year int")
+MAIN_TABLE = struct_of("date date, city_key int, temperature double, population bigint")
 
 
 @dataclass(frozen=True)
@@ -146,11 +158,11 @@ MUSIC_TABLES = (
 )
 
 # The row-wise load keeps play times as epoch milliseconds and numbers plays serially.
-ROW_SONGPLAYS = _struct(
+ROW_SONGPLAYS = struct_of(
     "songplay_id bigint, start_time bigint, user_id bigint, level string, song_id string, "
     "artist_id string, session_id bigint, location string, user_agent string"
 )
-ROW_TIME = _struct(
+ROW_TIME = struct_of(
     "start_time bigint, hour int, day int, week int, month int, year int, weekday int"
 )
 ROW_TABLES = (

@@ -25,7 +25,7 @@ from starloom.functions.conform import type_activity
 from starloom.operators import match
 from starloom.operators.merge import pick_per_key
 from starloom.plans import music
-from starloom.schemas import ACTIVITY_RAW
+from starloom.schemas import ACTIVITY_RAW, struct_of
 
 EVENT_DATE = "event_date"
 HOUR_MS = 3_600_000
@@ -63,15 +63,15 @@ def _append(df: DataFrame, path: str) -> None:
 
 # --- the play star ------------------------------------------------------------------------
 
-SONGPLAYS_STATE = T.StructType.fromDDL(
+SONGPLAYS_STATE = struct_of(
     "session_id bigint, item_in_session bigint, ts bigint, start_time timestamp_ntz, "
     "user_id bigint, level string, song_id string, artist_id string, location string, "
     "user_agent string, event_date date")
-USER_PARTIALS = T.StructType.fromDDL(
+USER_PARTIALS = struct_of(
     "user_id bigint, first_name string, last_name string, gender string, level string, "
     "_first_ts bigint, _first_session_id bigint, _first_item_in_session bigint, "
     "_last_ts bigint, _last_session_id bigint, _last_item_in_session bigint, event_date date")
-TIME_STATE = T.StructType.fromDDL(
+TIME_STATE = struct_of(
     "start_time timestamp_ntz, hour int, day int, week int, month int, year int, weekday int, "
     "event_date date")
 
@@ -153,7 +153,7 @@ def _merge_partials(partials: DataFrame) -> DataFrame:
 
 # --- a clean event table ------------------------------------------------------------------
 
-EVENTS_STATE = T.StructType.fromDDL(
+EVENTS_STATE = struct_of(
     "session_id bigint, item_in_session bigint, ts bigint, user_id bigint, page string, "
     "level string, song string, artist string, length double, source_file string, "
     "event_date date")
@@ -192,10 +192,10 @@ class EventDedup:
 
 # --- plays per hour -----------------------------------------------------------------------
 
-SEEN_PLAYS = T.StructType.fromDDL(
+SEEN_PLAYS = struct_of(
     "session_id bigint, item_in_session bigint, ts bigint, window_start timestamp_ntz, "
     "level string, event_date date")
-HOURLY_COUNTS = T.StructType.fromDDL(
+HOURLY_COUNTS = struct_of(
     "window_start timestamp_ntz, level string, plays bigint, event_date date")
 
 
@@ -234,3 +234,38 @@ class HourlyPlays:
 
     def hourly(self) -> DataFrame:
         return _read_or_empty(self.spark, self.counts, HOURLY_COUNTS).drop(EVENT_DATE)
+
+
+# --- the same results computed in one batch over the whole activity table -----------------
+
+_PLAYS = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sessionId, itemInSession, ts) AS _r
+               FROM activity_log WHERE page = 'NextSong') WHERE _r = 1
+"""
+
+SONGPLAYS_BATCH_SQL = f"""
+SELECT p.sessionId AS session_id, p.itemInSession AS item_in_session, p.ts,
+       make_timestamp((p.ts // 1000) * 1000000) AS start_time,
+       CASE WHEN p.userId = '' THEN NULL ELSE TRY_CAST(p.userId AS BIGINT) END AS user_id,
+       p.level, m.song_id, m.artist_id, p.location, p.userAgent AS user_agent
+FROM ({_PLAYS}) p
+LEFT JOIN (SELECT title, artist_name, duration, min(song_id) AS song_id,
+                  arg_min(artist_id, song_id) AS artist_id
+           FROM track_files GROUP BY ALL) m
+  ON m.title = p.song AND m.artist_name = p.artist AND m.duration = p.length
+"""
+
+EVENT_DEDUP_BATCH_SQL = """
+SELECT sessionId AS session_id, itemInSession AS item_in_session, ts,
+       CASE WHEN userId = '' THEN NULL ELSE TRY_CAST(userId AS BIGINT) END AS user_id,
+       page, level, song, artist, length, source_file
+FROM (SELECT *, row_number() OVER (PARTITION BY sessionId, itemInSession, ts
+                                   ORDER BY source_file) AS _r FROM activity_log)
+WHERE _r = 1
+"""
+
+HOURLY_PLAYS_BATCH_SQL = f"""
+SELECT date_trunc('hour', make_timestamp((ts // 1000) * 1000000)) AS window_start, level,
+       count(*) AS plays
+FROM ({_PLAYS}) GROUP BY ALL
+"""
