@@ -267,7 +267,10 @@ def lake_star_build(spark: SparkSession, root: str, target: str | None = None) -
     songs are partitioned by (year, artist_id), time and songplays by (year, month)."""
     activity, tracks = _inputs(spark, root)
     out = target or new_workspace(spark, "lake_star")
-    write_partitioned(music.songs_distinct(tracks), f"{out}/songs", ["year", "artist_id"])
+    # One directory per (year, artist): many small partitions, written by many tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_partitioned(music.songs_distinct(tracks), f"{out}/songs", ["year", "artist_id"],
+                      tasks=tasks)
     write_parquet(music.artists_distinct(tracks), f"{out}/artists")
     plays = music.staged_plays(activity)
     write_parquet(music.users_distinct(plays), f"{out}/users")

@@ -23,13 +23,20 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite",
-                      dynamic: bool = False) -> None:
+                      dynamic: bool = False, tasks: int | None = None) -> None:
     """Write a table partitioned by ``by``.
 
+    By default rows are rebalanced by the partition columns, which lets adaptive execution
+    split a hot partition value over several tasks. For partition columns with very many
+    values and a small bounded share each (songs by artist), ``tasks`` instead hash-partitions
+    into that many tasks, so thousands of directories are written in parallel rather than by
+    the one task a small input would be coalesced to.
+
     With ``dynamic=True`` an overwrite replaces only the partitions present in ``df`` and
     leaves all others untouched.
     """
-    writer = df.hint("rebalance", *by).write.mode(mode).partitionBy(*by)
+    laid = df.repartition(tasks, *by) if tasks else df.hint("rebalance", *by)
+    writer = laid.write.mode(mode).partitionBy(*by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -39,8 +46,8 @@ def write_csv_quoted(df: DataFrame, path: str, header: bool = True, sep: str = "
                      quote_all: bool = True) -> None:
     """CSV with a header line, every field quoted and inner quotes doubled.
 
-    Leading and trailing spaces are kept; NULL is written as an empty unquoted field so it
-    reads back as NULL while an empty string stays a quoted ``""``.
+    Leading and trailing spaces are kept. With every field quoted, NULL and the empty string
+    are both written as ``""``; callers that must tell them apart write a NULL marker.
     """
     (df.write.mode("overwrite")
      .option("header", header).option("sep", sep)

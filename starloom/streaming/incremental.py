@@ -58,7 +58,18 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def _append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").partitionBy(EVENT_DATE).parquet(path)
+    """Append rows partitioned by event date, a few files per date rather than one per task."""
+    df.hint("rebalance", EVENT_DATE).write.mode("append").partitionBy(EVENT_DATE).parquet(path)
+
+
+def _batch_dates(df: DataFrame) -> list:
+    """The event dates of a micro-batch: one value per day, a short list."""
+    return [r[0] for r in df.select(EVENT_DATE).distinct().collect()]
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType, dates: list) -> DataFrame:
+    """The stored rows of the given event dates only; partition pruning skips the rest."""
+    return _read_or_empty(spark, path, schema).filter(F.col(EVENT_DATE).isin(dates))
 
 
 # --- the play star ------------------------------------------------------------------------
@@ -93,17 +104,18 @@ class PlayStarLoad:
         self.target = target
 
     def fold(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
+        # The deduplicated plays feed four jobs; keep them for the length of the batch.
+        plays = music.staged_plays(batch).dropDuplicates(list(music.PLAY_KEY)) \
+            .withColumn(EVENT_DATE, F.to_date("start_time")).persist()
         try:
-            self._fold(batch)
+            self._fold(plays)
         finally:
-            batch.unpersist()
+            plays.unpersist()
 
-    def _fold(self, batch: DataFrame) -> None:
+    def _fold(self, plays: DataFrame) -> None:
         spark = self.spark
-        plays = music.staged_plays(batch).dropDuplicates(list(music.PLAY_KEY)) \
-            .withColumn(EVENT_DATE, F.to_date("start_time"))
-        existing = _read_or_empty(spark, f"{self.target}/songplays", SONGPLAYS_STATE)
+        dates = _batch_dates(plays)
+        existing = _stored(spark, f"{self.target}/songplays", SONGPLAYS_STATE, dates)
         fresh = plays.join(existing.select(*music.PLAY_KEY, EVENT_DATE),
                            [*music.PLAY_KEY, EVENT_DATE], "left_anti")
         resolved = fresh.join(
@@ -118,7 +130,7 @@ class PlayStarLoad:
             .withColumn(EVENT_DATE, F.to_date(tf.epoch_ms_to_timestamp("_first_ts")))
         _append(partial.select(*[f.name for f in USER_PARTIALS.fields]), f"{self.target}/users")
 
-        times = _read_or_empty(spark, f"{self.target}/time", TIME_STATE)
+        times = _stored(spark, f"{self.target}/time", TIME_STATE, dates)
         new_times = music.time_dim(plays, tf.SUNDAY1).withColumn(
             EVENT_DATE, F.to_date("start_time")).join(
             times.select("start_time", EVENT_DATE), ["start_time", EVENT_DATE], "left_anti")
@@ -175,7 +187,7 @@ class EventDedup:
         typed = type_activity(batch).withColumn(EVENT_DATE, tf.utc_date("ts")).select(
             *[f.name for f in EVENTS_STATE.fields])
         candidates = pick_per_key(typed, EVENT_KEY, ["source_file"], "first")
-        stored = _read_or_empty(self.spark, self.path, EVENTS_STATE) \
+        stored = _stored(self.spark, self.path, EVENTS_STATE, _batch_dates(typed)) \
             .groupBy(*EVENT_KEY, EVENT_DATE).agg(F.min("source_file").alias("_stored"))
         joined = candidates.join(stored, [*EVENT_KEY, EVENT_DATE], "left")
         new = joined.filter(F.col("_stored").isNull()
@@ -218,14 +230,15 @@ class HourlyPlays:
             *EVENT_KEY, tf.epoch_ms_to_timestamp(F.col("ts") - F.pmod("ts", F.lit(HOUR_MS)))
             .alias("window_start"), "level",
             F.to_date("start_time").alias(EVENT_DATE))
-        seen = _read_or_empty(spark, self.seen, SEEN_PLAYS)
+        days = _batch_dates(plays)
+        seen = _stored(spark, self.seen, SEEN_PLAYS, days)
         fresh = plays.join(seen.select(*EVENT_KEY, EVENT_DATE), [*EVENT_KEY, EVENT_DATE],
                            "left_anti")
         _append(fresh, self.seen)
-        days = plays.select(EVENT_DATE).distinct()
         recount = spark.read.schema(SEEN_PLAYS).parquet(self.seen) \
-            .join(days, EVENT_DATE, "left_semi").groupBy("window_start", "level", EVENT_DATE).agg(F.count(F.lit(1)).alias("plays"))
-        (recount.select(*[f.name for f in HOURLY_COUNTS.fields]).write.mode("overwrite")
+            .filter(F.col(EVENT_DATE).isin(days)).groupBy("window_start", "level", EVENT_DATE).agg(F.count(F.lit(1)).alias("plays"))
+        (recount.select(*[f.name for f in HOURLY_COUNTS.fields]).hint("rebalance", EVENT_DATE)
+         .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(EVENT_DATE)
          .parquet(self.counts))
 
