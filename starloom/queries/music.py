@@ -298,6 +298,7 @@ def warehouse_star_build(spark: SparkSession, root: str, target: str | None = No
     """Recreate staging and star tables, then fill the fact with catalogue-matched plays."""
     activity, tracks = _inputs(spark, root)
     out = target or new_workspace(spark, "warehouse_star")
+    reset_tables(spark, out, schemas.MUSIC_TABLES)
     write_parquet(music.staged_events(activity), f"{out}/staging_events")
     write_parquet(music.staged_songs(tracks), f"{out}/staging_songs")
     events = spark.read.parquet(f"{out}/staging_events")
