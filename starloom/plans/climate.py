@@ -18,9 +18,6 @@ from starloom.functions import time as tf
 from starloom.functions.conform import truncate_to_bigint
 from starloom.operators.keys import dense_key
 
-COUNTRY_CODES_MAX_ROWS = 10_000  # a country list; broadcast is safe far beyond this
-
-
 def city_keys(readings: DataFrame) -> DataFrame:
     """``city_key, city, country``: keys 0, 1, 2, ... in ascending binary (City, Country)."""
     keyed = dense_key(readings, ["City", "Country"], "city_key", start=0, dtype="int")
@@ -118,8 +115,9 @@ def fact_by_city_date(staged: DataFrame, monthly_population: DataFrame) -> DataF
 # --- reports -----------------------------------------------------------------------------
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """Readings once per (dt, City, Country, Latitude, Longitude); copies are identical."""
-    return readings.dropDuplicates(["dt", "City", "Country", "Latitude", "Longitude"])
+    """Readings once per (dt, City, Country, Latitude, Longitude). Rows equal in these are
+    copies, so the distinct rows are the readings; a key-only hash aggregate finds them."""
+    return readings.distinct()
 
 
 def yearly_temperature(readings: DataFrame) -> DataFrame:

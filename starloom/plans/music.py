@@ -54,11 +54,6 @@ def staged_plays(activity: DataFrame) -> DataFrame:
         "start_time", tf.epoch_ms_to_timestamp("ts"))
 
 
-def distinct_plays(activity: DataFrame) -> DataFrame:
-    """Typed plays once per (sessionId, itemInSession, ts); copies of a replayed file share it."""
-    return staged_plays(raw_plays(activity).dropDuplicates(list(RAW_PLAY_KEY)))
-
-
 def staged_songs(tracks: DataFrame) -> DataFrame:
     return type_catalogue(tracks)
 

@@ -18,17 +18,24 @@ from starloom.plans.music import PLAY_PAGE, RAW_PLAY_KEY
 from starloom.sources import tables
 
 
-def distinct_events(activity: DataFrame) -> DataFrame:
-    return activity.dropDuplicates(list(RAW_PLAY_KEY))
+def distinct_events(activity: DataFrame, *cols: str) -> DataFrame:
+    """Events once per (sessionId, itemInSession, ts), with the event key and ``cols``.
 
+    Copies of an event differ at most in their arrival file, so the distinct rows of the
+    key and the needed columns are the events: a hash aggregate with map-side combining,
+    cheaper than keeping the first of every column per key.
+    """
+    keep = [*RAW_PLAY_KEY, *[c for c in cols if c not in RAW_PLAY_KEY]]
+    return activity.select(*keep).distinct()
 
-def distinct_plays(activity: DataFrame) -> DataFrame:
-    return distinct_events(activity.filter(F.col("page") == F.lit(PLAY_PAGE)))
+
+def distinct_plays(activity: DataFrame, *cols: str) -> DataFrame:
+    return distinct_events(activity.filter(F.col("page") == F.lit(PLAY_PAGE)), *cols)
 
 
 def resolved_plays(spark: SparkSession, root: str) -> DataFrame:
     """Distinct plays with the least matching song id and its artist; misses dropped."""
-    plays = distinct_plays(tables.activity(spark, root))
+    plays = distinct_plays(tables.activity(spark, root), "song", "artist", "length", "userId")
     return match.resolve_least_song(plays, tables.tracks(spark, root), how="inner")
 
 
@@ -93,7 +100,8 @@ FROM ({_RESOLVED_SQL}) GROUP BY artist_id
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day and level: distinct logged-in users and plays."""
-    events = distinct_events(tables.activity(spark, root).filter(F.col("userId") != F.lit("")))
+    events = distinct_events(tables.activity(spark, root).filter(F.col("userId") != F.lit("")),
+                             "userId", "level", "page")
     return events.groupBy(tf.utc_date("ts").alias("activity_date"), "level").agg(
         F.countDistinct("userId").alias("active_users"),
         F.count_if(F.col("page") == F.lit(PLAY_PAGE)).alias("plays"))
@@ -108,7 +116,7 @@ FROM ({_DISTINCT_EVENTS_SQL}) WHERE userId <> '' GROUP BY ALL
 
 def plays_by_hour_level(spark: SparkSession, root: str) -> DataFrame:
     """Plays per UTC hour of day and level, with the level's share of the hour."""
-    plays = distinct_plays(tables.activity(spark, root))
+    plays = distinct_plays(tables.activity(spark, root), "level")
     counts = plays.groupBy(F.hour(tf.epoch_ms_to_timestamp("ts")).alias("hour"), "level") \
         .agg(F.count(F.lit(1)).alias("plays"))
     # At most 24 hours x levels rows reach this window.
@@ -126,7 +134,7 @@ FROM (SELECT CAST(hour({_UTC_TS_SQL}) AS INTEGER) AS hour, level, count(*) AS pl
 def sessions(activity: DataFrame) -> DataFrame:
     """One row per session: user, first and last ts, duration, events, plays, last item, and
     the level of its last event."""
-    events = distinct_events(activity)
+    events = distinct_events(activity, "userId", "page", "level")
     return events.groupBy(F.col("sessionId").alias("session_id")).agg(
         F.min(digits_to_bigint(F.nullif(F.col("userId"), F.lit("")))).alias("user_id"),
         F.min("ts").alias("start_ts"),
@@ -157,7 +165,8 @@ FROM ({_DISTINCT_EVENTS_SQL}) GROUP BY sessionId
 def user_level_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every change of a user's level between consecutive events, ordered by
     (ts, sessionId, itemInSession). A heavy user is split into day blocks ordered in parallel."""
-    events = distinct_events(tables.activity(spark, root).filter(F.col("userId") != F.lit("")))
+    events = distinct_events(tables.activity(spark, root).filter(F.col("userId") != F.lit("")),
+                             "userId", "level")
     typed = events.select(digits_to_bigint("userId").alias("user_id"), "ts",
                           F.col("sessionId").alias("session_id"),
                           F.col("itemInSession").alias("item_in_session"), "level")
@@ -185,7 +194,7 @@ def unmatched_play_report(spark: SparkSession, root: str) -> DataFrame:
     """Plays with no exact catalogue match, per (song, artist), with whether a whole-second
     match or a case- and space-insensitive text match exists."""
     tracks = tables.tracks(spark, root)
-    plays = distinct_plays(tables.activity(spark, root))
+    plays = distinct_plays(tables.activity(spark, root), "song", "artist", "length")
     exact = match.catalogue_keys(tracks).select("_k_title", "_k_artist", "_k_duration").distinct()
     missed = plays.join(exact, (plays["song"] == exact["_k_title"])
                         & (plays["artist"] == exact["_k_artist"])
@@ -259,7 +268,7 @@ GROUP BY song_id HAVING count(*) > 1
 
 def page_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day and page: events, distinct logged-in users and logged-out events."""
-    events = distinct_events(tables.activity(spark, root))
+    events = distinct_events(tables.activity(spark, root), "page", "userId", "auth")
     return events.groupBy(tf.utc_date("ts").alias("event_date"), "page").agg(
         F.count(F.lit(1)).alias("events"),
         F.countDistinct(_listener()).alias("users"),

@@ -105,7 +105,7 @@ class PlayStarLoad:
 
     def fold(self, batch: DataFrame, epoch_id: int) -> None:
         # The deduplicated plays feed four jobs; keep them for the length of the batch.
-        plays = music.staged_plays(batch).dropDuplicates(list(music.PLAY_KEY)) \
+        plays = music.staged_plays(batch).drop("source_file").distinct() \
             .withColumn(EVENT_DATE, F.to_date("start_time")).persist()
         try:
             self._fold(plays)
@@ -226,10 +226,10 @@ class HourlyPlays:
 
     def fold(self, batch: DataFrame, epoch_id: int) -> None:
         spark = self.spark
-        plays = music.staged_plays(batch).dropDuplicates(EVENT_KEY).select(
+        plays = music.staged_plays(batch).select(
             *EVENT_KEY, tf.epoch_ms_to_timestamp(F.col("ts") - F.pmod("ts", F.lit(HOUR_MS)))
             .alias("window_start"), "level",
-            F.to_date("start_time").alias(EVENT_DATE))
+            F.to_date("start_time").alias(EVENT_DATE)).distinct()
         days = _batch_dates(plays)
         seen = _stored(spark, self.seen, SEEN_PLAYS, days)
         fresh = plays.join(seen.select(*EVENT_KEY, EVENT_DATE), [*EVENT_KEY, EVENT_DATE],
