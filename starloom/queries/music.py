@@ -584,4 +584,21 @@ SELECT table_name, rows, rows > 0 AS passed FROM (
 ORDER BY i
 """
 
+
+PROFILES = ("lake", "warehouse", "row", "scheduled")
+
+
+def build_music_star(spark: SparkSession, root: str, target: str | None = None,
+                     profile: str = "lake") -> DataFrame:
+    """Build the music star with one of the four load profiles and return its fact:
+    ``lake`` (partitioned Parquet, all matches), ``warehouse`` (staged, matched plays only),
+    ``row`` (keyed upserts, serial ids) or ``scheduled`` (MD5 ids, whole-second matching,
+    quality gate)."""
+    builders = {"lake": lake_star_build, "warehouse": warehouse_star_build,
+                "row": row_star_build, "scheduled": hourly_star_load}
+    if profile not in builders:
+        raise ValueError(f"unknown profile {profile!r}; use one of {PROFILES}")
+    return builders[profile](spark, root, target=target)
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["DataQualityError"]

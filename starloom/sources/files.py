@@ -105,6 +105,25 @@ def stage_json_paths(spark: SparkSession, path: str, target: T.StructType,
     return lines.select(*cols)
 
 
+def stage_json_auto(spark: SparkSession, path: str, target: T.StructType,
+                    file_glob: str | None = None) -> DataFrame:
+    """JSON lines loaded into ``target`` by matching each column to the object key of the same
+    name, ignoring case (``userid`` takes ``userId``). Values are read as text and cast to the
+    target types; keys without a column are ignored, columns without a key are NULL."""
+    reader = spark.read
+    if file_glob:
+        reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", file_glob)
+    fields = F.from_json("value", T.MapType(T.StringType(), T.StringType()))
+    lines = reader.text(path).select(
+        F.transform_keys(fields, lambda k, v: F.lower(k)).alias("_m"))
+    cols = []
+    for field in target.fields:
+        raw = F.col("_m")[field.name.lower()]
+        cols.append((raw if isinstance(field.dataType, T.StringType)
+                     else _text_to(raw, field.dataType)).alias(field.name))
+    return lines.select(*cols)
+
+
 def read_json_paths_file(spark: SparkSession, path: str) -> list[str]:
     """The ``jsonpaths`` array of a JSONPath mapping file (a small JSON document)."""
     doc = spark.read.option("multiLine", True).json(path).select("jsonpaths").first()

@@ -104,3 +104,16 @@ def test_render_slice_path():
     import datetime as dt
     assert render_slice_path("log_data/{year}/{month:02d}/{date}-events.json",
                              dt.date(2024, 3, 7)) == "log_data/2024/03/2024-03-07-events.json"
+
+
+def test_stage_json_auto_matches_keys_ignoring_case(spark, scratch):
+    lines = ['{"userId": "7", "firstName": "Ann", "registration": 1.5E+12, "extra": 1}',
+             '{"userid": "", "FIRSTNAME": null}']
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{scratch}/j")
+    from starloom.sources.files import stage_json_auto
+    target = T.StructType([T.StructField("userid", T.LongType()),
+                           T.StructField("firstname", T.StringType()),
+                           T.StructField("registration", T.LongType()),
+                           T.StructField("missing", T.StringType())])
+    got = sorted(map(tuple, stage_json_auto(spark, f"{scratch}/j", target).collect()), key=str)
+    assert got == sorted([(7, "Ann", 1500000000000, None), (None, None, None, None)], key=str)
