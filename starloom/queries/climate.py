@@ -378,3 +378,29 @@ SELECT City AS city, count(DISTINCT Country) AS countries, count(*) AS readings,
        count(*) * count(DISTINCT Country) AS readings_after_name_join
 FROM city_temperatures GROUP BY City HAVING count(DISTINCT Country) > 1
 """
+
+
+def city_population_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per country of the temperature series: cities, cities that received a population,
+    staged population rows and the covered share. Shows where the name-and-country match
+    of population places to temperature cities fails."""
+    readings = _readings(spark, root)
+    keys = climate.city_keys(readings)
+    population = _population(spark, root, keys).groupBy("city_key").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    per_city = keys.join(population, "city_key", "left")
+    return per_city.groupBy("country").agg(
+        F.count(F.lit(1)).alias("cities"),
+        F.count("_rows").alias("cities_with_population"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("population_rows"),
+    ).withColumn("covered_share", F.col("cities_with_population") / F.col("cities"))
+
+
+CITY_POPULATION_COVERAGE_SQL = f"""
+WITH k AS ({CITY_KEYS_SQL}),
+p AS (SELECT city_key, count(*) AS n FROM ({POPULATION_STAGED_SQL}) GROUP BY city_key)
+SELECT k.country, count(*) AS cities, count(p.n) AS cities_with_population,
+       CAST(coalesce(sum(p.n), 0) AS BIGINT) AS population_rows,
+       count(p.n) / count(*) AS covered_share
+FROM k LEFT JOIN p USING (city_key) GROUP BY k.country
+"""

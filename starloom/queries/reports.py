@@ -352,3 +352,45 @@ def approx_session_quantiles(spark: SparkSession, root: str, accuracy: int = 10_
         .select("level", F.explode("_z").alias("_p"), "sessions") \
         .select("level", F.col("_p.quantile").alias("quantile"),
                 F.col("_p.minutes").alias("minutes"), "sessions")
+
+
+def catalogue_match_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of play: distinct plays, how many match the catalogue exactly, how many only
+    on whole seconds, how many not at all, and the exact share. Shows how much of the fact
+    the exact-match profiles lose and the whole-second profile recovers."""
+    tracks = tables.tracks(spark, root)
+    plays = distinct_plays(tables.activity(spark, root), "song", "artist", "length")
+    exact = match.catalogue_keys(tracks).select(
+        F.col("_k_title").alias("song"), F.col("_k_artist").alias("artist"),
+        F.col("_k_duration").alias("length"), F.lit(True).alias("_exact")).distinct()
+    whole = match.catalogue_keys(tracks, match.WHOLE_SECONDS).select(
+        F.col("_k_title").alias("song"), F.col("_k_artist").alias("artist"),
+        F.col("_k_duration").alias("_sec"), F.lit(True).alias("_whole")).distinct()
+    flagged = plays.withColumn("_sec", F.floor("length")) \
+        .join(exact, ["song", "artist", "length"], "left") \
+        .join(whole, ["song", "artist", "_sec"], "left")
+    t = tf.epoch_ms_to_timestamp("ts")
+    return flagged.groupBy(F.year(t).alias("year"), F.month(t).alias("month")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_if(F.col("_exact").isNotNull()).alias("exact"),
+        F.count_if(F.col("_exact").isNull() & F.col("_whole").isNotNull())
+        .alias("whole_second_only"),
+        F.count_if(F.col("_exact").isNull() & F.col("_whole").isNull()).alias("unmatched"),
+    ).withColumn("exact_share", F.col("exact") / F.col("plays"))
+
+
+CATALOGUE_MATCH_RATE_SQL = f"""
+WITH p AS ({_DISTINCT_PLAYS_SQL}),
+f AS (SELECT p.ts,
+             EXISTS (SELECT 1 FROM track_files t WHERE t.title = p.song
+                     AND t.artist_name = p.artist AND t.duration = p.length) AS e,
+             EXISTS (SELECT 1 FROM track_files t WHERE t.title = p.song
+                     AND t.artist_name = p.artist AND floor(t.duration) = floor(p.length)) AS w
+      FROM p)
+SELECT CAST(year({_UTC_TS_SQL}) AS INTEGER) AS year, CAST(month({_UTC_TS_SQL}) AS INTEGER) AS month,
+       count(*) AS plays, count(*) FILTER (WHERE e) AS exact,
+       count(*) FILTER (WHERE NOT e AND w) AS whole_second_only,
+       count(*) FILTER (WHERE NOT e AND NOT w) AS unmatched,
+       count(*) FILTER (WHERE e) / count(*) AS exact_share
+FROM f GROUP BY ALL
+"""

@@ -41,6 +41,7 @@ JOBS = [
     (reports, "session_summary", ()), (reports, "user_level_changes", ()),
     (reports, "unmatched_play_report", ()), (reports, "catalogue_conflicts", ()),
     (reports, "page_daily_counts", ()), (reports, "late_arrival_report", ()),
+    (reports, "catalogue_match_rate", ()), (climate, "city_population_coverage", ()),
 ]
 
 
