@@ -106,18 +106,6 @@ WHERE source_file = 'log_data/2024/11/2024-11-15-events.json'
 """
 
 
-def activity_inferred_read(spark: SparkSession, root: str) -> DataFrame:
-    """Write the activity log as JSON lines, read it back with inferred types, and report the
-    inferred schema: one row per field with its position, name and type."""
-    out = f"{new_workspace(spark, 'activity_json')}/log_data"
-    tables.activity(spark, root).write.mode("overwrite").json(out)
-    inferred = srcfiles.read_json_inferred(spark, out)
-    rows = [(i, f.name, f.dataType.simpleString(), f.nullable)
-            for i, f in enumerate(inferred.schema.fields)]
-    return spark.createDataFrame(
-        rows, "position int, field string, data_type string, nullable boolean")
-
-
 # --- dimensions -------------------------------------------------------------------------
 
 def songs_distinct(spark: SparkSession, root: str) -> DataFrame:

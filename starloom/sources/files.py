@@ -33,6 +33,15 @@ def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path)
 
 
+def schema_report(df: DataFrame) -> DataFrame:
+    """One row per column of ``df``: position, name, type and nullability, e.g. to report
+    what an inferring reader decided."""
+    rows = [(i, f.name, f.dataType.simpleString(), f.nullable)
+            for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(
+        rows, "position int, field string, data_type string, nullable boolean")
+
+
 def read_json_document(spark: SparkSession, path: str,
                        schema: T.StructType | None = None) -> DataFrame:
     """Files that each hold one JSON document (an array of records or one object)."""

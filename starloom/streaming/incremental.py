@@ -100,7 +100,8 @@ class PlayStarLoad:
 
     def __init__(self, spark: SparkSession, tracks: DataFrame, target: str):
         self.spark = spark
-        self.catalogue = match.least_song_per_key(tracks)
+        # One row per match key; reduced once and kept for every micro-batch of this run.
+        self.catalogue = match.least_song_per_key(tracks).persist()
         self.target = target
 
     def fold(self, batch: DataFrame, epoch_id: int) -> None:

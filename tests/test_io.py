@@ -117,3 +117,12 @@ def test_stage_json_auto_matches_keys_ignoring_case(spark, scratch):
                            T.StructField("missing", T.StringType())])
     got = sorted(map(tuple, stage_json_auto(spark, f"{scratch}/j", target).collect()), key=str)
     assert got == sorted([(7, "Ann", 1500000000000, None), (None, None, None, None)], key=str)
+
+
+def test_schema_report_of_inferred_json(spark, scratch):
+    from starloom.sources.files import read_json_inferred, schema_report
+    lines = ['{"userId": "7", "ts": 1730000000000, "length": 1.5, "page": "NextSong"}']
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{scratch}/j")
+    got = [tuple(r) for r in schema_report(read_json_inferred(spark, f"{scratch}/j")).collect()]
+    assert got == [(0, "length", "double", True), (1, "page", "string", True),
+                   (2, "ts", "bigint", True), (3, "userId", "string", True)]
