@@ -2,7 +2,7 @@
 
 Each check returns a small report DataFrame (one row per table, column or repeated key) so it
 can be written, joined or inspected; only the final gate brings a handful of counts to the
-driver.
+Spark driver.
 """
 
 from __future__ import annotations

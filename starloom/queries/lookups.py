@@ -162,7 +162,7 @@ SONGPLAY_USERNAME_TABLE_SQL = _USERNAME_SQL
 
 
 def _least(df: DataFrame, *cols: str) -> tuple:
-    """The least key present (one row through the driver)."""
+    """The least key present (one row through the Spark driver)."""
     row = df.select(*cols).orderBy(*cols).first()
     return tuple(row) if row is not None else (None,) * len(cols)
 
