@@ -33,10 +33,21 @@ def distinct_plays(activity: DataFrame, *cols: str) -> DataFrame:
     return distinct_events(activity.filter(F.col("page") == F.lit(PLAY_PAGE)), *cols)
 
 
-def resolved_plays(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct plays with the least matching song id and its artist; misses dropped."""
+def listener_play_counts(spark: SparkSession, root: str, *period: F.Column) -> DataFrame:
+    """Distinct plays counted per (song text, listener, ``period``) and then resolved to the
+    least matching song id; misses dropped.
+
+    Counting before the catalogue join (partially, on the map side) means the join shuffles
+    one row per listener, song and period instead of one row per play. Columns: ``song_id``,
+    ``artist_id``, the period columns, ``listener`` (NULL when logged out), ``plays``,
+    ``first_ts`` and ``last_ts``.
+    """
     plays = distinct_plays(tables.activity(spark, root), "song", "artist", "length", "userId")
-    return match.resolve_least_song(plays, tables.tracks(spark, root), how="inner")
+    counted = plays.groupBy("song", "artist", "length", *period,
+                            _listener().alias("listener")).agg(
+        F.count(F.lit(1)).alias("plays"), F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"))
+    return match.resolve_least_song(counted, tables.tracks(spark, root), how="inner")
 
 
 _DISTINCT_PLAYS_SQL = """
@@ -63,10 +74,10 @@ def _listener() -> F.Column:
 
 def song_monthly_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Plays and listeners per song and month, ranked within the month by plays."""
-    plays = resolved_plays(spark, root).withColumn("_t", tf.epoch_ms_to_timestamp("ts"))
-    monthly = plays.groupBy(F.year("_t").alias("year"), F.month("_t").alias("month"),
-                            "song_id").agg(
-        F.count(F.lit(1)).alias("plays"), F.countDistinct(_listener()).alias("listeners"))
+    t = tf.epoch_ms_to_timestamp("ts")
+    counts = listener_play_counts(spark, root, F.year(t).alias("year"), F.month(t).alias("month"))
+    monthly = counts.groupBy("year", "month", "song_id").agg(
+        F.sum("plays").alias("plays"), F.countDistinct("listener").alias("listeners"))
     return rank_desc_within(monthly, ["year", "month"], "plays").select(
         "year", "month", "song_id", "plays", "listeners", "rank")
 
@@ -83,12 +94,12 @@ FROM (SELECT CAST(year({_UTC_TS_SQL}) AS INTEGER) AS year,
 
 def artist_play_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per artist: plays, listeners, distinct songs, first and last play time (epoch ms)."""
-    return resolved_plays(spark, root).groupBy("artist_id").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.countDistinct(_listener()).alias("listeners"),
+    return listener_play_counts(spark, root).groupBy("artist_id").agg(
+        F.sum("plays").alias("plays"),
+        F.countDistinct("listener").alias("listeners"),
         F.countDistinct("song_id").alias("songs"),
-        F.min("ts").alias("first_play"),
-        F.max("ts").alias("last_play"))
+        F.min("first_ts").alias("first_play"),
+        F.max("last_ts").alias("last_play"))
 
 
 ARTIST_PLAY_COUNTS_SQL = f"""
@@ -323,9 +334,9 @@ def approx_song_listeners(spark: SparkSession, root: str, rsd: float = 0.02) ->
     """Distinct listeners per song estimated with a HyperLogLog++ sketch (relative standard
     deviation ``rsd``); songs whose estimate is small are counted exactly, because there a
     sketch's relative error matters most and exact counting is cheap. Plays are exact."""
-    plays = resolved_plays(spark, root).select("song_id", _listener().alias("listener"))
+    plays = listener_play_counts(spark, root)
     est = plays.groupBy("song_id").agg(
-        F.count(F.lit(1)).alias("plays"),
+        F.sum("plays").alias("plays"),
         F.approx_count_distinct("listener", rsd).alias("_est"))
     small = est.filter(F.col("_est") < EXACT_BELOW).select("song_id")
     exact = plays.join(small, "song_id", "left_semi").groupBy("song_id").agg(
