@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import checkpoint_root
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -31,6 +33,7 @@ def ordered_serial(
     ordered = df.repartitionByRange(max(1, partitions), *order).sortWithinPartitions(*order)
     # Fix the ranges on the shared checkpoint folder: retries and both uses below see the same
     # partitions in the same order.
+    checkpoint_root(spark)
     fixed = ordered.checkpoint(eager=True)
     tagged = fixed.select(
         "*",

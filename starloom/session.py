@@ -35,12 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises ``RuntimeError`` when the session has none, because a job that writes intermediate
     tables must not silently use a folder only one machine can see.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote session has no local SparkContext; use the setting alone
+    root = context.getCheckpointDir() if context is not None else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+        if root and context is not None:
+            context.setCheckpointDir(root)
+            root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
