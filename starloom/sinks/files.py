@@ -22,6 +22,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def reload_staging(df: DataFrame, path: str) -> DataFrame:
+    """Empty a staging table and load ``df`` into it; return the table as loaded."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite",
                       dynamic: bool = False, tasks: int | None = None) -> None:
     """Write a table partitioned by ``by``.

@@ -151,6 +151,14 @@ def _text_to(c, dtype: T.DataType):
     return text.try_cast(dtype)
 
 
+def check_csv_settings(sep: str, header_rows: int) -> None:
+    """Reject settings a positional CSV load cannot honour, before anything is touched."""
+    if header_rows not in (0, 1):
+        raise ValueError(f"header_rows must be 0 or 1, got {header_rows}")
+    if len(sep) != 1:
+        raise ValueError("the delimiter must be one character")
+
+
 def stage_csv(spark: SparkSession, path: str, target: T.StructType, sep: str = ",",
               header_rows: int = 1) -> DataFrame:
     """Delimited text bound by position to ``target``: the n-th field feeds the n-th column.
@@ -158,10 +166,7 @@ def stage_csv(spark: SparkSession, path: str, target: T.StructType, sep: str = "
     ``header_rows`` may be 0 or 1; anything else is rejected before any file is read.
     Empty fields give NULL.
     """
-    if header_rows not in (0, 1):
-        raise ValueError(f"header_rows must be 0 or 1, got {header_rows}")
-    if len(sep) != 1:
-        raise ValueError("the delimiter must be one character")
+    check_csv_settings(sep, header_rows)
     as_text = T.StructType([T.StructField(f"_c{i}", T.StringType())
                             for i in range(len(target.fields))])
     raw = read_csv_text(spark, path, schema=as_text, header=header_rows == 1, sep=sep)
