@@ -21,7 +21,9 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     try:
         versions = spark.read.parquet(root).select(VERSION).distinct()
         row = versions.agg(F.max(VERSION)).first()
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row[0] if row is not None else None
 

@@ -51,9 +51,13 @@ def run_available(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None],
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``; an empty one only when nothing has been written there yet.
+    Any other read failure propagates, so a broken table never looks empty."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
