@@ -330,22 +330,28 @@ FROM activity_log GROUP BY source_file
 EXACT_BELOW = 200  # estimates under this are replaced by exact counts
 
 
-def approx_song_listeners(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
-    """Distinct listeners per song estimated with a HyperLogLog++ sketch (relative standard
-    deviation ``rsd``); songs whose estimate is small are counted exactly, because there a
-    sketch's relative error matters most and exact counting is cheap. Plays are exact."""
-    plays = listener_play_counts(spark, root)
-    est = plays.groupBy("song_id").agg(
+def estimate_listeners(counts: DataFrame, key: str = "song_id", rsd: float = 0.02,
+                       exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Per ``key``: exact ``plays`` (sum of ``plays``) and ``listeners_estimate``, the
+    distinct non-NULL ``listener`` values estimated with a HyperLogLog++ sketch of relative
+    standard deviation ``rsd``. Keys whose estimate is below ``exact_below`` are counted
+    exactly, where a sketch's relative error matters most and exact counting is cheap."""
+    est = counts.groupBy(key).agg(
         F.sum("plays").alias("plays"),
         F.approx_count_distinct("listener", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select("song_id")
-    exact = plays.join(small, "song_id", "left_semi").groupBy("song_id").agg(
+    small = est.filter(F.col("_est") < exact_below).select(key)
+    exact = counts.join(small, key, "left_semi").groupBy(key).agg(
         F.countDistinct("listener").alias("_exact"))
-    return est.join(exact, "song_id", "left").select(
-        "song_id", "plays",
+    return est.join(exact, key, "left").select(
+        key, "plays",
         F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("listeners_estimate"))
 
 
+def approx_song_listeners(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+    """Distinct listeners per song, estimated (exact for small songs); plays are exact."""
+    return estimate_listeners(listener_play_counts(spark, root), "song_id", rsd)
+
+
 QUANTILES = (0.5, 0.9, 0.99)
 
 

@@ -151,3 +151,20 @@ def test_resolve_least_song_never_adds_rows(spark):
     out = match.resolve_least_song(_plays(spark), _tracks(spark))
     assert rows(out, "id", "song_id", "artist_id") == [
         (1, "S1", "A9"), (2, None, None), (3, None, None), (4, None, None)]
+
+
+def test_listener_estimate_bounds(spark):
+    from starloom.queries.reports import estimate_listeners
+    # One song heard by 20,000 listeners, one by 49, one by a single listener twice.
+    big = spark.range(20_000).select(F.lit("hot").alias("song_id"),
+                                     F.col("id").cast("string").alias("listener"),
+                                     F.lit(2).cast("bigint").alias("plays"))
+    small = spark.range(49).select(F.lit("niche").alias("song_id"),
+                                   F.col("id").cast("string").alias("listener"),
+                                   F.lit(1).cast("bigint").alias("plays"))
+    one = spark.createDataFrame([("solo", "7", 1), ("solo", "7", 1), ("solo", None, 3)],
+                                "song_id string, listener string, plays bigint")
+    out = {r["song_id"]: (r["plays"], r["listeners_estimate"])
+           for r in estimate_listeners(big.unionByName(small).unionByName(one)).collect()}
+    assert out["niche"] == (49, 49.0) and out["solo"] == (5, 1.0)
+    assert out["hot"][0] == 40_000 and abs(out["hot"][1] - 20_000) <= 0.15 * 20_000
