@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom import schemas
 from starloom.schemas import struct_of
 from starloom.plans import music
 from starloom.session import new_workspace
@@ -61,6 +60,3 @@ def custom_select_load(spark: SparkSession, root: str, select_sql: str = SONGPLA
     append_select(spark, select_sql, target, out)
     return spark.read.schema(target).parquet(out)
 
-
-__all__ = ["SONGPLAYS_SELECT", "append_select", "custom_select_load", "load_from_select",
-           "schemas"]

@@ -15,7 +15,7 @@ from starloom.plans import lookups
 from starloom.session import new_workspace
 from starloom.sinks.files import write_csv_quoted, write_lookup_table
 from starloom.sources import tables
-from starloom.sources.files import read_csv_text, read_lookup
+from starloom.sources.files import read_lookup
 
 NULL_MARKER = "\\N"   # written for NULL in the quoted extract CSV, where "" is an empty text
 BUCKETS = 64

@@ -20,7 +20,7 @@ from starloom.functions.conform import activity_violation, type_activity, type_c
 from starloom.operators import match
 from starloom.operators.merge import insert_ignore
 from starloom.operators.quality import (
-    DataQualityError, check_non_empty, constraint_report, duplicate_keys, non_empty_report,
+    check_non_empty, constraint_report, duplicate_keys, non_empty_report,
 )
 from starloom.plans import music
 from starloom.session import new_workspace
@@ -588,5 +588,3 @@ def build_music_star(spark: SparkSession, root: str, target: str | None = None,
         raise ValueError(f"unknown profile {profile!r}; use one of {PROFILES}")
     return builders[profile](spark, root, target=target)
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["DataQualityError"]
