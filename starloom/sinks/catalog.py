@@ -40,6 +40,8 @@ def reset_namespace(spark: SparkSession, namespace: str, location: str,
                          for f in spec.schema.fields)
         spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet "
                   f"LOCATION '{location}/{spec.name}'")
+        # A table with its own location keeps its files when dropped: overwrite it empty.
+        spark.createDataFrame([], spec.schema).write.insertInto(table, overwrite=True)
     rows = []
     for spec in specs:
         t = spark.table(f"{ns}.{_ident(spec.name)}")

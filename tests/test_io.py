@@ -126,3 +126,16 @@ def test_schema_report_of_inferred_json(spark, scratch):
     got = [tuple(r) for r in schema_report(read_json_inferred(spark, f"{scratch}/j")).collect()]
     assert got == [(0, "length", "double", True), (1, "page", "string", True),
                    (2, "ts", "bigint", True), (3, "userId", "string", True)]
+
+
+def test_reset_namespace_recreates_empty_tables(spark, scratch):
+    from starloom.sinks.catalog import reset_namespace
+    report = reset_namespace(spark, "music_test", f"{scratch}/music", schemas.MUSIC_TABLES)
+    spark.createDataFrame([("x", "y", "z", 1, 2.0)], schemas.SONGS).write.mode("append") \
+        .insertInto("music_test.songs")
+    assert spark.table("music_test.songs").count() == 1
+    report = reset_namespace(spark, "music_test", f"{scratch}/music", schemas.MUSIC_TABLES)
+    got = {r["table_name"]: r["columns"] for r in report.collect()}
+    assert got == {t.name: len(t.schema.fields) for t in schemas.MUSIC_TABLES}
+    assert spark.table("music_test.songs").count() == 0
+    assert spark.table("music_test.time").schema == schemas.TIME
