@@ -149,3 +149,23 @@ def test_play_filter_reaches_the_scan(spark, small):
     plan = music.staged_plays(tables.activity(spark, small)) \
         ._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in plan
+
+
+def _partial_below_exchange(plan: str, key: str) -> bool:
+    lines = plan.splitlines()
+    for i, line in enumerate(lines[:-1]):
+        if f"Exchange hashpartitioning({key}" in line:
+            below = lines[i + 1]
+            if "Aggregate(" in below and "partial_" in below:
+                return True
+    return False
+
+
+@pytest.mark.parametrize("job,key", [
+    (music_jobs.users_current, "user_id"),
+    (reports.artist_play_counts, "artist_id"),
+    (reports.session_summary, "sessionId"),
+])
+def test_heavy_keys_are_pre_aggregated_before_the_shuffle(spark, small, job, key):
+    plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert _partial_below_exchange(plan, key), plan
