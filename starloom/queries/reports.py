@@ -1,63 +1,98 @@
-"""Listening reports over the activity log and the catalogue.
-
-Events are counted once per (sessionId, itemInSession, ts): rows equal in these are copies of
-one event from a replayed file. Plays are resolved to the least matching ``song_id`` of the
-catalogue on exact title, artist name and duration.
-"""
+"""Listening report jobs: each reads the raw tables from a folder and runs the report of
+``starloom.plans.reports``. The ``*_SQL`` constants state the same results in plain SQL over
+the raw tables; the test suite compares both."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions import time as tf
-from starloom.functions.conform import digits_to_bigint
-from starloom.operators import match
-from starloom.operators.sequences import rank_desc_within, value_changes
-from starloom.plans.music import PLAY_PAGE, RAW_PLAY_KEY
+from starloom.plans import reports as plans
 from starloom.sources import tables
 
 
-def distinct_events(activity: DataFrame, *cols: str) -> DataFrame:
-    """Events once per (sessionId, itemInSession, ts), with the event key and ``cols``.
+def _activity(spark: SparkSession, root: str) -> DataFrame:
+    return tables.activity(spark, root)
+
+
+def song_monthly_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners per song and month, ranked within the month by plays."""
+    return plans.monthly_song_ranking(_activity(spark, root), tables.tracks(spark, root))
+
+
+def artist_play_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per artist: plays, listeners, distinct songs, first and last play time (epoch ms)."""
+    return plans.artist_play_counts(_activity(spark, root), tables.tracks(spark, root))
+
+
+def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and level: distinct logged-in users and plays."""
+    return plans.daily_active_users(_activity(spark, root))
+
+
+def plays_by_hour_level(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per UTC hour of day and level, with the level's share of the hour."""
+    return plans.plays_by_hour_level(_activity(spark, root))
+
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listening session with its user, start, end, duration, events and plays."""
+    return plans.sessions(_activity(spark, root)).select(
+        "session_id", "user_id", "start_ts", "end_ts", "duration_ms", "events", "plays",
+        "max_item")
+
+
+def user_level_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a user's subscription level between consecutive events."""
+    return plans.level_changes(_activity(spark, root))
+
+
+def unmatched_play_report(spark: SparkSession, root: str) -> DataFrame:
+    """Plays without an exact catalogue match, with the near matches that explain why."""
+    return plans.unmatched_plays(_activity(spark, root), tables.tracks(spark, root))
+
+
+def catalogue_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Artist and song ids whose catalogue files disagree."""
+    return plans.catalogue_conflicts(tables.tracks(spark, root))
 
-    Copies of an event differ at most in their arrival file, so the distinct rows of the
-    key and the needed columns are the events: a hash aggregate with map-side combining,
-    cheaper than keeping the first of every column per key.
-    """
-    keep = [*RAW_PLAY_KEY, *[c for c in cols if c not in RAW_PLAY_KEY]]
-    return activity.select(*keep).distinct()
 
+def page_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and page: events, distinct logged-in users and logged-out events."""
+    return plans.page_daily_counts(_activity(spark, root))
 
-def distinct_plays(activity: DataFrame, *cols: str) -> DataFrame:
-    return distinct_events(activity.filter(F.col("page") == F.lit(PLAY_PAGE)), *cols)
 
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival file: rows, replayed copies, late rows and the greatest lateness."""
+    return plans.arrival_report(_activity(spark, root))
 
-def listener_play_counts(spark: SparkSession, root: str, *period: F.Column) -> DataFrame:
-    """Distinct plays counted per (song text, listener, ``period``) and then resolved to the
-    least matching song id; misses dropped.
 
-    Counting before the catalogue join (partially, on the map side) means the join shuffles
-    one row per listener, song and period instead of one row per play. Columns: ``song_id``,
-    ``artist_id``, the period columns, ``listener`` (NULL when logged out), ``plays``,
-    ``first_ts`` and ``last_ts``.
-    """
-    plays = distinct_plays(tables.activity(spark, root), "song", "artist", "length", "userId")
-    counted = plays.groupBy("song", "artist", "length", *period,
-                            _listener().alias("listener")).agg(
-        F.count(F.lit(1)).alias("plays"), F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"))
-    return match.resolve_least_song(counted, tables.tracks(spark, root), how="inner")
+def approx_song_listeners(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+    """Distinct listeners per song, estimated (exact for small songs); plays are exact."""
+    counts = plans.listener_play_counts(_activity(spark, root), tables.tracks(spark, root))
+    return plans.estimate_listeners(counts, "song_id", rsd)
+
+
+def approx_session_quantiles(spark: SparkSession, root: str,
+                             accuracy: int = 10_000) -> DataFrame:
+    """Approximate 0.5, 0.9 and 0.99 quantiles of session length in minutes per level."""
+    return plans.session_length_quantiles(_activity(spark, root), accuracy)
+
+
+def catalogue_match_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: plays matched exactly, only on whole seconds, or not at all."""
+    return plans.catalogue_match_rate(_activity(spark, root), tables.tracks(spark, root))
 
 
 _DISTINCT_PLAYS_SQL = """
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sessionId, itemInSession, ts) AS _r
                FROM activity_log WHERE page = 'NextSong') WHERE _r = 1
 """
+
 _DISTINCT_EVENTS_SQL = """
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sessionId, itemInSession, ts) AS _r
                FROM activity_log) WHERE _r = 1
 """
+
 _RESOLVED_SQL = f"""
 SELECT p.*, m.song_id, m.artist_id FROM ({_DISTINCT_PLAYS_SQL}) p
 JOIN (SELECT title, artist_name, duration, min(song_id) AS song_id,
@@ -65,22 +100,8 @@ JOIN (SELECT title, artist_name, duration, min(song_id) AS song_id,
       FROM track_files GROUP BY title, artist_name, duration) m
   ON m.title = p.song AND m.artist_name = p.artist AND m.duration = p.length
 """
-_UTC_TS_SQL = "make_timestamp((ts // 1000) * 1000000)"
-
-
-def _listener() -> F.Column:
-    return F.when(F.col("userId") != F.lit(""), F.col("userId"))
-
-
-def song_monthly_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """Plays and listeners per song and month, ranked within the month by plays."""
-    t = tf.epoch_ms_to_timestamp("ts")
-    counts = listener_play_counts(spark, root, F.year(t).alias("year"), F.month(t).alias("month"))
-    monthly = counts.groupBy("year", "month", "song_id").agg(
-        F.sum("plays").alias("plays"), F.countDistinct("listener").alias("listeners"))
-    return rank_desc_within(monthly, ["year", "month"], "plays").select(
-        "year", "month", "song_id", "plays", "listeners", "rank")
 
+_UTC_TS_SQL = "make_timestamp((ts // 1000) * 1000000)"
 
 SONG_MONTHLY_RANKING_SQL = f"""
 SELECT year, month, song_id, plays, listeners,
@@ -91,79 +112,24 @@ FROM (SELECT CAST(year({_UTC_TS_SQL}) AS INTEGER) AS year,
       FROM ({_RESOLVED_SQL}) GROUP BY ALL)
 """
 
-
-def artist_play_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per artist: plays, listeners, distinct songs, first and last play time (epoch ms)."""
-    return listener_play_counts(spark, root).groupBy("artist_id").agg(
-        F.sum("plays").alias("plays"),
-        F.countDistinct("listener").alias("listeners"),
-        F.countDistinct("song_id").alias("songs"),
-        F.min("first_ts").alias("first_play"),
-        F.max("last_ts").alias("last_play"))
-
-
 ARTIST_PLAY_COUNTS_SQL = f"""
 SELECT artist_id, count(*) AS plays, count(DISTINCT NULLIF(userId, '')) AS listeners,
        count(DISTINCT song_id) AS songs, min(ts) AS first_play, max(ts) AS last_play
 FROM ({_RESOLVED_SQL}) GROUP BY artist_id
 """
 
-
-def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    """Per UTC day and level: distinct logged-in users and plays."""
-    events = distinct_events(tables.activity(spark, root).filter(F.col("userId") != F.lit("")),
-                             "userId", "level", "page")
-    return events.groupBy(tf.utc_date("ts").alias("activity_date"), "level").agg(
-        F.countDistinct("userId").alias("active_users"),
-        F.count_if(F.col("page") == F.lit(PLAY_PAGE)).alias("plays"))
-
-
 DAILY_ACTIVE_USERS_SQL = f"""
 SELECT CAST({_UTC_TS_SQL} AS DATE) AS activity_date, level,
        count(DISTINCT userId) AS active_users, count(*) FILTER (WHERE page = 'NextSong') AS plays
 FROM ({_DISTINCT_EVENTS_SQL}) WHERE userId <> '' GROUP BY ALL
 """
 
-
-def plays_by_hour_level(spark: SparkSession, root: str) -> DataFrame:
-    """Plays per UTC hour of day and level, with the level's share of the hour."""
-    plays = distinct_plays(tables.activity(spark, root), "level")
-    counts = plays.groupBy(F.hour(tf.epoch_ms_to_timestamp("ts")).alias("hour"), "level") \
-        .agg(F.count(F.lit(1)).alias("plays"))
-    # At most 24 hours x levels rows reach this window.
-    return counts.withColumn(
-        "share", F.col("plays") / F.sum("plays").over(Window.partitionBy("hour")))
-
-
 PLAYS_BY_HOUR_LEVEL_SQL = f"""
 SELECT hour, level, plays, plays / sum(plays) OVER (PARTITION BY hour) AS share
 FROM (SELECT CAST(hour({_UTC_TS_SQL}) AS INTEGER) AS hour, level, count(*) AS plays
       FROM ({_DISTINCT_PLAYS_SQL}) GROUP BY ALL)
 """
 
-
-def sessions(activity: DataFrame) -> DataFrame:
-    """One row per session: user, first and last ts, duration, events, plays, last item, and
-    the level of its last event."""
-    events = distinct_events(activity, "userId", "page", "level")
-    return events.groupBy(F.col("sessionId").alias("session_id")).agg(
-        F.min(digits_to_bigint(F.nullif(F.col("userId"), F.lit("")))).alias("user_id"),
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("page") == F.lit(PLAY_PAGE)).alias("plays"),
-        F.max("itemInSession").alias("max_item"),
-        F.max_by("level", F.struct("ts", "itemInSession")).alias("level"),
-    ).withColumn("duration_ms", F.col("end_ts") - F.col("start_ts"))
-
-
-def session_summary(spark: SparkSession, root: str) -> DataFrame:
-    """One row per listening session with its user, start, end, duration, events and plays."""
-    return sessions(tables.activity(spark, root)).select(
-        "session_id", "user_id", "start_ts", "end_ts", "duration_ms", "events", "plays",
-        "max_item")
-
-
 SESSION_SUMMARY_SQL = f"""
 SELECT sessionId AS session_id, min(TRY_CAST(NULLIF(userId, '') AS BIGINT)) AS user_id,
        min(ts) AS start_ts, max(ts) AS end_ts, max(ts) - min(ts) AS duration_ms,
@@ -172,21 +138,6 @@ SELECT sessionId AS session_id, min(TRY_CAST(NULLIF(userId, '') AS BIGINT)) AS u
 FROM ({_DISTINCT_EVENTS_SQL}) GROUP BY sessionId
 """
 
-
-def user_level_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Every change of a user's level between consecutive events, ordered by
-    (ts, sessionId, itemInSession). A heavy user is split into day blocks ordered in parallel."""
-    events = distinct_events(tables.activity(spark, root).filter(F.col("userId") != F.lit("")),
-                             "userId", "level")
-    typed = events.select(digits_to_bigint("userId").alias("user_id"), "ts",
-                          F.col("sessionId").alias("session_id"),
-                          F.col("itemInSession").alias("item_in_session"), "level")
-    changes = value_changes(typed, ["user_id"], ["ts", "session_id", "item_in_session"],
-                            "level", prev_name="from_level", next_name="to_level")
-    return changes.select("user_id", F.col("ts").alias("changed_at"), "session_id",
-                          "item_in_session", "from_level", "to_level")
-
-
 USER_LEVEL_CHANGES_SQL = f"""
 SELECT user_id, ts AS changed_at, sessionId AS session_id, itemInSession AS item_in_session,
        prev AS from_level, level AS to_level
@@ -196,38 +147,6 @@ FROM (SELECT CAST(userId AS BIGINT) AS user_id, ts, sessionId, itemInSession, le
 WHERE prev IS NOT NULL AND prev <> level
 """
 
-
-def _loose(c) -> F.Column:
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
-
-
-def unmatched_play_report(spark: SparkSession, root: str) -> DataFrame:
-    """Plays with no exact catalogue match, per (song, artist), with whether a whole-second
-    match or a case- and space-insensitive text match exists."""
-    tracks = tables.tracks(spark, root)
-    plays = distinct_plays(tables.activity(spark, root), "song", "artist", "length")
-    exact = match.catalogue_keys(tracks).select("_k_title", "_k_artist", "_k_duration").distinct()
-    missed = plays.join(exact, (plays["song"] == exact["_k_title"])
-                        & (plays["artist"] == exact["_k_artist"])
-                        & (plays["length"] == exact["_k_duration"]), "left_anti")
-    per_length = missed.groupBy("song", "artist", F.floor("length").alias("_sec")).agg(
-        F.count(F.lit(1)).alias("_plays"))
-    whole = match.catalogue_keys(tracks, match.WHOLE_SECONDS).select(
-        F.col("_k_title").alias("song"), F.col("_k_artist").alias("artist"),
-        F.col("_k_duration").alias("_sec"), F.lit(True).alias("_whole")).distinct()
-    flagged = per_length.join(whole, ["song", "artist", "_sec"], "left")
-    per_pair = flagged.groupBy("song", "artist").agg(
-        F.sum("_plays").alias("plays"),
-        F.coalesce(F.max("_whole"), F.lit(False)).alias("whole_second"))
-    loose = tracks.select(_loose(F.col("title")).alias("_ls"),
-                          _loose(F.col("artist_name")).alias("_la")).distinct() \
-        .withColumn("loose_text", F.lit(True))
-    out = per_pair.join(loose, (_loose(per_pair["song"]) == loose["_ls"])
-                        & (_loose(per_pair["artist"]) == loose["_la"]), "left")
-    return out.select("song", "artist", "plays", "whole_second",
-                      F.coalesce("loose_text", F.lit(False)).alias("loose_text"))
-
-
 UNMATCHED_PLAY_REPORT_SQL = f"""
 WITH p AS ({_DISTINCT_PLAYS_SQL}),
 m AS (SELECT * FROM p WHERE NOT EXISTS (SELECT 1 FROM track_files t WHERE t.title = p.song
@@ -245,26 +164,6 @@ SELECT song, artist, count(*) AS plays,
 FROM m GROUP BY song, artist
 """
 
-
-def catalogue_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    """Artist and song ids whose catalogue files disagree: versions and files per id.
-
-    Two grouped aggregates (per id and version, then per id) count versions with NULL equal
-    to NULL."""
-    tracks = tables.tracks(spark, root)
-
-    def conflicts(kind: str, key: str, cols: list[str]) -> DataFrame:
-        versions = tracks.groupBy(key, *cols).agg(F.count(F.lit(1)).alias("_files"))
-        per_id = versions.groupBy(key).agg(F.count(F.lit(1)).alias("versions"),
-                                           F.sum("_files").alias("files"))
-        return per_id.filter("versions > 1").select(
-            F.lit(kind).alias("kind"), F.col(key).alias("id"), "versions", "files")
-
-    return conflicts("artist", "artist_id", ["artist_name", "artist_location",
-                                             "artist_latitude", "artist_longitude"]) \
-        .unionByName(conflicts("song", "song_id", ["title", "artist_id", "year", "duration"]))
-
-
 CATALOGUE_CONFLICTS_SQL = """
 SELECT 'artist' AS kind, artist_id AS id, count(*) AS versions, sum(n) AS files FROM (
   SELECT artist_id, count(*) AS n FROM track_files
@@ -276,16 +175,6 @@ SELECT 'song', song_id, count(*), sum(n) FROM (
 GROUP BY song_id HAVING count(*) > 1
 """
 
-
-def page_daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per UTC day and page: events, distinct logged-in users and logged-out events."""
-    events = distinct_events(tables.activity(spark, root), "page", "userId", "auth")
-    return events.groupBy(tf.utc_date("ts").alias("event_date"), "page").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.countDistinct(_listener()).alias("users"),
-        F.count_if(F.col("auth") == F.lit("Logged Out")).alias("logged_out"))
-
-
 PAGE_DAILY_COUNTS_SQL = f"""
 SELECT CAST({_UTC_TS_SQL} AS DATE) AS event_date, page, count(*) AS events,
        count(DISTINCT NULLIF(userId, '')) AS users,
@@ -293,25 +182,6 @@ SELECT CAST({_UTC_TS_SQL} AS DATE) AS event_date, page, count(*) AS events,
 FROM ({_DISTINCT_EVENTS_SQL}) GROUP BY ALL
 """
 
-_FILE_DATE = r"(\d{4}-\d{2}-\d{2})-events\.json$"
-
-
-def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per arrival file: rows, replayed copies, late rows and the greatest lateness in days."""
-    activity = tables.activity(spark, root)
-    per_event = activity.groupBy("source_file", *RAW_PLAY_KEY).agg(
-        F.count(F.lit(1)).alias("_n"))
-    dated = per_event.withColumn(
-        "file_date", F.to_date(F.regexp_extract("source_file", _FILE_DATE, 1))) \
-        .withColumn("_late_days", F.datediff("file_date", tf.utc_date("ts")))
-    return dated.groupBy("source_file", "file_date").agg(
-        F.sum("_n").alias("rows"),
-        (F.sum("_n") - F.count(F.lit(1))).alias("copies"),
-        F.sum(F.when(F.col("_late_days") > 0, F.col("_n")).otherwise(0)).alias("late_rows"),
-        F.coalesce(F.max(F.when(F.col("_late_days") > 0, F.col("_late_days"))), F.lit(0))
-        .cast("int").alias("max_days_late"))
-
-
 LATE_ARRIVAL_REPORT_SQL = f"""
 SELECT source_file,
        CAST(regexp_extract(source_file, '(\\d{{4}}-\\d{{2}}-\\d{{2}})-events\\.json$', 1) AS DATE)
@@ -327,75 +197,6 @@ SELECT source_file,
 FROM activity_log GROUP BY source_file
 """
 
-EXACT_BELOW = 200  # estimates under this are replaced by exact counts
-
-
-def estimate_listeners(counts: DataFrame, key: str = "song_id", rsd: float = 0.02,
-                       exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per ``key``: exact ``plays`` (sum of ``plays``) and ``listeners_estimate``, the
-    distinct non-NULL ``listener`` values estimated with a HyperLogLog++ sketch of relative
-    standard deviation ``rsd``. Keys whose estimate is below ``exact_below`` are counted
-    exactly, where a sketch's relative error matters most and exact counting is cheap."""
-    est = counts.groupBy(key).agg(
-        F.sum("plays").alias("plays"),
-        F.approx_count_distinct("listener", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(key)
-    exact = counts.join(small, key, "left_semi").groupBy(key).agg(
-        F.countDistinct("listener").alias("_exact"))
-    return est.join(exact, key, "left").select(
-        key, "plays",
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("listeners_estimate"))
-
-
-def approx_song_listeners(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
-    """Distinct listeners per song, estimated (exact for small songs); plays are exact."""
-    return estimate_listeners(listener_play_counts(spark, root), "song_id", rsd)
-
-
-QUANTILES = (0.5, 0.9, 0.99)
-
-
-def approx_session_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate 0.5, 0.9 and 0.99 quantiles of session length in minutes, per level of the
-    session's last event; rank error at most 1/``accuracy`` of the sessions."""
-    s = sessions(tables.activity(spark, root)).filter(F.col("user_id").isNotNull())
-    agg = s.groupBy("level").agg(
-        F.percentile_approx(F.col("duration_ms") / F.lit(60000.0), list(QUANTILES), accuracy)
-        .alias("_q"),
-        F.count(F.lit(1)).alias("sessions"))
-    q = F.array(*[F.lit(x) for x in QUANTILES])
-    return agg.select("level", F.arrays_zip(q.alias("quantile"), F.col("_q").alias("minutes"))
-                      .alias("_z"), "sessions") \
-        .select("level", F.explode("_z").alias("_p"), "sessions") \
-        .select("level", F.col("_p.quantile").alias("quantile"),
-                F.col("_p.minutes").alias("minutes"), "sessions")
-
-
-def catalogue_match_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Per month of play: distinct plays, how many match the catalogue exactly, how many only
-    on whole seconds, how many not at all, and the exact share. Shows how much of the fact
-    the exact-match profiles lose and the whole-second profile recovers."""
-    tracks = tables.tracks(spark, root)
-    plays = distinct_plays(tables.activity(spark, root), "song", "artist", "length")
-    exact = match.catalogue_keys(tracks).select(
-        F.col("_k_title").alias("song"), F.col("_k_artist").alias("artist"),
-        F.col("_k_duration").alias("length"), F.lit(True).alias("_exact")).distinct()
-    whole = match.catalogue_keys(tracks, match.WHOLE_SECONDS).select(
-        F.col("_k_title").alias("song"), F.col("_k_artist").alias("artist"),
-        F.col("_k_duration").alias("_sec"), F.lit(True).alias("_whole")).distinct()
-    flagged = plays.withColumn("_sec", F.floor("length")) \
-        .join(exact, ["song", "artist", "length"], "left") \
-        .join(whole, ["song", "artist", "_sec"], "left")
-    t = tf.epoch_ms_to_timestamp("ts")
-    return flagged.groupBy(F.year(t).alias("year"), F.month(t).alias("month")).agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.count_if(F.col("_exact").isNotNull()).alias("exact"),
-        F.count_if(F.col("_exact").isNull() & F.col("_whole").isNotNull())
-        .alias("whole_second_only"),
-        F.count_if(F.col("_exact").isNull() & F.col("_whole").isNull()).alias("unmatched"),
-    ).withColumn("exact_share", F.col("exact") / F.col("plays"))
-
-
 CATALOGUE_MATCH_RATE_SQL = f"""
 WITH p AS ({_DISTINCT_PLAYS_SQL}),
 f AS (SELECT p.ts,

@@ -154,7 +154,7 @@ def test_resolve_least_song_never_adds_rows(spark):
 
 
 def test_listener_estimate_bounds(spark):
-    from starloom.queries.reports import estimate_listeners
+    from starloom.plans.reports import estimate_listeners
     # One song heard by 20,000 listeners, one by 49, one by a single listener twice.
     big = spark.range(20_000).select(F.lit("hot").alias("song_id"),
                                      F.col("id").cast("string").alias("listener"),
