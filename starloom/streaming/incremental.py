@@ -254,6 +254,54 @@ class HourlyPlays:
         return _read_or_empty(self.spark, self.counts, HOURLY_COUNTS).drop(EVENT_DATE)
 
 
+# --- plays per hour with streaming state -------------------------------------------------
+
+WINDOW_UPDATES = struct_of("window_start timestamp_ntz, level string, plays bigint, batch bigint")
+
+
+class HourlyPlaysWindowed:
+    """Plays per event hour and level kept in Spark's streaming state, for feeds that arrive
+    roughly in order: a watermark of ``lateness`` on event time, copies dropped while they
+    are within it, hourly tumbling windows counted in update mode.
+
+    Each micro-batch appends the running counts it changed, tagged with the batch id; reading
+    keeps the latest count per (hour, level). A replayed batch appends the same counts again,
+    so the result does not change. Rows later than the watermark are not counted; use
+    ``HourlyPlays`` when files may arrive in any order.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, lateness: str = "3 days"):
+        self.spark = spark
+        self.path = f"{target}/hourly_updates"
+        self.lateness = lateness
+
+    def counts(self, stream: DataFrame) -> DataFrame:
+        plays = stream.filter(F.col("page") == F.lit(music.PLAY_PAGE)).select(
+            "sessionId", "itemInSession", "ts", "level",
+            F.timestamp_seconds(F.floor(F.col("ts") / F.lit(1000))).alias("event_time"))
+        windows = plays.withWatermark("event_time", self.lateness) \
+            .dropDuplicatesWithinWatermark(list(music.RAW_PLAY_KEY)) \
+            .groupBy(F.window("event_time", "1 hour"), "level").count()
+        start_ms = (F.unix_micros(F.col("window.start")) / F.lit(1000)).cast("bigint")
+        return windows.select(tf.epoch_ms_to_timestamp(start_ms).alias("window_start"),
+                              "level", F.col("count").alias("plays"))
+
+    def fold(self, batch: DataFrame, epoch_id: int) -> None:
+        batch.withColumn("batch", F.lit(epoch_id).cast("bigint")) \
+            .write.mode("append").parquet(self.path)
+
+    def run(self, stream: DataFrame, checkpoint: str) -> None:
+        query = (self.counts(stream).writeStream.outputMode("update")
+                 .foreachBatch(self.fold).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+
+    def hourly(self) -> DataFrame:
+        updates = _read_or_empty(self.spark, self.path, WINDOW_UPDATES)
+        return updates.groupBy("window_start", "level").agg(
+            F.max_by("plays", "batch").alias("plays"))
+
+
 # --- the same results computed in one batch over the whole activity table -----------------
 
 _PLAYS = """

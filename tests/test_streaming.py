@@ -73,3 +73,22 @@ def test_stream_restarts_equal_one_batch(spark, scratch):
     assert counts == [(hour0, "free", 3), (hour0 + dt.timedelta(days=1), "paid", 2)]
     assert spark.read.parquet(f"{scratch}/agg/seen_plays").filter(F.col("level") == "free") \
         .count() == 3
+
+
+def test_windowed_hourly_plays_count_late_rows_within_the_watermark(spark, scratch):
+    from starloom.streaming.incremental import HourlyPlaysWindowed
+    hour = 3_600_000
+    day1 = [_event(1, 0, T0, 5, "free"), _event(1, 1, T0 + 10, 5, "free"),
+            _event(2, 0, T0 + hour, 6, "paid")]
+    day2 = [_event(3, 0, T0 + DAY, 5, "paid", file="log_data/2024/10/2024-10-28-events.json"),
+            # Two days late, and a replayed copy of a day-1 play.
+            _event(4, 0, T0 + 20, 6, "free", file="log_data/2024/10/2024-10-29-events.json"),
+            dict(day1[0], source_file="log_data/2024/10/2024-10-29-events.json")]
+    job = HourlyPlaysWindowed(spark, f"{scratch}/agg")
+    for i, group in enumerate([day1, day2]):
+        _frame(spark, group).write.json(f"{scratch}/landing/arrival_{i}")
+        job.run(arriving_activity(spark, f"{scratch}/landing/*"), f"{scratch}/ck")
+    got = sorted((r["window_start"], r["level"], r["plays"]) for r in job.hourly().collect())
+    h0 = dt.datetime(2024, 10, 27, 3, 0)
+    assert got == [(h0, "free", 3), (h0 + dt.timedelta(hours=1), "paid", 1),
+                   (h0 + dt.timedelta(days=1), "paid", 1)]
