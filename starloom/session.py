@@ -12,13 +12,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins from runtime sizes,
-# splits skewed shuffle partitions and coalesces small ones.
+# splits skewed shuffle partitions and coalesces small ones. Partition overwrite stays static
+# (a rebuild replaces the whole table); backfills ask for dynamic overwrite per write.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

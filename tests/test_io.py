@@ -139,3 +139,18 @@ def test_reset_namespace_recreates_empty_tables(spark, scratch):
     assert got == {t.name: len(t.schema.fields) for t in schemas.MUSIC_TABLES}
     assert spark.table("music_test.songs").count() == 0
     assert spark.table("music_test.time").schema == schemas.TIME
+
+
+def test_rebuild_replaces_partitions_backfill_keeps_others(spark, scratch):
+    from starloom.session import apply_recommended_conf
+    from starloom.sinks.files import write_partitioned
+    apply_recommended_conf(spark)
+    first = spark.createDataFrame([(1, 2024, 10), (2, 2024, 11)], "v int, year int, month int")
+    write_partitioned(first, f"{scratch}/t", ["year", "month"])
+    rebuilt = spark.createDataFrame([(3, 2024, 11)], "v int, year int, month int")
+    write_partitioned(rebuilt, f"{scratch}/t", ["year", "month"])
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/t").collect()] == [(3, 2024, 11)]
+    write_partitioned(first, f"{scratch}/u", ["year", "month"])
+    write_partitioned(rebuilt, f"{scratch}/u", ["year", "month"], dynamic=True)
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/u").collect()) == \
+        [(1, 2024, 10), (3, 2024, 11)]
