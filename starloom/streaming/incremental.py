@@ -85,7 +85,7 @@ SONGPLAYS_STATE = struct_of(
 USER_PARTIALS = struct_of(
     "user_id bigint, first_name string, last_name string, gender string, level string, "
     "_first_ts bigint, _first_session_id bigint, _first_item_in_session bigint, "
-    "_last_ts bigint, _last_session_id bigint, _last_item_in_session bigint, event_date date")
+    "_last_ts bigint, _last_session_id bigint, _last_item_in_session bigint")
 TIME_STATE = struct_of(
     "start_time timestamp_ntz, hour int, day int, week int, month int, year int, weekday int, "
     "event_date date")
@@ -131,9 +131,10 @@ class PlayStarLoad:
         _append(resolved.select(*[f.name for f in SONGPLAYS_STATE.fields]),
                 f"{self.target}/songplays")
 
-        partial = music.merge_users(music.empty_user_state(spark), plays) \
-            .withColumn(EVENT_DATE, F.to_date(tf.epoch_ms_to_timestamp("_first_ts")))
-        _append(partial.select(*[f.name for f in USER_PARTIALS.fields]), f"{self.target}/users")
+        # Per-user summaries of this batch; read back whole, so not partitioned by date.
+        partial = music.merge_users(music.empty_user_state(spark), plays)
+        partial.select(*[f.name for f in USER_PARTIALS.fields]).hint("rebalance") \
+            .write.mode("append").parquet(f"{self.target}/users")
 
         times = _stored(spark, f"{self.target}/time", TIME_STATE, dates)
         new_times = music.time_dim(plays, tf.SUNDAY1).withColumn(
