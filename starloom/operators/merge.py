@@ -52,6 +52,28 @@ def insert_ignore(
     return target.unionByName(new)
 
 
+def upsert_columns(
+    target: DataFrame, rows: DataFrame, key: Sequence[str], update: Sequence[str],
+) -> DataFrame:
+    """Upsert ``rows`` (at most one per key) into ``target``: new keys are inserted whole;
+    for a key already stored only the ``update`` columns take the new values and every other
+    column keeps the stored value. A full outer join on the key, no per-row work."""
+    rest = [c for c in target.columns if c not in key]
+    t = target.select(*key, F.lit(True).alias("_in_t"),
+                      *[F.col(c).alias(f"_t_{c}") for c in rest])
+    r = rows.select(*key, F.lit(True).alias("_in_r"),
+                    *[F.col(c).alias(f"_r_{c}") for c in rest])
+    joined = t.join(r, list(key), "full_outer")
+    cols = [F.col(k) for k in key]
+    for c in rest:
+        if c in update:
+            value = F.when(F.col("_in_r"), F.col(f"_r_{c}")).otherwise(F.col(f"_t_{c}"))
+        else:
+            value = F.when(F.col("_in_t"), F.col(f"_t_{c}")).otherwise(F.col(f"_r_{c}"))
+        cols.append(value.alias(c))
+    return joined.select(*cols)
+
+
 def upsert_first_last(
     target: DataFrame, rows: DataFrame, key: Sequence[str], order: Sequence[str],
     first_cols: Sequence[str], last_cols: Sequence[str],

@@ -18,7 +18,7 @@ from starloom.functions import time as tf
 from starloom.functions.ids import play_hash_id
 from starloom.functions.conform import activity_violation, type_activity, type_catalogue
 from starloom.operators import match
-from starloom.operators.merge import insert_ignore
+from starloom.operators.merge import insert_ignore, upsert_columns
 from starloom.operators.quality import (
     check_non_empty, constraint_report, duplicate_keys, non_empty_report,
 )
@@ -314,9 +314,11 @@ def row_star_build(spark: SparkSession, root: str, target: str | None = None) ->
     write_parquet(music.songs_first(tracks), f"{out}/songs")
     write_parquet(music.artists_first(tracks), f"{out}/artists")
     plays = music.staged_plays(activity)
-    # Parquet files are immutable: merged tables are written as a new version.
-    users = music.merge_users(music.empty_user_state(spark), plays).select(*music.USER_COLUMNS)
-    write_next(spark.read.parquet(f"{out}/users").unionByName(users), f"{out}/users_merged")
+    # Parquet files are immutable: merged tables are written as a new version. Users are
+    # upserted: known ids keep their names and take the level of their latest play.
+    users = upsert_columns(spark.read.parquet(f"{out}/users"), music.users_current(plays),
+                           ["user_id"], ["level"])
+    write_next(users, f"{out}/users_merged")
     times = insert_ignore(spark.read.parquet(f"{out}/time"),
                           music.time_dim_from_ms(plays, tf.MONDAY0), ["start_time"])
     write_next(times, f"{out}/time_merged")

@@ -168,3 +168,13 @@ def test_listener_estimate_bounds(spark):
            for r in estimate_listeners(big.unionByName(small).unionByName(one)).collect()}
     assert out["niche"] == (49, 49.0) and out["solo"] == (5, 1.0)
     assert out["hot"][0] == 40_000 and abs(out["hot"][1] - 20_000) <= 0.15 * 20_000
+
+
+def test_upsert_columns_updates_only_the_named_columns(spark):
+    from starloom.operators.merge import upsert_columns
+    target = spark.createDataFrame([(1, None, "free"), (2, "Bo", "paid")],
+                                   "user_id int, name string, level string")
+    rows = spark.createDataFrame([(1, "Ann", "paid"), (3, "Cy", None)],
+                                 "user_id int, name string, level string")
+    got = sorted(tuple(r) for r in upsert_columns(target, rows, ["user_id"], ["level"]).collect())
+    assert got == [(1, None, "paid"), (2, "Bo", "paid"), (3, "Cy", None)]
