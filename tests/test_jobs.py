@@ -169,3 +169,19 @@ def _partial_below_exchange(plan: str, key: str) -> bool:
 def test_heavy_keys_are_pre_aggregated_before_the_shuffle(spark, small, job, key):
     plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert _partial_below_exchange(plan, key), plan
+
+
+def test_row_star_build_writes_merged_dimensions(spark, small, scratch):
+    from starloom.sinks.versioned import read_current
+    music_jobs.row_star_build(spark, small, target=f"{scratch}/row")
+    users = read_current(spark, f"{scratch}/row/users_merged")
+    assert compare.diff(users, small, music_jobs.USERS_CURRENT_SQL) == ""
+    time_sql = """
+        SELECT ts AS start_time, CAST(hour(t) AS INTEGER), CAST(day(t) AS INTEGER),
+               CAST(weekofyear(t) AS INTEGER), CAST(month(t) AS INTEGER),
+               CAST(year(t) AS INTEGER), CAST(isodow(t) - 1 AS INTEGER)
+        FROM (SELECT DISTINCT ts, make_timestamp((ts // 1000) * 1000000) AS t
+              FROM activity_log WHERE page = 'NextSong')"""
+    assert compare.diff(read_current(spark, f"{scratch}/row/time_merged"), small, time_sql) == ""
+    songs = spark.read.parquet(f"{scratch}/row/songs")
+    assert compare.diff(songs, small, music_jobs.SONGS_FIRST_SQL) == ""
