@@ -185,3 +185,22 @@ def test_row_star_build_writes_merged_dimensions(spark, small, scratch):
     assert compare.diff(read_current(spark, f"{scratch}/row/time_merged"), small, time_sql) == ""
     songs = spark.read.parquet(f"{scratch}/row/songs")
     assert compare.diff(songs, small, music_jobs.SONGS_FIRST_SQL) == ""
+
+
+def test_lake_and_warehouse_builds_write_their_dimensions(spark, small, scratch):
+    music_jobs.lake_star_build(spark, small, target=f"{scratch}/lake")
+    songs = spark.read.parquet(f"{scratch}/lake/songs").select(
+        "song_id", "title", "artist_id", "year", "duration")
+    assert compare.diff(songs, small, music_jobs.SONGS_DISTINCT_SQL) == ""
+    time = spark.read.parquet(f"{scratch}/lake/time").select(
+        "start_time", "hour", "day", "week", "month", "year", "weekday")
+    assert compare.diff(time, small, music_jobs.TIME_DIM_SQL) == ""
+    assert compare.diff(spark.read.parquet(f"{scratch}/lake/users"), small,
+                        music_jobs.USERS_DISTINCT_SQL) == ""
+    music_jobs.warehouse_star_build(spark, small, target=f"{scratch}/wh")
+    assert compare.diff(spark.read.parquet(f"{scratch}/wh/artists"), small,
+                        music_jobs.ARTISTS_DISTINCT_SQL) == ""
+    wh_time = spark.read.parquet(f"{scratch}/wh/time")
+    fact_times = spark.read.parquet(f"{scratch}/wh/songplays").select("start_time").distinct()
+    assert wh_time.count() == fact_times.count()
+    assert wh_time.filter("weekday < 0 OR weekday > 6").count() == 0
