@@ -253,3 +253,38 @@ def catalogue_match_rate(activity: DataFrame, tracks: DataFrame) -> DataFrame:
         .alias("whole_second_only"),
         F.count_if(F.col("_exact").isNull() & F.col("_whole").isNull()).alias("unmatched"),
     ).withColumn("exact_share", F.col("exact") / F.col("plays"))
+
+
+def _week_start(d: Column) -> Column:
+    """Monday of the ISO week of a date."""
+    return F.date_sub(d, F.weekday(d))
+
+
+def retention_by_first_week(activity: DataFrame) -> DataFrame:
+    """Per week of a user's first play and each later week: how many of those users played,
+    the cohort's size and the share. Weeks start on Monday (UTC dates)."""
+    plays = distinct_plays(activity.filter(F.col("userId") != F.lit("")), "userId")
+    weekly = plays.select("userId", _week_start(tf.utc_date("ts")).alias("week")).distinct()
+    first = weekly.groupBy("userId").agg(F.min("week").alias("cohort_week"))
+    cohorts = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = weekly.join(first, "userId").groupBy(
+        "cohort_week", (F.datediff("week", "cohort_week") / F.lit(7)).cast("int")
+        .alias("week_offset")).agg(F.count(F.lit(1)).alias("active_users"))
+    return active.join(cohorts, "cohort_week").withColumn(
+        "retention", F.col("active_users") / F.col("cohort_users")).select(
+        "cohort_week", "week_offset", "active_users", "cohort_users", "retention")
+
+
+def song_transitions(activity: DataFrame, tracks: DataFrame) -> DataFrame:
+    """How often one song directly follows another within a session: consecutive distinct
+    plays by (itemInSession, ts), both resolved to their least matching song id. Only
+    neighbouring plays pair up, and a session's plays are ordered within its own group."""
+    plays = distinct_plays(activity, "song", "artist", "length")
+    resolved = match.resolve_least_song(plays, tracks, how="left")
+    w = Window.partitionBy("sessionId").orderBy("itemInSession", "ts")
+    pairs = resolved.select("sessionId", F.lag("song_id").over(w).alias("from_song_id"),
+                            F.col("song_id").alias("to_song_id"))
+    return pairs.filter(F.col("from_song_id").isNotNull() & F.col("to_song_id").isNotNull()) \
+        .groupBy("from_song_id", "to_song_id").agg(
+            F.count(F.lit(1)).alias("transitions"),
+            F.countDistinct("sessionId").alias("sessions"))

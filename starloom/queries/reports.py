@@ -212,3 +212,39 @@ SELECT CAST(year({_UTC_TS_SQL}) AS INTEGER) AS year, CAST(month({_UTC_TS_SQL}) A
        count(*) FILTER (WHERE e) / count(*) AS exact_share
 FROM f GROUP BY ALL
 """
+
+
+def user_retention_by_first_week(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly listening retention of users grouped by the week of their first play."""
+    return plans.retention_by_first_week(_activity(spark, root))
+
+
+USER_RETENTION_BY_FIRST_WEEK_SQL = f"""
+WITH w AS (SELECT DISTINCT userId, date_trunc('week', CAST({_UTC_TS_SQL} AS DATE)) AS week
+           FROM ({_DISTINCT_PLAYS_SQL}) WHERE userId <> ''),
+f AS (SELECT userId, min(week) AS cohort_week FROM w GROUP BY userId),
+c AS (SELECT cohort_week, count(*) AS cohort_users FROM f GROUP BY cohort_week)
+SELECT CAST(f.cohort_week AS DATE) AS cohort_week,
+       CAST(date_diff('day', f.cohort_week, w.week) / 7 AS INTEGER) AS week_offset,
+       count(*) AS active_users, c.cohort_users, count(*) / c.cohort_users AS retention
+FROM w JOIN f USING (userId) JOIN c USING (cohort_week)
+GROUP BY f.cohort_week, w.week, c.cohort_users
+"""
+
+
+def song_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often one song directly follows another within a listening session."""
+    return plans.song_transitions(_activity(spark, root), tables.tracks(spark, root))
+
+
+SONG_TRANSITIONS_SQL = f"""
+WITH r AS ({_DISTINCT_PLAYS_SQL}),
+m AS (SELECT title, artist_name, duration, min(song_id) AS song_id FROM track_files GROUP BY ALL),
+p AS (SELECT r.sessionId, m.song_id,
+             lag(m.song_id) OVER (PARTITION BY r.sessionId ORDER BY r.itemInSession, r.ts) AS prev
+      FROM r LEFT JOIN m ON m.title = r.song AND m.artist_name = r.artist
+                        AND m.duration = r.length)
+SELECT prev AS from_song_id, song_id AS to_song_id, count(*) AS transitions,
+       count(DISTINCT sessionId) AS sessions
+FROM p WHERE prev IS NOT NULL AND song_id IS NOT NULL GROUP BY prev, song_id
+"""

@@ -42,6 +42,7 @@ JOBS = [
     (reports, "unmatched_play_report", ()), (reports, "catalogue_conflicts", ()),
     (reports, "page_daily_counts", ()), (reports, "late_arrival_report", ()),
     (reports, "catalogue_match_rate", ()), (climate, "city_population_coverage", ()),
+    (reports, "user_retention_by_first_week", ()), (reports, "song_transitions", ()),
 ]
 
 
