@@ -17,10 +17,9 @@ from starloom.plans.backfill import backfill_months
 from starloom.queries import climate, music as music_jobs, reports
 from starloom.sinks.files import write_partitioned
 from starloom.sources import tables
-from starloom.streaming.incremental import (
-    EVENT_DEDUP_BATCH_SQL, HOURLY_PLAYS_BATCH_SQL, SONGPLAYS_BATCH_SQL, EventDedup, HourlyPlays,
-    PlayStarLoad,
-)
+from starloom.streaming.event_dedup import EVENT_DEDUP_BATCH_SQL, EventDedup
+from starloom.streaming.hourly import HOURLY_PLAYS_BATCH_SQL, HourlyPlays
+from starloom.streaming.play_star import SONGPLAYS_BATCH_SQL, PlayStarLoad
 
 
 def test_check_non_empty_names_first_empty_table(spark):

@@ -8,9 +8,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starloom.schemas import ACTIVITY_RAW
-from starloom.streaming.incremental import (
-    EventDedup, HourlyPlays, PlayStarLoad, arriving_activity,
-)
+from starloom.streaming.event_dedup import EventDedup
+from starloom.streaming.hourly import HourlyPlays, HourlyPlaysWindowed
+from starloom.streaming.play_star import PlayStarLoad
+from starloom.streaming.source import arriving_activity
 
 DAY = 86_400_000
 T0 = 1_730_000_000_000  # 2024-10-27 03:33:20 UTC
@@ -76,7 +77,6 @@ def test_stream_restarts_equal_one_batch(spark, scratch):
 
 
 def test_windowed_hourly_plays_count_late_rows_within_the_watermark(spark, scratch):
-    from starloom.streaming.incremental import HourlyPlaysWindowed
     hour = 3_600_000
     day1 = [_event(1, 0, T0, 5, "free"), _event(1, 1, T0 + 10, 5, "free"),
             _event(2, 0, T0 + hour, 6, "paid")]
