@@ -203,3 +203,28 @@ def test_lake_and_warehouse_builds_write_their_dimensions(spark, small, scratch)
     fact_times = spark.read.parquet(f"{scratch}/wh/songplays").select("start_time").distinct()
     assert wh_time.count() == fact_times.count()
     assert wh_time.filter("weekday < 0 OR weekday > 6").count() == 0
+
+
+def test_parameter_edges(spark, small, scratch):
+    import datetime as dt
+    from starloom.queries import lookups
+    assert music_jobs.log_day_slice(spark, small, run_date=dt.date(1999, 1, 1)).count() == 0
+    assert climate.temperature_series(spark, small, lo=dt.date(2000, 1, 1),
+                                      hi=dt.date(1990, 1, 1)).count() == 0
+    assert lookups.song_listeners(spark, small, song="no such title é ").count() == 0
+    assert lookups.play_at_position(spark, small, session=-1, item=0).count() == 0
+    assert lookups.session_playlist(spark, small, user=-1, session=-1).count() == 0
+    everything = music_jobs.first_plays_by_song(spark, small, k=10**6)
+    assert [r["position"] for r in everything.orderBy("position").collect()][-1] == \
+        everything.count()
+
+
+def test_activity_quarantine_holds_the_failing_rows(spark, odd, scratch):
+    valid = music_jobs.activity_typed(spark, odd, quarantine=f"{scratch}/q")
+    quarantined = spark.read.parquet(f"{scratch}/q")
+    total = compare.duck_rows(odd, "SELECT count(*) FROM activity_log")[0][0]
+    assert valid.count() + quarantined.count() == total
+    assert quarantined.filter("reason IS NULL").count() == 0
+    plays = quarantined.filter("page = 'NextSong'")
+    assert plays.filter("song IS NOT NULL AND artist IS NOT NULL AND length IS NOT NULL") \
+        .count() == 0
