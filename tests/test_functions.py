@@ -71,3 +71,11 @@ def test_activity_violations(spark):
     reasons = [r[0] for r in df.select(activity_violation(df)).collect()]
     assert reasons == [None, None, "userId is not a decimal number", "play without song", None,
                        "ts is null"]
+
+
+def test_command_line_lists_every_job():
+    from starloom.__main__ import jobs
+    found = jobs()
+    assert {"lake_star_build", "users_current", "song_monthly_ranking", "city_keys",
+            "lookup_tables_build", "custom_select_load"} <= set(found)
+    assert "build_climate_star" not in found  # needs an output folder
