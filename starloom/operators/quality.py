@@ -100,13 +100,17 @@ def fill_counts(df: DataFrame, table_name: str) -> DataFrame:
 def constraint_report(df: DataFrame, table_name: str,
                       max_bytes: Mapping[str, int] | None = None,
                       int_range: Mapping[str, tuple[int, int]] | None = None,
-                      numeric_text: Sequence[str] = ()) -> DataFrame:
-    """Violations per rule and column: text longer than a byte limit, numbers out of range.
+                      numeric_text: Sequence[str] = (),
+                      not_null: Sequence[str] = ()) -> DataFrame:
+    """Violations per rule and column: NULLs in required columns, text longer than a byte
+    limit, numbers out of range.
 
     Columns in ``numeric_text`` hold numbers as text; their empty strings are skipped. NULLs
-    never violate. One aggregation pass computes every rule.
+    never violate the length and range rules. One aggregation pass computes every rule.
     """
     rules: list[tuple[str, str, Column]] = []
+    for c in not_null:
+        rules.append((c, "not_null", F.col(c).isNull()))
     for c, limit in (max_bytes or {}).items():
         rules.append((c, f"max_bytes_{limit}", F.octet_length(F.col(c)) > F.lit(limit)))
     for c, (lo, hi) in (int_range or {}).items():
@@ -125,3 +129,9 @@ def constraint_report(df: DataFrame, table_name: str,
         f"stack({len(rules)}, {stack}) AS (column_name, rule, violations)",
         "_rows AS rows",
     )
+
+
+def spec_report(df: DataFrame, spec) -> DataFrame:
+    """Constraint report of a table against its ``TableSpec``: required columns and text
+    byte limits."""
+    return constraint_report(df, spec.name, max_bytes=spec.max_bytes, not_null=spec.not_null)

@@ -144,7 +144,6 @@ class TableSpec:
     key: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
     max_bytes: dict[str, int] = field(default_factory=dict)
-    partition_by: tuple[str, ...] = ()
 
 
 MUSIC_TABLES = (

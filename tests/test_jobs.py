@@ -228,3 +228,13 @@ def test_activity_quarantine_holds_the_failing_rows(spark, odd, scratch):
     plays = quarantined.filter("page = 'NextSong'")
     assert plays.filter("song IS NOT NULL AND artist IS NOT NULL AND length IS NOT NULL") \
         .count() == 0
+
+
+def test_spec_report_counts_nulls_in_required_columns(spark):
+    from starloom import schemas
+    from starloom.operators.quality import spec_report
+    users = spark.createDataFrame([(1, "A", "B", "F", "free"), (None, "C", "D", "M", "paid")],
+                                  schemas.USERS)
+    spec = next(t for t in schemas.MUSIC_TABLES if t.name == "users")
+    got = {(r["column_name"], r["rule"]): r["violations"] for r in spec_report(users, spec).collect()}
+    assert got == {("user_id", "not_null"): 1}
