@@ -31,10 +31,17 @@ class EventDedup:
         self.path = f"{target}/events"
 
     def fold(self, batch: DataFrame, epoch_id: int) -> None:
+        # The batch's candidates feed two jobs; keep them for the length of the batch.
         typed = type_activity(batch).withColumn(EVENT_DATE, tf.utc_date("ts")).select(
             *[f.name for f in EVENTS_STATE.fields])
-        candidates = pick_per_key(typed, EVENT_KEY, ["source_file"], "first")
-        stored = stored_dates(self.spark, self.path, EVENTS_STATE, batch_dates(typed)) \
+        candidates = pick_per_key(typed, EVENT_KEY, ["source_file"], "first").persist()
+        try:
+            self._fold(candidates)
+        finally:
+            candidates.unpersist()
+
+    def _fold(self, candidates: DataFrame) -> None:
+        stored = stored_dates(self.spark, self.path, EVENTS_STATE, batch_dates(candidates)) \
             .groupBy(*EVENT_KEY, EVENT_DATE).agg(F.min("source_file").alias("_stored"))
         joined = candidates.join(stored, [*EVENT_KEY, EVENT_DATE], "left")
         new = joined.filter(F.col("_stored").isNull()

@@ -34,18 +34,26 @@ class HourlyPlays:
         self.counts = f"{target}/hourly_plays"
 
     def fold(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = self.spark
+        # The batch's distinct plays feed three jobs; keep them for the length of the batch.
         plays = music.staged_plays(batch).select(
             *EVENT_KEY, tf.epoch_ms_to_timestamp(F.col("ts") - F.pmod("ts", F.lit(HOUR_MS)))
             .alias("window_start"), "level",
-            F.to_date("start_time").alias(EVENT_DATE)).distinct()
+            F.to_date("start_time").alias(EVENT_DATE)).distinct().persist()
+        try:
+            self._fold(plays)
+        finally:
+            plays.unpersist()
+
+    def _fold(self, plays: DataFrame) -> None:
+        spark = self.spark
         days = batch_dates(plays)
         seen = stored_dates(spark, self.seen, SEEN_PLAYS, days)
         fresh = plays.join(seen.select(*EVENT_KEY, EVENT_DATE), [*EVENT_KEY, EVENT_DATE],
                            "left_anti")
         append_by_date(fresh, self.seen)
         recount = spark.read.schema(SEEN_PLAYS).parquet(self.seen) \
-            .filter(F.col(EVENT_DATE).isin(days)).groupBy("window_start", "level", EVENT_DATE).agg(F.count(F.lit(1)).alias("plays"))
+            .filter(F.col(EVENT_DATE).isin(days)) \
+            .groupBy("window_start", "level", EVENT_DATE).agg(F.count(F.lit(1)).alias("plays"))
         (recount.select(*[f.name for f in HOURLY_COUNTS.fields]).hint("rebalance", EVENT_DATE)
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(EVENT_DATE)
