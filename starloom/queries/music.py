@@ -347,8 +347,13 @@ LEFT JOIN (SELECT title, name, duration, min(song_id) AS song_id,
 
 
 def first_plays_by_song(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """The first ``k`` rows of the row-wise fact by song id (NULLs last), then play id."""
-    fact = row_star_build(spark, root)
+    """The first ``k`` rows of the row-wise fact by song id (NULLs last), then play id.
+
+    The fact is the row-wise load's, computed as a plan without writing the star."""
+    activity, tracks = _inputs(spark, root)
+    catalogue = music.songs_first(tracks).join(music.artists_first(tracks), "artist_id").select(
+        "song_id", "title", "artist_id", F.col("name").alias("artist_name"), "duration")
+    fact = music.row_fact(music.staged_plays(activity), catalogue)
     top = fact.orderBy(F.col("song_id").asc_nulls_last(), F.col("songplay_id").asc()).limit(k)
     # At most k rows reach this window, so ordering them in one partition is cheap.
     ranked = top.withColumn("position", F.row_number().over(
