@@ -154,3 +154,36 @@ def test_rebuild_replaces_partitions_backfill_keeps_others(spark, scratch):
     write_partitioned(rebuilt, f"{scratch}/u", ["year", "month"], dynamic=True)
     assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/u").collect()) == \
         [(1, 2024, 10), (3, 2024, 11)]
+
+
+def test_json_readers_and_writer(spark, scratch):
+    from starloom.sinks.files import write_json_lines
+    from starloom.sources.files import (
+        read_csv_inferred, read_json_document, read_json_tree, read_json_typed,
+    )
+    rows = [("a", None, 1.5), ("b", "x", None)]
+    df = spark.createDataFrame(rows, "k string, v string, d double")
+    # Files at different depths, as daily log folders are laid out.
+    write_json_lines(df.filter("k = 'a'"), f"{scratch}/tree/2024/10")
+    write_json_lines(df.filter("k = 'b'"), f"{scratch}/tree/2024/11/deeper")
+    text = spark.read.text(f"{scratch}/tree/2024/10").collect()[0][0]
+    assert '"v":null' in text  # NULL fields are written, not dropped
+    schema = T.StructType.fromDDL("k string, v string, d double")
+    got = sorted(map(tuple, read_json_tree(spark, f"{scratch}/tree", schema).collect()))
+    assert got == rows
+    typed = read_json_typed(spark, f"{scratch}/tree/2024/10/*.json", schema).collect()
+    assert [tuple(r) for r in typed] == [rows[0]]
+    import json
+    doc = json.dumps([{"Code": "FR", "Name": "France"}, {"Code": "CI", "Name": "Côte d'Ivoire"}],
+                     ensure_ascii=False)
+    spark.createDataFrame([(doc,)], "value string").coalesce(1).write.text(f"{scratch}/doc")
+    codes = read_json_document(spark, f"{scratch}/doc")
+    assert sorted(tuple(r) for r in codes.select("Code", "Name").collect()) == [
+        ("CI", "Côte d'Ivoire"), ("FR", "France")]
+    csv = ['dt,AverageTemperature,City', '1900-01-01,1.5,"Town, ST"', '1900-02-01,,X']
+    spark.createDataFrame([(x,) for x in csv], "value string").coalesce(1) \
+        .write.text(f"{scratch}/csv")
+    inferred = read_csv_inferred(spark, f"{scratch}/csv")
+    assert dict(inferred.dtypes) == {"dt": "date", "AverageTemperature": "double",
+                                     "City": "string"}
+    assert inferred.filter("City = 'Town, ST'").count() == 1
