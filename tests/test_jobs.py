@@ -238,3 +238,9 @@ def test_spec_report_counts_nulls_in_required_columns(spark):
     spec = next(t for t in schemas.MUSIC_TABLES if t.name == "users")
     got = {(r["column_name"], r["rule"]): r["violations"] for r in spec_report(users, spec).collect()}
     assert got == {("user_id", "not_null"): 1}
+
+
+def test_build_music_star_profiles(spark, small):
+    with pytest.raises(ValueError, match="unknown profile"):
+        music_jobs.build_music_star(spark, small, profile="nightly")
+    assert set(music_jobs.PROFILES) == {"lake", "warehouse", "row", "scheduled"}
