@@ -244,3 +244,9 @@ def test_build_music_star_profiles(spark, small):
     with pytest.raises(ValueError, match="unknown profile"):
         music_jobs.build_music_star(spark, small, profile="nightly")
     assert set(music_jobs.PROFILES) == {"lake", "warehouse", "row", "scheduled"}
+
+
+def test_scheduled_load_fails_on_an_empty_slice(spark, small, scratch):
+    with pytest.raises(DataQualityError, match="songplays"):
+        music_jobs.hourly_star_load(spark, small, prefix="log_data/1999/",
+                                    target=f"{scratch}/empty")
