@@ -76,3 +76,21 @@ def test_sql_results_are_not_empty(small):
         if not compare.duck_rows(small, _sql(module, name)):
             empty.append(name)
     assert empty == []
+
+
+@pytest.mark.parametrize("module,name,ignore", [
+    (music, "lake_star_build", ("songplay_id",)), (music, "row_star_build", ()),
+    (music, "hourly_star_load", ()), (reports, "song_monthly_ranking", ()),
+    (reports, "unmatched_play_report", ()), (climate, "climate_star_build", ()),
+    (climate, "temperature_name_join", ()),
+], ids=lambda x: x if isinstance(x, str) else "")
+def test_joins_match_sql_without_broadcast(spark, small, module, name, ignore):
+    """Sort-merge joins, as on data too big to broadcast, give the same rows."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = getattr(module, name)(spark, small)
+        if ignore:
+            df = df.drop(*ignore)
+        assert compare.diff(df, small, _sql(module, name)) == ""
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
