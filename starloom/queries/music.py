@@ -169,7 +169,7 @@ def users_distinct(spark: SparkSession, root: str) -> DataFrame:
     return music.users_distinct(music.staged_plays(tables.activity(spark, root)))
 
 
-_PLAYS_TYPED_SQL = """
+PLAYS_TYPED_SQL = """
 SELECT *, CASE WHEN userId = '' THEN NULL ELSE TRY_CAST(userId AS BIGINT) END AS user_id,
        make_timestamp((ts // 1000) * 1000000) AS start_time
 FROM activity_log WHERE page = 'NextSong'
@@ -177,7 +177,7 @@ FROM activity_log WHERE page = 'NextSong'
 
 USERS_DISTINCT_SQL = f"""
 SELECT DISTINCT user_id, firstName AS first_name, lastName AS last_name, gender, level
-FROM ({_PLAYS_TYPED_SQL})
+FROM ({PLAYS_TYPED_SQL})
 """
 
 
@@ -188,10 +188,10 @@ def users_current(spark: SparkSession, root: str) -> DataFrame:
 USERS_CURRENT_SQL = f"""
 SELECT f.user_id, f.firstName AS first_name, f.lastName AS last_name, f.gender, l.level
 FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id
-        ORDER BY ts, sessionId, itemInSession) AS rn FROM ({_PLAYS_TYPED_SQL})
+        ORDER BY ts, sessionId, itemInSession) AS rn FROM ({PLAYS_TYPED_SQL})
         WHERE user_id IS NOT NULL) WHERE rn = 1) f
 JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id
-        ORDER BY ts DESC, sessionId DESC, itemInSession DESC) AS rn FROM ({_PLAYS_TYPED_SQL})
+        ORDER BY ts DESC, sessionId DESC, itemInSession DESC) AS rn FROM ({PLAYS_TYPED_SQL})
         WHERE user_id IS NOT NULL) WHERE rn = 1) l
 ON f.user_id = l.user_id
 """
@@ -207,7 +207,7 @@ SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour,
        CAST(day(start_time) AS INTEGER) AS day, CAST(weekofyear(start_time) AS INTEGER) AS week,
        CAST(month(start_time) AS INTEGER) AS month, CAST(year(start_time) AS INTEGER) AS year,
        CAST(dayofweek(start_time) + 1 AS INTEGER) AS weekday
-FROM (SELECT DISTINCT start_time FROM ({_PLAYS_TYPED_SQL}))
+FROM (SELECT DISTINCT start_time FROM ({PLAYS_TYPED_SQL}))
 """
 
 
@@ -227,7 +227,7 @@ WEEKDAY_NUMBERING_SQL = f"""
 SELECT play_date, CAST(isodow(play_date) - 1 AS INTEGER) AS monday0,
        CAST(dayofweek(play_date) + 1 AS INTEGER) AS sunday1,
        CAST(dayofweek(play_date) AS INTEGER) AS sunday0, count(*) AS play_count
-FROM (SELECT CAST(start_time AS DATE) AS play_date FROM ({_PLAYS_TYPED_SQL}))
+FROM (SELECT CAST(start_time AS DATE) AS play_date FROM ({PLAYS_TYPED_SQL}))
 GROUP BY play_date
 """
 
@@ -243,7 +243,7 @@ def play_local_time(spark: SparkSession, root: str, tz: str = "UTC") -> DataFram
 PLAY_LOCAL_TIME_SQL = f"""
 SELECT sessionId AS session_id, itemInSession AS item_in_session, ts,
        strftime(start_time, '%Y-%m-%d %H:%M:%S') AS local_time
-FROM ({_PLAYS_TYPED_SQL})
+FROM ({PLAYS_TYPED_SQL})
 """
 
 
@@ -271,7 +271,7 @@ def _fact_sql(join: str, on: str, extra: str = "") -> str:
     return f"""
 SELECT p.start_time, p.user_id, p.level, t.song_id, t.artist_id, p.sessionId AS session_id,
        p.location, p.userAgent AS user_agent{extra}
-FROM ({_PLAYS_TYPED_SQL}) p {join} track_files t ON {on}
+FROM ({PLAYS_TYPED_SQL}) p {join} track_files t ON {on}
 """
 
 
@@ -338,7 +338,7 @@ ROW_STAR_BUILD_SQL = f"""
 SELECT row_number() OVER (ORDER BY p.ts, p.sessionId, p.itemInSession) AS songplay_id,
        p.ts AS start_time, p.user_id, p.level, m.song_id, m.artist_id,
        p.sessionId AS session_id, p.location, p.userAgent AS user_agent
-FROM ({_PLAYS_TYPED_SQL}) p
+FROM ({PLAYS_TYPED_SQL}) p
 LEFT JOIN (SELECT title, name, duration, min(song_id) AS song_id,
                   arg_min(artist_id, song_id) AS artist_id
            FROM ({_ROW_CATALOGUE_SQL}) GROUP BY title, name, duration) m
@@ -413,7 +413,7 @@ _FLOOR_ON = ("t.title = p.song AND t.artist_name = p.artist "
 HOURLY_STAR_LOAD_SQL = f"""
 SELECT {_HASH_ID_SQL} AS songplay_id, p.start_time, p.user_id, p.level, t.song_id,
        t.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
-FROM ({_PLAYS_TYPED_SQL}) p LEFT JOIN track_files t ON {_FLOOR_ON}
+FROM ({PLAYS_TYPED_SQL}) p LEFT JOIN track_files t ON {_FLOOR_ON}
 """
 
 
@@ -428,7 +428,7 @@ def songplays_rounded_match(spark: SparkSession, root: str) -> DataFrame:
 SONGPLAYS_ROUNDED_MATCH_SQL = f"""
 SELECT p.start_time, p.user_id, p.level, t.song_id, t.artist_id, p.sessionId AS session_id,
        p.itemInSession AS item_in_session, p.location, p.userAgent AS user_agent
-FROM ({_PLAYS_TYPED_SQL}) p LEFT JOIN track_files t
+FROM ({PLAYS_TYPED_SQL}) p LEFT JOIN track_files t
   ON t.title = p.song AND t.artist_name = p.artist AND round(t.duration) = round(p.length)
 """
 
@@ -452,7 +452,7 @@ SELECT songplay_id, count(*) AS copies,
        count(DISTINCT song_id) AS distinct_songs
 FROM (SELECT {_HASH_ID_SQL} AS songplay_id, t.song_id, p.sessionId AS session_id,
              p.itemInSession AS item_in_session, p.ts
-      FROM ({_PLAYS_TYPED_SQL}) p LEFT JOIN track_files t ON {_FLOOR_ON})
+      FROM ({PLAYS_TYPED_SQL}) p LEFT JOIN track_files t ON {_FLOOR_ON})
 GROUP BY songplay_id HAVING count(*) > 1
 """
 
