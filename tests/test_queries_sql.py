@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 import compare
+from expected_schemas import SCHEMAS
 from starloom.queries import admin, climate, lookups, music, reports
 
 # (module, job name, columns whose values are arbitrary and not compared)
@@ -55,6 +56,8 @@ def _sql(module, name):
 def test_job_matches_sql(spark, request, module, name, ignore, which):
     root = request.getfixturevalue(which)
     df = getattr(module, name)(spark, root)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
+    assert schema == SCHEMAS[name]
     if ignore:
         df = df.drop(*ignore)
     problem = compare.diff(df, root, _sql(module, name))
