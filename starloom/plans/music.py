@@ -148,15 +148,9 @@ _FACT_TAIL = ["user_id", "level", "song_id", "artist_id", "session_id", "locatio
               "user_agent"]
 
 
-def fact_all_matches(plays: DataFrame, tracks: DataFrame, how: str = "left",
-                     mode: str = match.EXACT) -> DataFrame:
-    """Plays joined to every matching catalogue row (lake, warehouse and scheduled loads)."""
-    return match.match_tracks(plays, tracks, how=how, mode=mode)
-
-
 def lake_fact(activity: DataFrame, tracks: DataFrame) -> DataFrame:
     """All plays, every exact match, sparse unique ids, with ``year`` and ``month``."""
-    matched = fact_all_matches(staged_plays(activity), tracks, "left")
+    matched = match.match_tracks(staged_plays(activity), tracks, "left")
     return matched.select(
         F.monotonically_increasing_id().alias("songplay_id"), "start_time", *_FACT_TAIL,
         F.year("start_time").alias("year"), F.month("start_time").alias("month"))
@@ -166,14 +160,14 @@ def warehouse_fact(events: DataFrame, tracks: DataFrame) -> DataFrame:
     """Only plays found in the catalogue; a play matching k rows gives k rows."""
     plays = events.filter(F.col("page") == F.lit(PLAY_PAGE)).withColumn(
         "start_time", tf.epoch_ms_to_timestamp("ts"))
-    matched = fact_all_matches(plays, tracks, "inner")
+    matched = match.match_tracks(plays, tracks, "inner")
     return matched.select(F.monotonically_increasing_id().alias("songplay_id"), "start_time",
                           *_FACT_TAIL)
 
 
 def hashed_fact(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """All plays matched on whole seconds, with the MD5 play id of session and start time."""
-    matched = fact_all_matches(plays, tracks, "left", match.WHOLE_SECONDS)
+    matched = match.match_tracks(plays, tracks, "left", match.WHOLE_SECONDS)
     return matched.select(play_hash_id("session_id", "start_time").alias("songplay_id"),
                           "start_time", *_FACT_TAIL)
 
