@@ -87,13 +87,18 @@ def test_sql_results_are_not_empty(small):
     (reports, "unmatched_play_report", ()), (climate, "climate_star_build", ()),
     (climate, "temperature_name_join", ()),
 ], ids=lambda x: x if isinstance(x, str) else "")
-def test_joins_match_sql_without_broadcast(spark, small, module, name, ignore):
-    """Sort-merge joins, as on data too big to broadcast, give the same rows."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.mark.parametrize("setting,value", [("spark.sql.autoBroadcastJoinThreshold", "-1"),
+                                           ("spark.sql.shuffle.partitions", "1")])
+def test_results_do_not_depend_on_join_strategy_or_partitioning(
+        spark, small, module, name, ignore, setting, value):
+    """Sort-merge joins (as on data too big to broadcast) and a single shuffle partition give
+    the same rows."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
     try:
         df = getattr(module, name)(spark, small)
         if ignore:
             df = df.drop(*ignore)
         assert compare.diff(df, small, _sql(module, name)) == ""
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set(setting, before)
