@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -158,9 +159,10 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     group) and ``first``, true for exactly one row of each group: the least by ``doc_id``, then
     ``row``. Equal texts are always grouped. Texts without words, and null ones, stand alone.
 
-    In a bucket of candidates every text is compared with the bucket's first one. Those that are
-    not alike stay and are compared with the next eight, then 64, until none is left. So large
-    groups of copies cost one comparison per text, not one per pair, and no candidate is dropped.
+    In a bucket of candidates every text is compared with one leader. Texts that are now connected
+    to it, directly or through others, are settled; the rest are compared with further leaders (1,
+    then 4, 16 and so on) until none is left. So a large group of copies costs a few comparisons per
+    text, not one per pair, and no candidate is dropped.
     """
     checkpoint_root(docs.sparkSession)
     idf = document_weights(docs)
@@ -173,13 +175,19 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     open_ = entries.join(shared, "band").distinct().checkpoint()
     sources = signed.groupBy("node").agg(F.min("row").alias("row"))
 
-    tested, leaders = None, 1
-    in_band = Window.partitionBy("band").orderBy("node")
-    while not open_.isEmpty():
-        least = (open_.withColumn("place", F.row_number().over(in_band)).where(F.col("place") <= leaders)
-                 .select("band", F.col("node").alias("a")))
-        pairs = open_.join(least, "band").where("node > a").select("band", "a", F.col("node").alias("b"))
-        new = pairs.select("a", "b").distinct()
+    tested = parts = None
+    for turn in count():
+        if open_.isEmpty():
+            break
+        # The first leaders are the same in all bands, so that copies are compared once; later ones
+        # differ by band, so that a text meets several of them.
+        order = F.col("node") if turn == 0 else F.xxhash64("node", "band")
+        in_band = Window.partitionBy("band").orderBy(order, "node")
+        placed = open_.withColumn("place", F.row_number().over(in_band))
+        leaders = placed.where(F.col("place") <= 4 ** max(turn - 1, 0)).select(
+            "band", F.col("node").alias("leader"), F.col("place").alias("at"))
+        pairs = placed.join(leaders, "band").where("place > at").select("band", "leader", "node").checkpoint()
+        new = pairs.select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
         if tested is not None:
             new = new.join(tested, ["a", "b"], "left_anti")
         new = new.checkpoint()
@@ -189,15 +197,15 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
                 .join(found.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
         checked = both.mapInArrow(_verifier(idf), "a long, b long, similarity double").checkpoint()
         tested = checked if tested is None else tested.unionByName(checked)
-        alike = tested.where(F.col("similarity") >= similarity)
-        settled = pairs.join(alike, ["a", "b"], "left_semi").select("band", F.col("b").alias("node"))
-        settled = settled.union(least.select("band", F.col("a").alias("node")))
+        parts = connected_components(tested.where(F.col("similarity") >= similarity).select("a", "b"))
+        own = parts.select("node", F.col("component").alias("own"))
+        settled = (pairs.join(own, "node").join(own.select(F.col("node").alias("leader"), F.col("own").alias("led")), "leader")
+                   .where("own = led").select("band", "node"))
+        settled = settled.union(leaders.select("band", F.col("leader").alias("node")))
         open_ = open_.join(settled, ["band", "node"], "left_anti").checkpoint()
-        leaders *= 8
 
     nodes = signed.select("row", "doc_id", F.when(F.size("bands") > 0, F.col("node")).alias("node"))
-    if tested is not None:
-        parts = connected_components(tested.where(F.col("similarity") >= similarity).select("a", "b"))
+    if parts is not None:
         nodes = nodes.join(parts, "node", "left").withColumn("node", F.coalesce("component", "node"))
     least = nodes.where("node is not null").groupBy("node").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least"))
