@@ -134,7 +134,7 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
             corner = np.diag(counts)
             change += (gain(corner + after + before + own) - gain(corner + after)
                        - gain(corner + before) + gain(corner))
-            out, into = counts.sum(1), counts.sum(0)
+            out, into = counts.sum(1) + before, counts.sum(0) + after
             change -= gain(out + after.sum() + own) - gain(out)
             change -= gain(into + before.sum() + own) - gain(into)
             new = int(np.argmax(change))
@@ -219,7 +219,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     spread = np.log10(size + kinds + 1)
 
     shared, shared_n = words_above(SHARED_SHARE)
-    scored = with_row(docs).select("row", "text").mapInArrow(
+    scored = with_row(docs.select("text")).mapInArrow(
         _scorer(units, group, step, spread, shared, shared_n),
         "row long, n_tokens long, n_shared long, emitted double, classes double, rare array<long>"
     ).checkpoint()

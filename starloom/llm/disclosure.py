@@ -145,7 +145,7 @@ def find_disclosures(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFram
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    texts = with_row(docs).select("row", "doc_id", "text")
+    texts = with_row(docs.select("doc_id", "text")).select("row", "doc_id", "text")
     found = texts.mapInArrow(
         _find, f"row long, doc_id long, base array<{_SPAN}>, near array<{_NEAR}>").checkpoint()
     near = found.where(F.size("near") > 0).select("row", F.explode("near").alias("n")).select("row", "n.*")

@@ -105,7 +105,8 @@ def plan_mixture(docs: DataFrame, weights: Callable[[list[str | None]], list[flo
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    sizes = with_row(docs).select("row", "doc_id", "source", count_words(F.col("text")).alias("size"))
+    sizes = with_row(docs.select("doc_id", "source", "text")).select(
+        "row", "doc_id", "source", count_words(F.col("text")).alias("size"))
     sizes = sizes.checkpoint()
     totals = sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()
     totals.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))

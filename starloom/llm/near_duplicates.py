@@ -166,7 +166,7 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     """
     checkpoint_root(docs.sparkSession)
     idf = document_weights(docs)
-    texts = with_row(docs).select("row", "doc_id", "text", F.xxhash64("text").alias("node"))
+    texts = with_row(docs.select("doc_id", "text")).select("row", "doc_id", "text", F.xxhash64("text").alias("node"))
     signed = texts.mapInArrow(
         _signer(idf), "row long, doc_id long, node long, bands array<long>").checkpoint()
     entries = signed.select(F.explode("bands").alias("band"), "node")

@@ -215,7 +215,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column) -> Data
     for r in taught.groupBy("label").count().collect():
         totals[r["label"]] = r["count"]
     share = float(totals[1] / totals.sum()) if totals.sum() else 0.0
-    texts = with_row(docs).select("row", "doc_id", "text")
+    texts = with_row(docs.select("doc_id", "text")).select("row", "doc_id", "text")
     if not totals.all():
         return texts.select("row", "doc_id", F.lit(share).alias("score"))
 
