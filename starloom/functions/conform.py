@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from starloom.functions.util import as_col, snake_case
 from starloom.schemas import EXPORT_FIELDS
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"  # to the very end: $ would allow a line break
 
 
 def empty_to_null(c) -> Column:

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions import time as tf
 from starloom.plans import music
 from starloom.sinks.files import write_partitioned
 
@@ -56,9 +57,16 @@ def backfill_months(activity: DataFrame, tracks: DataFrame, table: str,
     top = existing.agg(F.max("songplay_id")).first()[0]
     offset = (top if top is not None else -1) + 1
     rows = activity.filter(in_months(F.col("ts"), months))
-    fact = music.lake_fact(rows, tracks).withColumn(
-        "songplay_id", F.col("songplay_id") + F.lit(offset))
-    write_partitioned(fact, table, ["year", "month"], mode="overwrite", dynamic=True)
+    fact = music.lake_fact(rows, tracks)
+    played = {tuple(r) for r in rows.where(F.col("page") == F.lit(music.PLAY_PAGE)).select(
+        F.year(tf.epoch_ms_to_timestamp("ts")), F.month(tf.epoch_ms_to_timestamp("ts"))
+    ).distinct().collect()}
+    write_partitioned(fact, table, ["year", "month"], mode="overwrite", dynamic=True,
+                      unique_id="songplay_id", first_id=offset)
+    # Dynamic overwrite leaves partitions without new rows alone; months without plays are emptied.
+    for year, month in set(months) - played:
+        spark.createDataFrame([], fact.drop("year", "month").schema).write.mode(
+            "overwrite").parquet(f"{table}/year={year}/month={month}")
     chosen = reduce(lambda a, b: a | b,
                     [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
     return spark.read.parquet(table).filter(chosen)

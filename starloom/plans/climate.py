@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions import time as tf
 from starloom.functions.conform import truncate_to_bigint
-from starloom.operators.joins import broadcast_if_small
 from starloom.operators.keys import dense_key
 
-COUNTRY_LIST_MAX_ROWS = 10_000  # broadcast the country list only up to this size
 
 def city_keys(readings: DataFrame) -> DataFrame:
     """``city_key, city, country``: keys 0, 1, 2, ... in ascending binary (City, Country)."""
@@ -58,13 +56,12 @@ def population_staged(places: DataFrame, codes: DataFrame, keys: DataFrame) -> D
     """Distinct positive populations with the country name and the city key.
 
     Places match a country code by lower-cased code and a city key by (AccentCity, country
-    name), exactly. The country list is broadcast when it has at most
-    ``COUNTRY_LIST_MAX_ROWS`` rows and shuffled otherwise.
+    name), exactly.
     """
     positive = places.filter((F.col("Population") > 0) & ~F.isnan("Population")).select(
         "Country", "AccentCity", "Population", "Latitude", "Longitude").distinct()
     country_list = codes.select(F.lower("Code").alias("Country"), F.col("Name"))
-    named = positive.join(broadcast_if_small(country_list, COUNTRY_LIST_MAX_ROWS), "Country")
+    named = positive.join(country_list, "Country")
     keyed = named.join(
         keys.select("city_key", F.col("city").alias("AccentCity"), F.col("country").alias("Name")),
         ["AccentCity", "Name"])

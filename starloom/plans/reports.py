@@ -17,7 +17,6 @@ from starloom.operators import match
 from starloom.operators.sequences import rank_desc_within, value_changes
 from starloom.plans.music import PLAY_PAGE, RAW_PLAY_KEY
 
-EXACT_BELOW = 200  # listener estimates under this are replaced by exact counts
 QUANTILES = (0.5, 0.9, 0.99)
 _FILE_DATE = r"(\d{4}-\d{2}-\d{2})-events\.json$"
 
@@ -198,21 +197,14 @@ def arrival_report(activity: DataFrame) -> DataFrame:
         .cast("int").alias("max_days_late"))
 
 
-def estimate_listeners(counts: DataFrame, key: str = "song_id", rsd: float = 0.02,
-                       exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per ``key``: exact ``plays`` (sum of ``plays``) and ``listeners_estimate``, the
-    distinct non-NULL ``listener`` values estimated with a HyperLogLog++ sketch of relative
-    standard deviation ``rsd``. Keys whose estimate is below ``exact_below`` are counted
-    exactly, where a sketch's relative error matters most and exact counting is cheap."""
-    est = counts.groupBy(key).agg(
+def estimate_listeners(counts: DataFrame, key: str = "song_id", log_entries: int = 13) -> DataFrame:
+    """Per ``key``: exact ``plays`` (sum of ``plays``) and ``listeners_estimate``, the distinct
+    non-NULL ``listener`` values by a theta sketch of ``2 ** log_entries`` entries: exact while the
+    sketch holds every value, and within about 2% beyond."""
+    return counts.groupBy(key).agg(
         F.sum("plays").alias("plays"),
-        F.approx_count_distinct("listener", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(key)
-    exact = counts.join(small, key, "left_semi").groupBy(key).agg(
-        F.countDistinct("listener").alias("_exact"))
-    return est.join(exact, key, "left").select(
-        key, "plays",
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("listeners_estimate"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("listener", log_entries))
+        .cast("double").alias("listeners_estimate")).fillna(0.0, ["listeners_estimate"])
 
 
 def session_length_quantiles(activity: DataFrame, accuracy: int = 10_000,

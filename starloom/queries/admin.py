@@ -11,22 +11,20 @@ from starloom.plans import music
 from starloom.session import new_workspace
 from starloom.sources import tables
 
-# The scheduled loader's fact query: plays matched on whole seconds, MD5 play ids.
-SONGPLAYS_SELECT = """
-SELECT md5(concat(CAST(e.session_id AS STRING),
-                  date_format(e.start_time, 'yyyy-MM-dd HH:mm:ss'))),
-       e.start_time, e.user_id, e.level, s.song_id, s.artist_id, e.session_id, e.location,
-       e.user_agent
-FROM (SELECT *, timestampadd(SECOND, ts div 1000, TIMESTAMP_NTZ'1970-01-01 00:00:00')
-             AS start_time
-      FROM staging_events WHERE page = 'NextSong') e
-LEFT JOIN staging_songs s
-  ON e.song = s.title AND e.artist = s.artist_name AND floor(e.length) = floor(s.duration)
+# How much each subscription level is used: plays, the sessions they fall in and the last play.
+LEVEL_USE_SELECT = """
+SELECT level, count(*), count(DISTINCT session_id), max(ts)
+FROM staging_events
+WHERE page = 'NextSong'
+GROUP BY level
 """
 
-HASHED_SONGPLAYS = struct_of(
-    "songplay_id string, start_time timestamp_ntz, user_id bigint, level string, "
-    "song_id string, artist_id string, session_id bigint, location string, user_agent string")
+LEVEL_USE = struct_of("level string, plays bigint, sessions bigint, last_play_ms bigint")
+
+LEVEL_USE_SQL = """
+SELECT level, count(*) AS plays, count(DISTINCT sessionId) AS sessions, max(ts) AS last_play_ms
+FROM activity_log WHERE page = 'NextSong' GROUP BY level
+"""
 
 
 def load_from_select(spark: SparkSession, select_sql: str, target: T.StructType) -> DataFrame:
@@ -36,8 +34,9 @@ def load_from_select(spark: SparkSession, select_sql: str, target: T.StructType)
     if len(result.columns) != len(target.fields):
         raise ValueError(f"the SELECT returns {len(result.columns)} columns; the table has "
                          f"{len(target.fields)}")
-    return result.select(*[F.col(f"`{c}`").cast(f.dataType).alias(f.name)
-                           for c, f in zip(result.columns, target.fields)])
+    # Renamed by position first, so that two result columns may have one name.
+    return result.toDF(*target.names).select(
+        *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in target.fields])
 
 
 def append_select(spark: SparkSession, select_sql: str, target: T.StructType, path: str) -> None:
@@ -45,8 +44,8 @@ def append_select(spark: SparkSession, select_sql: str, target: T.StructType, pa
     load_from_select(spark, select_sql, target).write.mode("append").parquet(path)
 
 
-def custom_select_load(spark: SparkSession, root: str, select_sql: str = SONGPLAYS_SELECT,
-                       target: T.StructType = HASHED_SONGPLAYS,
+def custom_select_load(spark: SparkSession, root: str, select_sql: str = LEVEL_USE_SELECT,
+                       target: T.StructType = LEVEL_USE,
                        path: str | None = None) -> DataFrame:
     """Stage the activity log and catalogue as ``staging_events`` and ``staging_songs``, then
     append the rows of a caller's SELECT over them to a table, binding columns by position.
@@ -54,7 +53,7 @@ def custom_select_load(spark: SparkSession, root: str, select_sql: str = SONGPLA
     activity, tracks = tables.activity(spark, root), tables.tracks(spark, root)
     music.staged_events(activity).createOrReplaceTempView("staging_events")
     music.staged_songs(tracks).createOrReplaceTempView("staging_songs")
-    out = path or f"{new_workspace(spark, 'select_load')}/songplays"
+    out = path or f"{new_workspace(spark, 'select_load')}/level_use"
     if path is None:
         spark.createDataFrame([], target).write.mode("overwrite").parquet(out)
     append_select(spark, select_sql, target, out)

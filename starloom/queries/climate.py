@@ -200,7 +200,10 @@ def climate_at(spark: SparkSession, root: str, city_key: int | None = None,
     least city key on its first date."""
     main = build_climate_star(spark, root, new_workspace(spark, "climate_star"))["main_table"]
     if city_key is None or date is None:
-        first = main.select("city_key", "date").orderBy("city_key", "date").first()
+        # A value that is given holds; only the missing one is chosen.
+        known = main if city_key is None else main.filter(F.col("city_key") == F.lit(city_key))
+        known = known if date is None else known.filter(F.col("date") == F.lit(date))
+        first = known.select("city_key", "date").orderBy("city_key", "date").first()
         if first is None:
             return main.limit(0)
         city_key, date = first["city_key"], first["date"]

@@ -161,10 +161,14 @@ GROUP BY user_id, song, first_name
 SONGPLAY_USERNAME_TABLE_SQL = _USERNAME_SQL
 
 
-def _least(df: DataFrame, *cols: str) -> tuple:
-    """The least key present (one row through the Spark driver)."""
+def _least(df: DataFrame, *cols: str, **given) -> tuple:
+    """The least key present among rows that agree with the values ``given`` (one row through the
+    Spark driver); the given values themselves where no row does."""
+    for name, value in given.items():
+        if value is not None:
+            df = df.filter(F.col(name) == F.lit(value))
     row = df.select(*cols).orderBy(*cols).first()
-    return tuple(row) if row is not None else (None,) * len(cols)
+    return tuple(row) if row is not None else tuple(given.get(c) for c in cols)
 
 
 def play_at_position(spark: SparkSession, root: str, session: int | None = None,
@@ -175,7 +179,8 @@ def play_at_position(spark: SparkSession, root: str, session: int | None = None,
     write_lookup_table(lookups.song_play_history(_extract(spark, root)), out,
                        ["session_id"], ["item_in_session"], BUCKETS)
     if session is None or item is None:
-        session, item = _least(spark.read.parquet(out), "session_id", "item_in_session")
+        session, item = _least(spark.read.parquet(out), "session_id", "item_in_session",
+                               session_id=session, item_in_session=item)
     hit = read_lookup(spark, out, {"session_id": session}, BUCKETS)
     return hit.filter(F.col("item_in_session") == F.lit(item)).select("artist", "song", "length")
 
@@ -195,7 +200,8 @@ def session_playlist(spark: SparkSession, root: str, user: int | None = None,
     write_lookup_table(lookups.song_playlist_session(_extract(spark, root)), out,
                        ["session_id", "user_id"], ["item_in_session"], BUCKETS)
     if user is None or session is None:
-        session, user = _least(spark.read.parquet(out), "session_id", "user_id")
+        session, user = _least(spark.read.parquet(out), "session_id", "user_id",
+                               session_id=session, user_id=user)
     hit = read_lookup(spark, out, {"session_id": session, "user_id": user}, BUCKETS)
     # One session of one user: a small group, ordered in one task.
     w = Window.partitionBy("session_id", "user_id").orderBy("item_in_session")

@@ -26,7 +26,7 @@ from starloom.plans import music
 from starloom.session import new_workspace
 from starloom.sinks.catalog import reset_tables
 from starloom.sinks.files import write_parquet, write_partitioned
-from starloom.sinks.versioned import write_next
+from starloom.sinks.versioned import read_current, write_next
 from starloom.sources import files as srcfiles
 from starloom.sources import tables
 
@@ -263,7 +263,8 @@ def lake_star_build(spark: SparkSession, root: str, target: str | None = None) -
     plays = music.staged_plays(activity)
     write_parquet(music.users_distinct(plays), f"{out}/users")
     write_partitioned(music.time_dim(plays, tf.SUNDAY1), f"{out}/time", ["year", "month"])
-    write_partitioned(music.lake_fact(activity, tracks), f"{out}/songplays", ["year", "month"])
+    write_partitioned(music.lake_fact(activity, tracks), f"{out}/songplays", ["year", "month"],
+                      unique_id="songplay_id")
     return spark.read.parquet(f"{out}/songplays")
 
 
@@ -314,14 +315,16 @@ def row_star_build(spark: SparkSession, root: str, target: str | None = None) ->
     write_parquet(music.songs_first(tracks), f"{out}/songs")
     write_parquet(music.artists_first(tracks), f"{out}/artists")
     plays = music.staged_plays(activity)
-    # Parquet files are immutable: merged tables are written as a new version. Users are
-    # upserted: known ids keep their names and take the level of their latest play.
+    # A job cannot overwrite the table it reads: merged rows are written next to it, then published.
+    # Users are upserted: known ids keep their names and take the level of their latest play.
     users = upsert_columns(spark.read.parquet(f"{out}/users"), music.users_current(plays),
                            ["user_id"], ["level"])
     write_next(users, f"{out}/users_merged")
+    write_parquet(read_current(spark, f"{out}/users_merged"), f"{out}/users")
     times = insert_ignore(spark.read.parquet(f"{out}/time"),
                           music.time_dim_from_ms(plays, tf.MONDAY0), ["start_time"])
     write_next(times, f"{out}/time_merged")
+    write_parquet(read_current(spark, f"{out}/time_merged"), f"{out}/time")
     catalogue = spark.read.parquet(f"{out}/songs").join(
         spark.read.parquet(f"{out}/artists"), "artist_id").select(
             "song_id", "title", "artist_id", F.col("name").alias("artist_name"), "duration")
@@ -386,9 +389,10 @@ def hourly_star_load(spark: SparkSession, root: str, prefix: str = "log_data/",
 
 
 def build_hourly_star(spark: SparkSession, activity: DataFrame, tracks: DataFrame,
-                      prefix: str, out: str) -> dict[str, DataFrame]:
-    """Write staging and the five star tables of the scheduled load; return them by name."""
-    sliced = activity.filter(F.col("source_file").startswith(prefix))
+                      prefix: str | None, out: str) -> dict[str, DataFrame]:
+    """Write staging and the five star tables of the scheduled load; return them by name. Without a
+    ``prefix`` of the arrival files, all rows are loaded."""
+    sliced = activity if prefix is None else activity.filter(F.col("source_file").startswith(prefix))
     write_parquet(music.staged_events(sliced), f"{out}/staging_events")
     write_parquet(music.staged_songs(tracks), f"{out}/staging_songs")
     events = spark.read.parquet(f"{out}/staging_events")
@@ -467,7 +471,7 @@ def star_non_empty_check(spark: SparkSession, root: str) -> DataFrame:
     empty table in the order songplays, users, songs, artists, time."""
     activity, tracks = _inputs(spark, root)
     out = new_workspace(spark, "checked_star")
-    built = build_hourly_star(spark, activity, tracks, "log_data/", out)
+    built = build_hourly_star(spark, activity, tracks, None, out)
     check_non_empty(built)
     return non_empty_report(built)
 

@@ -66,10 +66,10 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return plans.arrival_report(_activity(spark, root))
 
 
-def approx_song_listeners(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+def approx_song_listeners(spark: SparkSession, root: str) -> DataFrame:
     """Distinct listeners per song, estimated (exact for small songs); plays are exact."""
     counts = plans.listener_play_counts(_activity(spark, root), tables.tracks(spark, root))
-    return plans.estimate_listeners(counts, "song_id", rsd)
+    return plans.estimate_listeners(counts, "song_id")
 
 
 def approx_session_quantiles(spark: SparkSession, root: str,

@@ -29,7 +29,8 @@ def reload_staging(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite",
-                      dynamic: bool = False, tasks: int | None = None) -> None:
+                      dynamic: bool = False, tasks: int | None = None,
+                      unique_id: str | None = None, first_id: int = 0) -> None:
     """Write a table partitioned by ``by``.
 
     By default rows are rebalanced by the partition columns, which lets adaptive execution
@@ -40,8 +41,13 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
 
     With ``dynamic=True`` an overwrite replaces only the partitions present in ``df`` and
     leaves all others untouched.
+
+    ``unique_id`` names a column that gets sparse unique ids from ``first_id`` on. They are made
+    in the writing stage, after the last shuffle, so a repeated task cannot repeat another's ids.
     """
     laid = df.repartition(tasks, *by) if tasks else df.hint("rebalance", *by)
+    if unique_id:
+        laid = laid.withColumn(unique_id, F.monotonically_increasing_id() + F.lit(first_id))
     writer = laid.write.mode(mode).partitionBy(*by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -2,8 +2,8 @@
 
 Parquet files cannot be rewritten in place and a job cannot overwrite the folder it reads.
 A versioned table is a folder of ``version=<n>`` sub-folders; a merge reads the current
-version and writes version n + 1, and readers always take the highest version. Files of an
-unfinished write stay in the writer's ``_temporary`` folder, which readers ignore.
+version and writes version n + 1. A version is recorded in the ``written`` table only after its
+write has ended, and readers take the highest recorded one, so an unfinished write is never read.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION = "version"
+WRITTEN = "written"
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    """The highest written version, or None for a table not yet written."""
+    """The highest version whose write has ended, or None if there is none."""
     try:
-        versions = spark.read.parquet(root).select(VERSION).distinct()
-        row = versions.agg(F.max(VERSION)).first()
+        row = spark.read.schema("version int").parquet(f"{root}/{WRITTEN}").agg(F.max(VERSION)).first()
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -46,4 +46,6 @@ def write_next(df: DataFrame, root: str, version: int | None = None) -> int:
     if version is None:
         version = (current_version(spark, root) or 0) + 1
     df.write.mode("overwrite").parquet(f"{root}/{VERSION}={version}")
+    done = spark.range(1).select(F.lit(version).cast("int").alias(VERSION))
+    done.coalesce(1).write.mode("append").parquet(f"{root}/{WRITTEN}")
     return version

@@ -100,6 +100,15 @@ def test_versioned_table(spark, scratch):
     assert read_current(spark, root).count() == 5
 
 
+def test_unfinished_versions_are_not_read(spark, scratch):
+    root = f"{scratch}/v"
+    spark.range(9).write.parquet(f"{root}/version=1")  # written, but never recorded as finished
+    assert current_version(spark, root) is None
+    write_next(spark.range(3), root)
+    spark.range(9).write.parquet(f"{root}/version=2")
+    assert read_current(spark, root).count() == 3
+
+
 def test_render_slice_path():
     import datetime as dt
     assert render_slice_path("log_data/{year}/{month:02d}/{date}-events.json",

@@ -52,6 +52,18 @@ def test_hourly_load_rerun_is_idempotent(spark, small, scratch):
     assert again.count() == n
 
 
+def test_backfill_empties_months_without_plays(spark, small, scratch):
+    activity, tracks = tables.activity(spark, small), tables.tracks(spark, small)
+    table = f"{scratch}/fact"
+    write_partitioned(music.lake_fact(activity, tracks), table, ["year", "month"])
+    total = spark.read.parquet(table).count()
+    month = (F.col("year") == 2024) & (F.col("month") == 11)
+    gone = spark.read.parquet(table).filter(month).count()
+    without = activity.filter(F.col("ts") >= 1733011200000)  # from December 2024 on
+    assert gone > 0 and backfill_months(without, tracks, table, [(2024, 11)]).count() == 0
+    assert spark.read.parquet(table).count() == total - gone
+
+
 def test_backfill_replaces_only_chosen_months(spark, small, scratch):
     activity, tracks = tables.activity(spark, small), tables.tracks(spark, small)
     table = f"{scratch}/songplays"
@@ -171,9 +183,8 @@ def test_heavy_keys_are_pre_aggregated_before_the_shuffle(spark, small, job, key
 
 
 def test_row_star_build_writes_merged_dimensions(spark, small, scratch):
-    from starloom.sinks.versioned import read_current
     music_jobs.row_star_build(spark, small, target=f"{scratch}/row")
-    users = read_current(spark, f"{scratch}/row/users_merged")
+    users = spark.read.parquet(f"{scratch}/row/users")
     assert compare.diff(users, small, music_jobs.USERS_CURRENT_SQL) == ""
     time_sql = """
         SELECT ts AS start_time, CAST(hour(t) AS INTEGER), CAST(day(t) AS INTEGER),
@@ -181,7 +192,7 @@ def test_row_star_build_writes_merged_dimensions(spark, small, scratch):
                CAST(year(t) AS INTEGER), CAST(isodow(t) - 1 AS INTEGER)
         FROM (SELECT DISTINCT ts, make_timestamp((ts // 1000) * 1000000) AS t
               FROM activity_log WHERE page = 'NextSong')"""
-    assert compare.diff(read_current(spark, f"{scratch}/row/time_merged"), small, time_sql) == ""
+    assert compare.diff(spark.read.parquet(f"{scratch}/row/time"), small, time_sql) == ""
     songs = spark.read.parquet(f"{scratch}/row/songs")
     assert compare.diff(songs, small, music_jobs.SONGS_FIRST_SQL) == ""
 

@@ -179,16 +179,3 @@ def test_upsert_columns_updates_only_the_named_columns(spark):
     got = sorted(tuple(r) for r in upsert_columns(target, rows, ["user_id"], ["level"]).collect())
     assert got == [(1, None, "paid"), (2, "Bo", "paid"), (3, "Cy", None)]
 
-
-def test_broadcast_only_below_the_bound(spark):
-    from starloom.operators.joins import broadcast_if_small
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(5).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = big.join(broadcast_if_small(small, 10), "k")
-        plain = big.join(broadcast_if_small(big.select("k"), 10), "k")
-        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -64,9 +64,12 @@ def test_job_matches_sql(spark, request, module, name, ignore, which):
     assert problem == "", f"{name} differs from its SQL:\n{problem}"
 
 
-def test_custom_select_load_equals_scheduled_fact(spark, small):
+def test_custom_select_load_binds_columns_by_position(spark, small):
     df = admin.custom_select_load(spark, small)
-    assert compare.diff(df, small, music.HOURLY_STAR_LOAD_SQL) == ""
+    assert compare.diff(df, small, admin.LEVEL_USE_SQL) == ""
+    target = admin.struct_of("low string, high bigint")
+    loaded = admin.load_from_select(spark, "SELECT 1 AS x, 2 AS x", target)
+    assert [tuple(r) for r in loaded.collect()] == [("1", 2)]
 
 
 def test_sql_results_are_not_empty(small):
