@@ -28,7 +28,7 @@ DISCLOSURE = 0.8
 FILTER_BITS = 1 << 23  # fixed size; a fuller filter lets more other words through, never fewer
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)+")
+_NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)*")  # takes every run of digits whole, so no text is slow
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
