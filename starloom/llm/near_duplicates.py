@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
@@ -26,6 +26,7 @@ SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 16, 5
 COUNTERS = 1 << 18  # shingles that share a counter also share their document frequency
 LEAST_IDF = 0.75  # of a shingle in every document, against 1 for a rare one
+BLOCK_BYTES = 1 << 20  # of texts that are compared with another such block at once
 _DRAWS = 1 << 14  # rows of the table of random draws
 _BLOCK = 1 << 12
 _ODD = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
@@ -131,7 +132,8 @@ def _signer(idf: np.ndarray):
                          for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.record_batch({
                     "row": part.column("row"), "doc_id": part.column("doc_id"),
-                    "node": part.column("node"), "bands": pa.array(bands, pa.list_(pa.int64()))})
+                    "node": part.column("node"), "bands": pa.array(bands, pa.list_(pa.int64())),
+                    "size": pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64())})
     return sign
 
 
@@ -152,6 +154,74 @@ def _verifier(idf: np.ndarray):
     return verify
 
 
+def _overlaps(texts: pa.Array, left: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of each text in ``left`` to each of the others."""
+    value, bounds = _shingles(texts)
+    doc = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    order = np.lexsort((value, doc))
+    value, doc = value[order], doc[order]
+    weight = idf[(value % np.uint64(COUNTERS)).astype(np.int64)].astype(np.float64)
+    total = np.bincount(doc, weight, len(texts))
+    # The k-th repeat of a shingle counts as an element of its own: then the smaller of two weights
+    # is a sum of products, and a matrix product gives it for all pairs.
+    at = np.arange(len(value))
+    fresh = np.append(True, (value[1:] != value[:-1]) | (doc[1:] != doc[:-1]))[:len(value)]
+    repeat = at - np.maximum.accumulate(np.where(fresh, at, 0))
+    _, code, times = np.unique(mix(value + repeat.astype(np.uint64) * _ODD[200]),
+                               return_inverse=True, return_counts=True)
+    met = times > 1
+    column, used = np.cumsum(met) - 1, met[code]
+    column, doc, weight = column[code[used]], doc[used], weight[used]
+    order = np.argsort(column, kind="stable")
+    column, doc, weight = column[order], doc[order], weight[order]
+    common = np.zeros((left.sum(), (~left).sum()))
+    width = 2048
+    for start in range(0, int(met.sum()), width):
+        a, b = np.searchsorted(column, [start, start + width])
+        has = np.zeros((len(texts), width))
+        has[doc[a:b], column[a:b] - start] = np.sqrt(weight[a:b])
+        common += has[left] @ has[~left].T
+    return common / (total[left][:, None] + total[~left] - common)
+
+
+def _block_linker(idf: np.ndarray, similarity: float):
+    def link(table: pa.Table) -> pa.Table:
+        left = table.column("is_left").to_numpy()
+        names, part = np.unique(table.column("part").to_numpy(), return_inverse=True)
+        near = _overlaps(table.column("text").combine_chunks(), left, idf) >= similarity - 1e-12  # rounding
+        i, j = np.nonzero(near)
+        a, b = part[left][i], part[~left][j]
+        label, before = np.arange(len(names)), None
+        while before is None or (label != before).any():  # one link per group instead of one per pair
+            before = label.copy()
+            np.minimum.at(label, a, before[b])
+            np.minimum.at(label, b, before[a])
+        moved = np.flatnonzero(label != np.arange(len(names)))
+        return pa.table({"a": names[moved], "b": names[label[moved]]})
+    return link
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Lay out the comparisons left in each bucket of ``members`` (band, node, size, part).
+
+    The texts outside a bucket's largest part form left blocks, all its texts right blocks; each left
+    block meets each right block once. Buckets of a single part need no comparison.
+    """
+    size = F.col("size") + 1000  # also bounds the number of very short texts
+    held = members.groupBy("band", "part").agg(F.sum(size).alias("held"))
+    bands = held.groupBy("band").agg(
+        F.max(F.struct("held", "part")).alias("main"), F.sum("held").alias("all")).where("all > main.held")
+    placed = members.join(bands, "band").select(
+        "band", "node", "part", (F.col("part") != F.col("main.part")).alias("is_left"),
+        F.ceil((F.col("all") - F.col("main.held")) / BLOCK_BYTES).alias("lefts"),
+        F.ceil(F.col("all") / BLOCK_BYTES).alias("rights"), F.xxhash64("node", "band").alias("draw"))
+    mine = [F.pmod("draw", n).alias(f"{side}_block") for side, n in (("left", "lefts"), ("right", "rights"))]
+    every = [F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)).alias(f"{side}_block")
+             for side, n in (("left", "lefts"), ("right", "rights"))]
+    return placed.where("is_left").select("band", "node", "part", "is_left", mine[0], every[1]).unionByName(
+        placed.select("band", "node", "part", F.lit(False).alias("is_left"), every[0], mine[1]))
+
+
 def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Group documents whose texts are alike, directly or through others.
 
@@ -159,54 +229,43 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     group) and ``first``, true for exactly one row of each group: the least by ``doc_id``, then
     ``row``. Equal texts are always grouped. Texts without words, and null ones, stand alone.
 
-    In a bucket of candidates every text is compared with one leader. Texts that are now connected
-    to it, directly or through others, are settled; the rest are compared with further leaders (1,
-    then 4, 16 and so on) until none is left. So a large group of copies costs a few comparisons per
-    text, not one per pair, and no candidate is dropped.
+    In a bucket of candidates every text is first compared with one leader, which joins most copies at
+    the cost of one comparison each. Where a bucket still holds several groups, the texts outside
+    its largest group are compared with all of the bucket, block by block, so no candidate is dropped
+    and no task holds more than two blocks of texts.
     """
     checkpoint_root(docs.sparkSession)
     idf = document_weights(docs)
-    texts = with_row(docs.select("doc_id", "text")).select("row", "doc_id", "text", F.xxhash64("text").alias("node"))
-    signed = texts.mapInArrow(
-        _signer(idf), "row long, doc_id long, node long, bands array<long>").checkpoint()
-    entries = signed.select(F.explode("bands").alias("band"), "node")
-    shared = entries.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    shared = shared.where("low != high").select("band")
-    open_ = entries.join(shared, "band").distinct().checkpoint()
+    texts = with_row(docs.select("doc_id", "text")).select(
+        "row", "doc_id", "text", F.xxhash64("text").alias("node"))
+    signed = texts.mapInArrow(_signer(idf), "row long, doc_id long, node long, bands array<long>, size long").checkpoint()
+    entries = signed.select(F.explode("bands").alias("band"), "node", "size")
+    shared = entries.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("high"))
+    shared = shared.where("leader != high").select("band", "leader")
+    candidates = entries.join(shared, "band").distinct().checkpoint()
     sources = signed.groupBy("node").agg(F.min("row").alias("row"))
 
-    tested = parts = None
-    for turn in count():
-        if open_.isEmpty():
-            break
-        # The first leaders are the same in all bands, so that copies are compared once; later ones
-        # differ by band, so that a text meets several of them.
-        order = F.col("node") if turn == 0 else F.xxhash64("node", "band")
-        in_band = Window.partitionBy("band").orderBy(order, "node")
-        placed = open_.withColumn("place", F.row_number().over(in_band))
-        leaders = placed.where(F.col("place") <= 4 ** max(turn - 1, 0)).select(
-            "band", F.col("node").alias("leader"), F.col("place").alias("at"))
-        pairs = placed.join(leaders, "band").where("place > at").select("band", "leader", "node").checkpoint()
-        new = pairs.select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
-        if tested is not None:
-            new = new.join(tested, ["a", "b"], "left_anti")
-        new = new.checkpoint()
-        wanted = new.select(F.col("a").alias("node")).union(new.select("b")).distinct().join(sources, "node")
-        found = texts.select("row", "text").join(wanted, "row").select("node", "text")
-        both = (new.join(found.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(found.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-        checked = both.mapInArrow(_verifier(idf), "a long, b long, similarity double").checkpoint()
-        tested = checked if tested is None else tested.unionByName(checked)
-        parts = connected_components(tested.where(F.col("similarity") >= similarity).select("a", "b"))
-        own = parts.select("node", F.col("component").alias("own"))
-        settled = (pairs.join(own, "node").join(own.select(F.col("node").alias("leader"), F.col("own").alias("led")), "leader")
-                   .where("own = led").select("band", "node"))
-        settled = settled.union(leaders.select("band", F.col("leader").alias("node")))
-        open_ = open_.join(settled, ["band", "node"], "left_anti").checkpoint()
+    def text_of(nodes: DataFrame) -> DataFrame:
+        return texts.select("row", "text").join(nodes.distinct().join(sources, "node"), "row").select("node", "text")
+
+    pairs = candidates.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    found = text_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
+    both = (pairs.join(found.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(found.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
+    alike = both.mapInArrow(_verifier(idf), "a long, b long, similarity double")
+    parts = connected_components(alike.where(F.col("similarity") >= similarity).select("a", "b"))
+
+    open_ = candidates.select("band", "node", "size").join(parts, "node", "left").select(
+        "band", "node", "size", F.coalesce("component", "node").alias("part"))
+    work = _blocks(open_).checkpoint()
+    links = (work.join(text_of(work.select("node")), "node").groupBy("band", "left_block", "right_block")
+             .applyInArrow(_block_linker(idf, similarity), "a long, b long"))
+    merged = connected_components(links).select(F.col("node").alias("part"), F.col("component").alias("whole"))
 
     nodes = signed.select("row", "doc_id", F.when(F.size("bands") > 0, F.col("node")).alias("node"))
-    if parts is not None:
-        nodes = nodes.join(parts, "node", "left").withColumn("node", F.coalesce("component", "node"))
+    nodes = nodes.join(parts, "node", "left").select(
+        "row", "doc_id", F.coalesce("component", "node").alias("part"))
+    nodes = nodes.join(merged, "part", "left").select("row", "doc_id", F.coalesce("whole", "part").alias("node"))
     least = nodes.where("node is not null").groupBy("node").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least"))
     return nodes.join(least, "node", "left").select(
