@@ -80,11 +80,14 @@ def _spans(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document and the terms near it that give it away."""
     found = disclosure.find_disclosures(_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in disclosure.KINDS]
+    counts = [_count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in disclosure.KINDS]
     return found.select("doc_id", *counts, F.sha2(_spans(F.col("base")), 256).alias("base_sha256"),
                         _spans(F.concat("base", "terms")).alias("spans"))
 
