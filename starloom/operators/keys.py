@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import checkpoint_root
+from starloom.session import checkpoint_root, shuffle_tasks
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -29,7 +29,7 @@ def ordered_serial(
     """
     spark = df.sparkSession
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_tasks(spark)
     ordered = df.repartitionByRange(max(1, partitions), *order).sortWithinPartitions(*order)
     # Fix the ranges on the shared checkpoint folder: retries and both uses below see the same
     # partitions in the same order.

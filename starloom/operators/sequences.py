@@ -25,27 +25,23 @@ def value_changes(
     Returns the changed rows with the previous value as ``prev_name`` and the new one as
     ``next_name``. ``block`` must be non-decreasing along ``order`` (default: the day of the
     first order column read as epoch milliseconds). Rows are ordered within (group, block) in
-    parallel; only one summary row per (group, block) meets its group's other blocks.
+    parallel; only each block's first and last row and its changes meet the group's other
+    blocks, and the input is read once.
     """
     if block is None:
         block = F.floor(F.col(order[0]) / F.lit(DAY_MS))
-    rows = df.withColumn("_blk", block)
     ordered = [F.col(c) for c in order]
     inner = Window.partitionBy(*group, "_blk").orderBy(*ordered)
-    rows = rows.withColumn("_prev", F.lag(value).over(inner)) \
-        .withColumn("_first", F.row_number().over(inner) == F.lit(1))
-    # Last value of every block, then the previous block's last value per group.
-    last = df.withColumn("_blk", block).groupBy(*group, "_blk").agg(
-        F.max(F.struct(*ordered, F.col(value).alias("_v"))).alias("_last"))
-    across = Window.partitionBy(*group).orderBy("_blk")
-    boundary = last.select(*group, "_blk",
-                           F.lag(F.col("_last._v")).over(across).alias("_prev_block"))
-    firsts = rows.filter("_first").drop("_prev").join(boundary, [*group, "_blk"], "left") \
-        .withColumnRenamed("_prev_block", "_prev")
-    stitched = rows.filter(~F.col("_first")).unionByName(firsts)
-    changed = stitched.filter(F.col("_prev").isNotNull() & (F.col("_prev") != F.col(value)))
-    return changed.withColumnRenamed("_prev", prev_name) \
-        .withColumn(next_name, F.col(value)).drop("_blk", "_first")
+    marked = df.withColumn("_blk", block).select(
+        "*", (F.row_number().over(inner) == 1).alias("_first"),
+        F.lead(F.lit(True)).over(inner).isNull().alias("_last"),
+        F.lag(value).over(inner).eqNullSafe(F.col(value)).alias("_same"))
+    # Between two kept rows the value is constant, so the last kept row has the previous value.
+    kept = marked.filter(F.col("_first") | F.col("_last") | ~F.col("_same"))
+    across = Window.partitionBy(*group).orderBy("_blk", *ordered)
+    return kept.withColumn(prev_name, F.lag(value).over(across)) \
+        .filter(F.col(prev_name) != F.col(value)) \
+        .withColumn(next_name, F.col(value)).drop("_blk", "_first", "_last", "_same")
 
 
 def rank_desc_within(df: DataFrame, group: Sequence[str], value: str,

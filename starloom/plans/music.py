@@ -172,15 +172,21 @@ def hashed_fact(plays: DataFrame, tracks: DataFrame) -> DataFrame:
                           "start_time", *_FACT_TAIL)
 
 
-def row_fact(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
+ROW_FACT_COLUMNS = ["start_time", *_FACT_TAIL]
+
+
+def resolved_plays(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every play once, resolved to the least matching song id of the one-per-id catalogue
-    (columns ``song_id, title, artist_id, artist_name, duration``),
-    numbered 1, 2, 3, ... in play order without gaps. ``start_time`` stays in milliseconds."""
+    (columns ``song_id, title, artist_id, artist_name, duration``). ``start_time`` stays in
+    milliseconds; the play order columns are kept."""
     resolved = match.resolve_least_song(plays, catalogue, how="left")
-    keyed = resolved.select(F.col("ts").alias("start_time"), *_FACT_TAIL,
-                            "ts", "item_in_session")
-    numbered = ordered_serial(keyed, ["ts", "session_id", "item_in_session"], "songplay_id", 1)
-    return numbered.select("songplay_id", "start_time", *_FACT_TAIL)
+    return resolved.select(F.col("ts").alias("start_time"), *_FACT_TAIL, "ts", "item_in_session")
+
+
+def row_fact(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``resolved_plays`` numbered 1, 2, 3, ... in play order without gaps."""
+    numbered = ordered_serial(resolved_plays(plays, catalogue), list(PLAY_ORDER), "songplay_id", 1)
+    return numbered.select("songplay_id", *ROW_FACT_COLUMNS)
 
 
 # --- merges of a new batch into existing dimensions -------------------------------------

@@ -189,16 +189,21 @@ FROM ({MAIN_TABLE_SQL}) GROUP BY city_key, date HAVING count(*) > 1
 """
 
 
-def _least_city_key(main: DataFrame) -> int | None:
-    row = main.agg(F.min("city_key")).first()
-    return row[0] if row else None
+def _fact(spark: SparkSession, root: str, star: str | None) -> DataFrame:
+    """The climate fact of a built ``star``, or else its plan over the raw tables: a filter on it
+    reaches the scans, and nothing is written."""
+    if star is not None:
+        return spark.read.parquet(f"{star}/main_table")
+    readings = _readings(spark, root)
+    keys = climate.city_keys(readings)
+    return climate.main_table(climate.temperature_staged(readings, keys), _population(spark, root, keys))
 
 
 def climate_at(spark: SparkSession, root: str, city_key: int | None = None,
-               date: _dt.date | None = None) -> DataFrame:
+               date: _dt.date | None = None, star: str | None = None) -> DataFrame:
     """The climate fact for one city on one date, at most ten rows; without arguments, the
-    least city key on its first date."""
-    main = build_climate_star(spark, root, new_workspace(spark, "climate_star"))["main_table"]
+    least city key on its first date. ``star`` names the folder of a built climate star."""
+    main = _fact(spark, root, star)
     if city_key is None or date is None:
         # A value that is given holds; only the missing one is chosen.
         known = main if city_key is None else main.filter(F.col("city_key") == F.lit(city_key))
@@ -219,12 +224,13 @@ SELECT m.* FROM m JOIN k USING (city_key, date) LIMIT 10
 
 def temperature_series(spark: SparkSession, root: str, city_key: int | None = None,
                        lo: _dt.date = _dt.date(1900, 1, 1),
-                       hi: _dt.date = _dt.date(2013, 12, 1)) -> DataFrame:
+                       hi: _dt.date = _dt.date(2013, 12, 1),
+                       star: str | None = None) -> DataFrame:
     """One city's (date, temperature) rows from the fact with lo <= date <= hi; without a
-    key, the least city key of the fact."""
-    main = build_climate_star(spark, root, new_workspace(spark, "climate_star"))["main_table"]
+    key, the least city key of the fact. ``star`` names the folder of a built climate star."""
+    main = _fact(spark, root, star)
     if city_key is None:
-        city_key = _least_city_key(main)
+        city_key = main.agg(F.min("city_key")).first()[0]
     return main.filter((F.col("city_key") == F.lit(city_key))
                        & F.col("date").between(F.lit(lo), F.lit(hi))).select("date", "temperature")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
@@ -23,7 +23,7 @@ from starloom.operators.quality import (
     check_non_empty, constraint_report, duplicate_keys, non_empty_report,
 )
 from starloom.plans import music
-from starloom.session import new_workspace
+from starloom.session import new_workspace, shuffle_tasks
 from starloom.sinks.catalog import reset_tables
 from starloom.sinks.files import write_parquet, write_partitioned
 from starloom.sinks.versioned import read_current, write_next
@@ -256,9 +256,8 @@ def lake_star_build(spark: SparkSession, root: str, target: str | None = None) -
     activity, tracks = _inputs(spark, root)
     out = target or new_workspace(spark, "lake_star")
     # One directory per (year, artist): many small partitions, written by many tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     write_partitioned(music.songs_distinct(tracks), f"{out}/songs", ["year", "artist_id"],
-                      tasks=tasks)
+                      tasks=shuffle_tasks(spark))
     write_parquet(music.artists_distinct(tracks), f"{out}/artists")
     plays = music.staged_plays(activity)
     write_parquet(music.users_distinct(plays), f"{out}/users")
@@ -352,17 +351,23 @@ LEFT JOIN (SELECT title, name, duration, min(song_id) AS song_id,
 def first_plays_by_song(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The first ``k`` rows of the row-wise fact by song id (NULLs last), then play id.
 
-    The fact is the row-wise load's, computed as a plan without writing the star."""
+    Takes the first ``k`` plays by song and play order, then counts the plays before each of them
+    for its id, so no other play is numbered or stored. ``k`` is the length of a short report."""
     activity, tracks = _inputs(spark, root)
     catalogue = music.songs_first(tracks).join(music.artists_first(tracks), "artist_id").select(
         "song_id", "title", "artist_id", F.col("name").alias("artist_name"), "duration")
-    fact = music.row_fact(music.staged_plays(activity), catalogue)
-    top = fact.orderBy(F.col("song_id").asc_nulls_last(), F.col("songplay_id").asc()).limit(k)
-    # At most k rows reach this window, so ordering them in one partition is cheap.
-    ranked = top.withColumn("position", F.row_number().over(
-        Window.orderBy(F.col("song_id").asc_nulls_last(), F.col("songplay_id"))).cast("int"))
-    return ranked.select("position", "songplay_id", "start_time", "user_id", "level",
-                         "song_id", "artist_id", "session_id", "location", "user_agent")
+    plays = music.staged_plays(activity)
+    top = music.resolved_plays(plays, catalogue).orderBy(
+        F.col("song_id").asc_nulls_last(), *music.PLAY_ORDER).limit(k).collect()
+    keys = [tuple(r[c] for c in music.PLAY_ORDER) for r in top]
+    place = F.struct(*music.PLAY_ORDER)
+    before = plays.agg(F.count(F.lit(1)), *[
+        F.count_if(place < F.struct(*[F.lit(v).cast("bigint").alias(c) for c, v in zip(music.PLAY_ORDER, key)]))
+        for key in keys]).first()[1:]
+    rows = [(i + 1, before[i] + keys[:i].count(key) + 1, *[top[i][c] for c in music.ROW_FACT_COLUMNS])
+            for i, key in enumerate(keys)]
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.ROW_SONGPLAYS.fields)
+    return spark.createDataFrame(rows, f"position int, {fields}")
 
 
 FIRST_PLAYS_BY_SONG_SQL = f"""
@@ -443,10 +448,13 @@ def songplay_id_collisions(spark: SparkSession, root: str) -> DataFrame:
     plays = music.staged_plays(activity)
     fact = match.match_tracks(plays, tracks, "left", match.WHOLE_SECONDS).select(
         play_hash_id("session_id", "start_time").alias("songplay_id"), "song_id", "session_id", "item_in_session", "ts")
-    return fact.groupBy("songplay_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.countDistinct("session_id", "item_in_session", "ts").alias("distinct_plays"),
-        F.countDistinct("song_id").alias("distinct_songs"),
+    # Copies are counted first. An id covers one session's second, so its sets stay small.
+    play = ["session_id", "item_in_session", "ts"]
+    counted = fact.groupBy("songplay_id", "song_id", *play).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.groupBy("songplay_id").agg(
+        F.sum("_n").alias("copies"),
+        F.size(F.collect_set(F.struct(*play))).cast("bigint").alias("distinct_plays"),
+        F.size(F.collect_set("song_id")).cast("bigint").alias("distinct_songs"),
     ).filter("copies > 1")
 
 

@@ -29,6 +29,13 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Tasks for a shuffle whose number of partitions must be named: the number that adaptive
+    execution starts from, where it is set, else ``spark.sql.shuffle.partitions``."""
+    sized = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(1, int(sized or spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.ids import bucket_of
+from starloom.session import shuffle_tasks
 
 BUCKET_COLUMN = "bucket"
 
@@ -110,7 +111,7 @@ def write_lookup_table(df: DataFrame, path: str, key: Sequence[str],
     order = [BUCKET_COLUMN, *key, *cluster_by]
     laid = df.withColumn(BUCKET_COLUMN, bucket_of(buckets, *key))
     if tasks is None:
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(df.sparkSession)
     laid = laid.repartitionByRange(max(1, tasks), *order).sortWithinPartitions(*order)
     laid.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
 

@@ -4,6 +4,7 @@ staging loaders that bind fields to a typed table by name, by JSONPath or by pos
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,21 +52,25 @@ def read_json_document(spark: SparkSession, path: str,
     return reader.json(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """CSV with a header line and inferred column types."""
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",",
+                      multi_line: bool = True) -> DataFrame:
+    """CSV with a header line and inferred column types; ``multi_line`` as in ``read_csv_text``."""
     return (spark.read.option("header", True).option("inferSchema", True)
             .option("sep", sep).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).csv(path))
+            .option("multiLine", multi_line).csv(path))
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                  header: bool = True, sep: str = ",") -> DataFrame:
+                  header: bool = True, sep: str = ",", multi_line: bool = True) -> DataFrame:
     """CSV fields as text, exactly as written: spaces kept, doubled quotes undone.
 
+    Fields may hold line breaks; where they never do, ``multi_line=False`` lets Spark read one
+    large file in several tasks.
+
     Without a schema the column names come from the header line and every column is text.
     """
     reader = (spark.read.option("header", header).option("sep", sep)
-              .option("quote", '"').option("escape", '"').option("multiLine", True)
+              .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("inferSchema", False))
     if schema is not None:
@@ -90,11 +95,14 @@ def read_concatenated_json(spark: SparkSession, path: str, schema: T.StructType)
     return objects.select(F.from_json("obj", schema).alias("r")).select("r.*")
 
 
+_TOP_LEVEL = re.compile(r"\$\.\w+")
+
+
 def stage_json_paths(spark: SparkSession, path: str, target: T.StructType,
                      json_paths: Sequence[str], file_glob: str | None = None) -> DataFrame:
     """JSON lines where the n-th JSONPath feeds the n-th column of ``target``.
 
-    Each line is read as text once and every path is extracted with ``get_json_object``; the
+    All paths to top-level keys are extracted in one parse of the line, deeper ones singly; the
     values are then cast to the target types (empty text gives NULL, bad text gives NULL).
     """
     if len(json_paths) != len(target.fields):
@@ -104,9 +112,12 @@ def stage_json_paths(spark: SparkSession, path: str, target: T.StructType,
     if file_glob:
         reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", file_glob)
     lines = reader.text(path)
+    keys = {jp: f"_key{i}" for i, jp in enumerate(dict.fromkeys(json_paths)) if _TOP_LEVEL.fullmatch(jp)}
+    if keys:
+        lines = lines.select("value", F.json_tuple("value", *[jp[2:] for jp in keys]).alias(*keys.values()))
     cols = []
     for field, jp in zip(target.fields, json_paths):
-        raw = F.get_json_object("value", jp)
+        raw = F.col(keys[jp]) if jp in keys else F.get_json_object("value", jp)
         if isinstance(field.dataType, T.StringType):
             cols.append(raw.alias(field.name))
         else:
@@ -160,16 +171,17 @@ def check_csv_settings(sep: str, header_rows: int) -> None:
 
 
 def stage_csv(spark: SparkSession, path: str, target: T.StructType, sep: str = ",",
-              header_rows: int = 1) -> DataFrame:
+              header_rows: int = 1, multi_line: bool = True) -> DataFrame:
     """Delimited text bound by position to ``target``: the n-th field feeds the n-th column.
 
     ``header_rows`` may be 0 or 1; anything else is rejected before any file is read.
-    Empty fields give NULL.
+    Empty fields give NULL. ``multi_line`` as in ``read_csv_text``.
     """
     check_csv_settings(sep, header_rows)
     as_text = T.StructType([T.StructField(f"_c{i}", T.StringType())
                             for i in range(len(target.fields))])
-    raw = read_csv_text(spark, path, schema=as_text, header=header_rows == 1, sep=sep)
+    raw = read_csv_text(spark, path, schema=as_text, header=header_rows == 1, sep=sep,
+                        multi_line=multi_line)
     cols = []
     for i, field in enumerate(target.fields):
         c = F.col(f"_c{i}")

@@ -9,6 +9,8 @@ from starloom.functions import time as tf
 from starloom.operators import match
 from starloom.plans import music
 from starloom.schemas import struct_of
+from starloom.sinks.files import write_parquet
+from starloom.sinks.versioned import current_version, read_current, write_next
 from starloom.streaming.source import (
     EVENT_DATE, append_by_date, batch_dates, read_or_empty, run_available, stored_dates,
 )
@@ -31,16 +33,16 @@ class PlayStarLoad:
 
     * songplays: one row per play (sessionId, itemInSession, ts), inserted once, with the
       least exactly matching song id of ``tracks``.
-    * users: each batch appends per-user first/last play summaries; reading the table merges
-      them (names from the first play, level from the latest), so a late file never reverts
-      a level and a replayed batch changes nothing.
+    * users: one row per user, published after each run. Each batch appends per-user first/last
+      play summaries next to it; the run's end merges them into one summary per user (names from
+      the first play, level from the latest), so a late file never reverts a level and a replayed
+      batch changes nothing.
     * time: play seconds not yet present.
     """
 
     def __init__(self, spark: SparkSession, tracks: DataFrame, target: str):
         self.spark = spark
-        # One row per match key; reduced once and kept for every micro-batch of this run.
-        self.catalogue = match.least_song_per_key(tracks).persist()
+        self.catalogue = match.least_song_per_key(tracks)  # one row per match key
         self.target = target
 
     def fold(self, batch: DataFrame, epoch_id: int) -> None:
@@ -69,7 +71,7 @@ class PlayStarLoad:
         # Per-user summaries of this batch; read back whole, so not partitioned by date.
         partial = music.merge_users(music.empty_user_state(spark), plays)
         partial.select(*[f.name for f in USER_PARTIALS.fields]).hint("rebalance") \
-            .write.mode("append").parquet(f"{self.target}/users")
+            .write.mode("append").parquet(self._batches())
 
         times = stored_dates(spark, f"{self.target}/time", TIME_STATE, dates)
         new_times = music.time_dim(plays, tf.SUNDAY1).withColumn(
@@ -78,30 +80,43 @@ class PlayStarLoad:
         append_by_date(new_times, f"{self.target}/time")
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
-        run_available(stream, self.fold, checkpoint)
+        self.catalogue.persist()  # reduced once for all micro-batches of the run
+        try:
+            run_available(stream, self.fold, checkpoint)
+        finally:
+            self.catalogue.unpersist()
+        write_next(self._user_summaries(), f"{self.target}/user_summaries")
+        write_parquet(self.users(), f"{self.target}/users")
+
+    def _batches(self) -> str:
+        """Where batches put their user summaries until the next merged version replaces them."""
+        merged = current_version(self.spark, f"{self.target}/user_summaries") or 0
+        return f"{self.target}/user_batches/after={merged}"
+
+    def _user_summaries(self) -> DataFrame:
+        merged = read_current(self.spark, f"{self.target}/user_summaries", USER_PARTIALS)
+        return _merge_partials(merged.unionByName(read_or_empty(self.spark, self._batches(), USER_PARTIALS)))
 
     def songplays(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.target}/songplays", SONGPLAYS_STATE) \
             .drop(EVENT_DATE)
 
     def users(self) -> DataFrame:
-        partials = read_or_empty(self.spark, f"{self.target}/users", USER_PARTIALS)
-        return _merge_partials(partials).select(*music.USER_COLUMNS)
+        return self._user_summaries().select(*music.USER_COLUMNS)
 
     def time(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.target}/time", TIME_STATE).drop(EVENT_DATE)
 
 
 def _merge_partials(partials: DataFrame) -> DataFrame:
-    """Reduce per-batch user summaries to one row per user."""
+    """Reduce user summaries to one per user."""
     first = [f"_first_{c}" for c in music.PLAY_ORDER]
     last = [f"_last_{c}" for c in music.PLAY_ORDER]
     agg = partials.groupBy("user_id").agg(
         F.min(F.struct(*first, "first_name", "last_name", "gender")).alias("_f"),
         F.max(F.struct(*last, "level")).alias("_l"))
-    return agg.select("user_id", F.col("_f.first_name").alias("first_name"),
-                      F.col("_f.last_name").alias("last_name"),
-                      F.col("_f.gender").alias("gender"), F.col("_l.level").alias("level"))
+    return agg.select("user_id", "_f.first_name", "_f.last_name", "_f.gender", "_l.level",
+                      *[f"_f.{c}" for c in first], *[f"_l.{c}" for c in last])
 
 
 # The same songplays computed in one batch over the whole activity table.
