@@ -135,3 +135,34 @@ def spec_report(df: DataFrame, spec) -> DataFrame:
     """Constraint report of a table against its ``TableSpec``: required columns and text
     byte limits."""
     return constraint_report(df, spec.name, max_bytes=spec.max_bytes, not_null=spec.not_null)
+
+
+def reference_report(tables: Mapping[str, DataFrame],
+                     references: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Per (fact table, key column, dimension table): the fact's rows, those with a NULL key and
+    those whose key the dimension lacks.
+
+    Fact rows are counted per key before they meet the dimension, so a hot key is one row there.
+    """
+    reports = []
+    for fact, column, dimension in references:
+        used = tables[fact].groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+        known = tables[dimension].select(column, F.lit(True).alias("_known")).distinct()
+        null, lost = F.col(column).isNull(), F.col(column).isNotNull() & F.col("_known").isNull()
+        counts = [F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in (
+            ("fact_rows", F.col("_n")), ("null_keys", F.when(null, F.col("_n"))),
+            ("missing_keys", F.when(lost, F.col("_n"))))]
+        reports.append(used.join(known, column, "left").agg(*counts).select(
+            F.lit(fact).alias("fact_table"), F.lit(column).alias("fact_column"),
+            F.lit(dimension).alias("dimension_table"), "fact_rows", "null_keys", "missing_keys"))
+    return reduce(DataFrame.unionAll, reports)
+
+
+def check_references(report: DataFrame) -> DataFrame:
+    """The rows of a reference report; fails naming the first fact column with a missing key."""
+    rows = report.collect()  # one row per reference
+    for r in rows:
+        if r["missing_keys"]:
+            raise DataQualityError(f"data quality check failed: {r['missing_keys']} rows of {r['fact_table']} "
+                                   f"have a {r['fact_column']} that {r['dimension_table']} lacks")
+    return report.sparkSession.createDataFrame(rows, report.schema)

@@ -76,6 +76,17 @@ def population_staged(places: DataFrame, codes: DataFrame, keys: DataFrame) -> D
     )
 
 
+def places_with_country(places: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every place, copies included, with the name of its country: one row per matching code, NULL
+    if there is none. A NaN population becomes NULL."""
+    names = codes.select(F.lower("Code").alias("Country"), F.col("Name").alias("country_name"))
+    return places.join(names, "Country", "left").select(
+        F.col("Country").alias("code"), F.col("AccentCity").alias("city"),
+        F.when(~F.isnan("Population"), F.col("Population")).alias("population"),
+        F.col("Latitude").alias("latitude"), F.col("Longitude").alias("longitude"),
+        F.col("country_name").alias("country"))
+
+
 def city_dim(population: DataFrame) -> DataFrame:
     """One row per staged population row; coordinates as numbers."""
     return population.select("city_key", "code", "city", "latitude", "longitude", "country")

@@ -98,6 +98,50 @@ def plays_by_hour_level(activity: DataFrame) -> DataFrame:
         "share", F.col("plays") / F.sum("plays").over(Window.partitionBy("hour")))
 
 
+def listening_dashboard(activity: DataFrame) -> DataFrame:
+    """Plays, distinct listeners and hours heard by month, region and level, with every subtotal.
+
+    ``grouped_by`` names the columns a row is grouped by. Plays are first summed per listener, so
+    the subtotals are made from far fewer rows than there are plays."""
+    place = F.trim(F.substring_index("location", ",", -1))
+    plays = distinct_plays(activity, "location", "level", "length", "userId").groupBy(
+        F.trunc(tf.utc_date("ts"), "month").alias("month"), place.alias("region"), "level",
+        listener().alias("listener")).agg(
+            F.count(F.lit(1)).alias("plays"),
+            F.sum(F.coalesce(F.nanvl("length", F.lit(0.0)), F.lit(0.0))).alias("seconds"))
+    by = ["month", "region", "level"]
+    return plays.cube(*by).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by]).alias("grouped_by"),
+        F.sum("plays").alias("plays"), F.countDistinct("listener").alias("listeners"),
+        (F.sum("seconds") / 3600).alias("hours")).select("grouped_by", *by, "plays", "listeners", "hours")
+
+
+def peak_concurrent_plays(activity: DataFrame) -> DataFrame:
+    """Per UTC day, the most songs that sound at the same moment and when that is first reached.
+
+    A play sounds for its whole seconds. Starts and ends are summed in order within each hour; one
+    row per hour then carries the songs still sounding into the next, so no task orders all plays."""
+    length = F.floor(F.least("length", F.lit(1e12)))  # longer than any log, and safe as a bigint
+    moments = distinct_plays(activity, "length").filter("length >= 1 AND length < double('inf')").select(
+        F.explode(F.array(
+            F.struct(F.col("ts").alias("at"), F.lit(1).alias("step")),
+            F.struct((F.col("ts") + 1000 * length).alias("at"), F.lit(-1).alias("step")))).alias("m")
+    ).groupBy("m.at").agg(F.sum("m.step").alias("step"), (F.max("m.step") == 1).alias("starts"))
+    inside = Window.partitionBy("hour").orderBy("at")
+    hours = moments.withColumn("hour", F.floor(F.col("at") / 3_600_000)).withColumn(
+        "playing", F.sum("step").over(inside)).groupBy("hour").agg(
+            F.max(F.when(F.col("starts"), F.struct("playing", (-F.col("at")).alias("back")))).alias("top"),
+            F.sum("step").alias("step"))
+    # One row per hour of the log meets in this window.
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select("top", F.coalesce(F.sum("step").over(earlier), F.lit(0)).alias("carried"))
+    peaks = carried.filter("top IS NOT NULL").select(
+        (F.col("carried") + F.col("top.playing")).alias("peak_plays"), (-F.col("top.back")).alias("at"))
+    return peaks.groupBy(tf.utc_date("at").alias("activity_date")).agg(
+        F.max("peak_plays").alias("peak_plays"),
+        F.max_by("at", F.struct("peak_plays", -F.col("at"))).alias("peak_at"))
+
+
 def sessions(activity: DataFrame) -> DataFrame:
     """One row per session: user, first and last ts, duration, events, plays, last item, and
     the level of its last event."""

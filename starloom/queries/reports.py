@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import reports as plans
+from starloom.session import new_workspace
+from starloom.sinks.files import reload_staging
 from starloom.sources import tables
 
 
@@ -248,3 +250,39 @@ SELECT prev AS from_song_id, song_id AS to_song_id, count(*) AS transitions,
        count(DISTINCT sessionId) AS sessions
 FROM p WHERE prev IS NOT NULL AND song_id IS NOT NULL GROUP BY prev, song_id
 """
+
+
+def listening_dashboard(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the dashboard table of plays, listeners and hours by month, region and level, with
+    every subtotal, and return it."""
+    out = target or f"{new_workspace(spark, 'dashboard')}/listening"
+    return reload_staging(plans.listening_dashboard(_activity(spark, root)), out)
+
+
+LISTENING_DASHBOARD_SQL = f"""
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END,
+                 CASE WHEN grouping(region) = 0 THEN 'region' END,
+                 CASE WHEN grouping(level) = 0 THEN 'level' END) AS grouped_by,
+       month, region, level, count(*) AS plays, count(DISTINCT NULLIF(userId, '')) AS listeners,
+       sum(CASE WHEN length IS NULL OR isnan(length) THEN 0 ELSE length END) / 3600 AS hours
+FROM (SELECT *, CAST(date_trunc('month', {_UTC_TS_SQL}) AS DATE) AS month,
+             trim(string_split(location, ',')[-1], ' ') AS region FROM ({_DISTINCT_PLAYS_SQL}))
+GROUP BY CUBE (month, region, level)
+"""
+
+
+def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day, the most songs playing at the same moment and when that was first reached."""
+    return plans.peak_concurrent_plays(_activity(spark, root))
+
+
+PEAK_CONCURRENT_PLAYS_SQL = f"""
+WITH p AS (SELECT ts, ts + 1000 * CAST(floor(length) AS BIGINT) AS stop FROM ({_DISTINCT_PLAYS_SQL})
+           WHERE length >= 1 AND isfinite(length)),
+s AS (SELECT t, sum(d) AS d, max(d) AS starts
+      FROM (SELECT ts AS t, 1 AS d FROM p UNION ALL SELECT stop, -1 FROM p) GROUP BY t),
+r AS (SELECT t, starts, CAST(sum(d) OVER (ORDER BY t) AS BIGINT) AS n FROM s)
+SELECT CAST(make_timestamp(t * 1000) AS DATE) AS activity_date, n AS peak_plays, t AS peak_at
+FROM r WHERE starts = 1
+QUALIFY row_number() OVER (PARTITION BY activity_date ORDER BY n DESC, t) = 1
+"""

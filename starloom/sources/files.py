@@ -60,6 +60,14 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",",
             .option("multiLine", multi_line).csv(path))
 
 
+def conform_inferred(df: DataFrame, target: T.StructType) -> DataFrame:
+    """Columns of an inferring CSV reader with the types of ``target``, found by name. Empty text
+    is NULL, as a CSV file with every field quoted writes both alike."""
+    return df.select(*[
+        (F.nullif(F.col(f.name).cast("string"), F.lit("")) if isinstance(f.dataType, T.StringType)
+         else F.col(f.name).cast(f.dataType)).alias(f.name) for f in target.fields])
+
+
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType | None = None,
                   header: bool = True, sep: str = ",", multi_line: bool = True) -> DataFrame:
     """CSV fields as text, exactly as written: spaces kept, doubled quotes undone.

@@ -205,5 +205,14 @@ SCHEMAS = {
         "cohort_week date, week_offset int, active_users bigint, cohort_users bigint, "
         "retention double"
     ),
+    "listening_dashboard": (
+        "grouped_by string, month date, region string, level string, plays bigint, listeners "
+        "bigint, hours double"
+    ),
+    "peak_concurrent_plays": "activity_date date, peak_plays bigint, peak_at bigint",
+    "star_reference_check": (
+        "fact_table string, fact_column string, dimension_table string, fact_rows bigint, "
+        "null_keys bigint, missing_keys bigint"
+    ),
     "song_transitions": "from_song_id string, to_song_id string, transitions bigint, sessions bigint",
 }

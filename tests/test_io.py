@@ -3,7 +3,10 @@ JSONPath, key-laid-out tables and versioned tables."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import schemas
@@ -88,7 +91,21 @@ def test_lookup_table_prunes_to_one_bucket(spark, scratch):
     hit = read_lookup(spark, f"{scratch}/t", {"session_id": 17}, buckets=8)
     assert sorted(r["item"] for r in hit.collect()) == [0, 1, 2]
     plan = hit._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(bucket" in plan or "bucket#" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*\(bucket#\d+ = \d+\)", plan), plan
+
+
+def test_one_large_csv_file_is_read_in_several_tasks(spark, scratch):
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("a"), F.lit("x" * 40).alias("b"))
+    write_delimited(rows.coalesce(1), f"{scratch}/csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        table = stage_csv(spark, f"{scratch}/csv", schemas.struct_of("a bigint, b string"), multi_line=False)
+        parts = table.select(F.spark_partition_id()).distinct().count()
+        assert (table.count(), table.agg(F.sum("a")).first()[0]) == (20_000, 199_990_000)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert parts > 4
 
 
 def test_versioned_table(spark, scratch):

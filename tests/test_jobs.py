@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 import compare
 from starloom.operators.quality import (
-    DataQualityError, check_non_empty, constraint_report, fill_counts,
+    DataQualityError, check_non_empty, check_references, constraint_report, fill_counts,
+    reference_report,
 )
 from starloom.plans import music
 from starloom.plans.backfill import backfill_months
@@ -50,6 +51,24 @@ def test_hourly_load_rerun_is_idempotent(spark, small, scratch):
     n = first.count()
     again = music_jobs.hourly_star_load(spark, small, target=f"{scratch}/star")
     assert again.count() == n
+    assert compare.diff(spark.read.parquet(f"{scratch}/star/users"), small, music_jobs.USERS_DISTINCT_SQL) == ""
+    assert compare.diff(spark.read.parquet(f"{scratch}/star/songs"), small, music_jobs.SONGS_DISTINCT_SQL) == ""
+
+
+def test_missing_references_are_counted_and_fail(spark):
+    fact = spark.createDataFrame([(1,), (1,), (2,), (None,)], "user_id int")
+    users = spark.createDataFrame([(2,), (2,), (None,)], "user_id int")
+    report = reference_report({"plays": fact, "users": users}, [("plays", "user_id", "users")])
+    assert [tuple(r) for r in report.collect()] == [("plays", "user_id", "users", 4, 1, 2)]
+    with pytest.raises(DataQualityError, match="user_id"):
+        check_references(report)
+
+
+def test_level_changes_and_id_collisions_read_each_play_once(spark, small):
+    for job, scans in ((reports.user_level_changes, 1), (music_jobs.songplay_id_collisions, 2)):
+        plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == scans  # the second one reads the catalogue
+        assert "Expand" not in plan
 
 
 def test_backfill_empties_months_without_plays(spark, small, scratch):

@@ -7,7 +7,7 @@ import pytest
 
 import compare
 from expected_schemas import SCHEMAS
-from starloom.queries import admin, climate, lookups, music, reports
+from starloom.queries import admin, checks, climate, lookups, music, reports
 
 # (module, job name, columns whose values are arbitrary and not compared)
 JOBS = [
@@ -44,6 +44,8 @@ JOBS = [
     (reports, "page_daily_counts", ()), (reports, "late_arrival_report", ()),
     (reports, "catalogue_match_rate", ()), (climate, "city_population_coverage", ()),
     (reports, "user_retention_by_first_week", ()), (reports, "song_transitions", ()),
+    (reports, "listening_dashboard", ()), (reports, "peak_concurrent_plays", ()),
+    (checks, "star_reference_check", ()),
 ]
 
 

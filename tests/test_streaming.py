@@ -62,6 +62,7 @@ def test_stream_restarts_equal_one_batch(spark, scratch):
     assert plays == [(1, 0, "S1"), (1, 1, None), (3, 0, "S1"), (4, 0, "S1"), (9, 0, "S1")]
     users = sorted(tuple(r) for r in star.users().collect())
     assert users == [(5, "F5", "L5", "F", "paid"), (6, "F6", "L6", "F", "paid")]
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/star/users").collect()) == users
     assert star.time().count() == 3  # plays 1/9 and 3/4 share their seconds
 
     events = {(r["session_id"], r["item_in_session"]): r["source_file"]
