@@ -26,6 +26,7 @@ CONTEXT_WORDS = 4  # on either side of an entity
 LEAST_CONTEXTS = 3  # different contexts that must show a pair of entity and term
 DISCLOSURE = 0.8
 FILTER_BITS = 1 << 23  # fixed size; a fuller filter lets more other words through, never fewer
+HELD_TERMS = 1 << 21  # words that a task holds before it sums them up
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)*")  # takes every run of digits whole, so no text is slow
@@ -122,16 +123,24 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _term_counter(terms: np.ndarray):
-    """Emit each document's distinct words that the filter of candidate terms lets through."""
+    """Count in how many documents each word occurs that the filter of candidate terms lets through."""
+    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
+        term, n = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
+        return pa.record_batch({"term": pa.array(term), "n": pa.array(n, pa.int64())})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        allowed = np.unpackbits(terms)
+        allowed, held = np.unpackbits(terms), []
         for batch in batches:
             for part in chunks(batch):
                 words = split_words(part.column("text"), lower=True)
                 value = hash_words(words)
                 hit = np.flatnonzero(allowed[(value % np.uint64(FILTER_BITS)).astype(np.int64)])
                 seen = np.unique(np.stack([words.doc[hit].astype(np.int64), value[hit].view(np.int64)]), axis=1)
-                yield pa.record_batch({"term": pa.array(seen[1])})
+                held.append(seen[1])
+                if sum(map(len, held)) >= HELD_TERMS:
+                    yield summed(held)
+                    held = []
+        yield summed(held)
     return count
 
 
@@ -159,8 +168,8 @@ def find_disclosures(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFram
               .groupBy(F.floor(F.col("cell") / 8).cast("int").alias("byte"))
               .agg(F.sum(F.expr("shiftright(128, cast(cell % 8 as int))")).alias("bits")).toArrow())
     bits[filled.column("byte").to_numpy()] = filled.column("bits").to_numpy().astype(np.uint8)
-    seen = (texts.select("text").mapInArrow(_term_counter(bits), "term long")
-            .groupBy("term").agg(F.count("*").alias("seen")))
+    seen = (texts.select("text").mapInArrow(_term_counter(bits), "term long, n long")
+            .groupBy("term").agg(F.sum("n").alias("seen")))
 
     mentions = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("mentions"))
     rows = F.lit(float(max(found.count(), 2)))
