@@ -1,32 +1,40 @@
 """Sanitise texts by information theory: find personal data, then the terms that give it away.
 
 Patterns find protected entities (mail and network addresses, card and phone numbers). Across the
-corpus, the words around them are counted: a term that is mostly seen next to one entity tells a
-reader who is meant even after the entity itself is gone. The measure is the share of the entity's
-information that a term reveals, ``PMI(entity; term) / information(entity)``; terms over the
-disclosure threshold are generalised together with the entity.
+corpus, the words of the texts that mention them are counted: a term that is mostly seen together
+with an entity tells a reader who is meant even after the entity itself is gone. The measure is the
+share of the entity's information that a term reveals, ``PMI(entity; term) / information(entity)``;
+terms over the disclosure threshold are generalised wherever they stand in the texts that mention the
+entity.
+
+Most addresses and numbers occur once, which says nothing about the words around them. Each kind of
+entity therefore counts as an entity too, so that a name seen only in texts with mail addresses is
+found although every address differs. A pair must also be seen together, in different surroundings,
+more often than chance would bring about for any of the pairs compared.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.rows import with_row
-from starloom.llm.text_arrays import chunks, hash_words, split_words
+from starloom.llm.text_arrays import Words, chunks, hash_words, mix, split_words
 from starloom.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
-CONTEXT_WORDS = 4  # on either side of an entity
-LEAST_CONTEXTS = 3  # different contexts that must show a pair of entity and term
 DISCLOSURE = 0.8
+SURROUNDINGS = 4  # words on either side of a term; where they are the same, a passage was copied
 FILTER_BITS = 1 << 23  # fixed size; a fuller filter lets more other words through, never fewer
 HELD_TERMS = 1 << 21  # words that a task holds before it sums them up
+SENT_ROWS = 1 << 20  # a table of up to so many rows goes to every task instead of being shuffled
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)*")  # takes every run of digits whole, so no text is slow
@@ -34,6 +42,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
@@ -85,45 +94,93 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _contexts(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Every word near an entity with both hashes, its place and a hash of the whole context."""
-    words = [m.span() for m in _WORD.finditer(text)]
-    starts = [a for a, _ in words]
-    taken = sorted((a, b) for _, a, b in spans)
-    around = []
-    for _, a, b in spans:
-        first, last = np.searchsorted(starts, [a, b])
-        near = [w for w in words[max(0, first - CONTEXT_WORDS - 1):last + CONTEXT_WORDS]
-                if not any(w[0] < y and x < w[1] for x, y in taken)]
-        around.append((text[a:b], near, " ".join(text[x:y] for x, y in near)))
-    keys = [e for e, _, _ in around] + [c for _, _, c in around]
-    tokens = pa.array([re.sub(r"\s", "_", k) or "_" for k in keys] + [text[x:y] for _, n, _ in around for x, y in n])
-    hashes = hash_words(split_words(tokens, lower=True)).view(np.int64).tolist()
-    terms = iter(hashes[len(keys):])
-    return [{"entity": hashes[i], "context": hashes[len(around) + i], "term": next(terms), "start": x, "end": y}
-            for i, (_, near, _) in enumerate(around) for x, y in near]
+def _terms(texts: pa.Array) -> Words:
+    """The words of each text in lower case, without the punctuation around them."""
+    words = split_words(texts, lower=True)
+    place, mark = np.arange(len(words.data)), _IS_MARK[words.data]
+    following = np.minimum.accumulate(np.where(mark, len(mark), place)[::-1])[::-1]
+    preceding = np.maximum.accumulate(np.where(mark, -1, place))
+    begin, end = following[words.begin], preceding[words.end - 1] + 1
+    kept = begin < words.end
+    doc = words.doc[kept]
+    return Words(words.data, begin[kept], end[kept], doc, np.searchsorted(doc, np.arange(len(texts) + 1)))
+
+
+def _outside(texts: pa.Array, words: Words, spans: list[list[tuple[str, int, int]]]) -> tuple[np.ndarray, ...]:
+    """Which words touch no entity, and where all begin and end in characters of their text."""
+    chars = np.append(0, np.cumsum((words.data & 0xC0) != 0x80))
+    lengths = np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64)
+    first = chars[np.cumsum(lengths) - lengths]
+    change = np.zeros(chars[-1] + 1, np.int64)
+    for at, found in zip(first, spans):
+        for _, a, b in found:
+            change[at + a] += 1
+            change[at + b] -= 1
+    taken = np.append(0, np.cumsum(np.cumsum(change) > 0))
+    begin, end = chars[words.begin], chars[words.end]
+    return taken[begin] == taken[end], begin - first[words.doc], end - first[words.doc]
+
+
+def _surroundings(words: Words, value: np.ndarray) -> np.ndarray:
+    """A hash of the words around each word."""
+    total = np.zeros(len(value), np.uint64)
+    for step in range(1, min(SURROUNDINGS, len(value) - 1) + 1):
+        same = words.doc[step:] == words.doc[:-step]
+        total[step:] += np.where(same, mix(value[:-step] + np.uint64(step)), 0).astype(np.uint64)
+        total[:-step] += np.where(same, mix(value[step:] - np.uint64(step)), 0).astype(np.uint64)
+    return total.view(np.int64)
 
 
 _SPAN = "struct<kind:string,start:int,end:int>"
-_NEAR = "struct<entity:long,context:long,term:long,start:int,end:int>"
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Entities of every text; for texts that have any, also hashes of the entities, of their kinds
+    and of the other words, each once and with a hash of what surrounds it first."""
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    near = pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("term", pa.int64()),
-                               ("start", pa.int32()), ("end", pa.int32())]))
     for batch in batches:
         for part in chunks(batch):
             texts = [t or "" for t in part.column("text").to_pylist()]
             spans = [find_entities(t) for t in texts]
+            entities, terms, around = ([[] for _ in texts] for _ in range(3))
+            some = [i for i, found in enumerate(spans) if found]
+            if some:
+                column = part.column("text").take(pa.array(some))
+                words = _terms(column)
+                free, _, _ = _outside(column, words, [spans[i] for i in some])
+                value = hash_words(words)
+                near, value = _surroundings(words, value), value.view(np.int64)
+                for k, i in enumerate(some):
+                    inside = slice(words.bounds[k], words.bounds[k + 1])
+                    terms[i], at = np.unique(value[inside][free[inside]], return_index=True)
+                    around[i] = near[inside][free[inside]][at]
+                    keys = {kind for kind, _, _ in spans[i]} | {
+                        "=" + re.sub(r"\s", "_", texts[i][a:b]) for _, a, b in spans[i]}
+                    entities[i] = hash_words(split_words(pa.array(sorted(keys)), lower=True)).view(np.int64)
             yield pa.record_batch({
-                "row": part.column("row"), "doc_id": part.column("doc_id"),
+                "row": part.column("row"), "doc_id": part.column("doc_id"), "digest": part.column("digest"),
                 "base": pa.array([[dict(zip(("kind", "start", "end"), s)) for s in x] for x in spans], span),
-                "near": pa.array([_contexts(t, s) if s else [] for t, s in zip(texts, spans)], near)})
+                "entities": pa.array(entities, pa.list_(pa.int64())),
+                "terms": pa.array(terms, pa.list_(pa.int64())), "around": pa.array(around, pa.list_(pa.int64()))})
+
+
+def _filter_of(terms: DataFrame) -> np.ndarray:
+    """The column ``term`` as bits of a filter of fixed size, whose cells are merged by Spark."""
+    cell = F.expr(f"pmod(term, {FILTER_BITS}L)")  # the size divides 2**64, so the sign is no matter
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    filled = (terms.select(cell.alias("cell")).distinct()
+              .groupBy(F.floor(F.col("cell") / 8).cast("int").alias("byte"))
+              .agg(F.sum(F.expr("shiftright(128, cast(cell % 8 as int))")).alias("bits")).toArrow())
+    bits[filled.column("byte").to_numpy()] = filled.column("bits").to_numpy().astype(np.uint8)
+    return bits
+
+
+def _passing(allowed: np.ndarray, value: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(allowed[(value % np.uint64(FILTER_BITS)).astype(np.int64)])
 
 
 def _term_counter(terms: np.ndarray):
-    """Count in how many documents each word occurs that the filter of candidate terms lets through."""
+    """Count in how many texts each word occurs that the filter of candidate terms lets through."""
     def summed(held: list[np.ndarray]) -> pa.RecordBatch:
         term, n = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
         return pa.record_batch({"term": pa.array(term), "n": pa.array(n, pa.int64())})
@@ -132,9 +189,9 @@ def _term_counter(terms: np.ndarray):
         allowed, held = np.unpackbits(terms), []
         for batch in batches:
             for part in chunks(batch):
-                words = split_words(part.column("text"), lower=True)
+                words = _terms(part.column("text"))
                 value = hash_words(words)
-                hit = np.flatnonzero(allowed[(value % np.uint64(FILTER_BITS)).astype(np.int64)])
+                hit = _passing(allowed, value)
                 seen = np.unique(np.stack([words.doc[hit].astype(np.int64), value[hit].view(np.int64)]), axis=1)
                 held.append(seen[1])
                 if sum(map(len, held)) >= HELD_TERMS:
@@ -144,42 +201,93 @@ def _term_counter(terms: np.ndarray):
     return count
 
 
+def _term_finder(terms: np.ndarray):
+    """Every place outside an entity of the words that the filter of revealing terms lets through."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        allowed = np.unpackbits(terms)
+        for batch in batches:
+            for part in chunks(batch):
+                texts = part.column("text")
+                words = _terms(texts)
+                value = hash_words(words)
+                hit = _passing(allowed, value)
+                spans = [[] for _ in range(len(texts))]
+                for i in np.unique(words.doc[hit]).tolist():
+                    spans[i] = find_entities(texts[i].as_py())
+                free, start, end = _outside(texts, words, spans)
+                hit = hit[free[hit]]
+                yield pa.record_batch({
+                    "row": part.column("row").take(pa.array(words.doc[hit])),
+                    "term": pa.array(value[hit].view(np.int64)),
+                    "start": pa.array(start[hit], pa.int32()), "end": pa.array(end[hit], pa.int32())})
+    return find
+
+
+def _sent(table: DataFrame) -> DataFrame:
+    """A stored table, marked to go to every task if it is small."""
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
+
+
+def _revealing_terms(texts: DataFrame, found: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """``term`` and ``group`` of all revealing terms, with ``mostly`` where a term is seen more often
+    with the group than without; and each ``row`` with the groups of entities that it mentions."""
+    first = found.select("row").checkpoint()
+    rows = float(max(first.count(), 1))
+    once = _sent(first)
+
+    # Entities of exactly the same texts go with every term alike and are counted as one. An entity
+    # of a single text shows no term twice, so only its kind can tell.
+    mentions = found.select("row", F.explode("entities").alias("entity"))
+    repeated = (mentions.join(once, "row", "left_semi").groupBy("entity")
+                .agg(F.count("*").alias("mentions"), F.bit_xor(F.xxhash64("row")).alias("group"))
+                .where("mentions > 1").checkpoint())
+    groups = mentions.join(_sent(repeated), "entity").select("row", "group", "mentions").distinct().checkpoint()
+    pairs = (groups.join(once, "row", "left_semi").join(found.select("row", "terms", "around"), "row")
+             .select("group", "mentions", F.explode(F.arrays_zip("terms", "around")).alias("t"))
+             .groupBy("group", "mentions", F.col("t.terms").alias("term"), "t.around").agg(F.count("*").alias("n"))
+             .groupBy("group", "mentions", "term")
+             .agg(F.sum("n").alias("together"), F.count("*").alias("different")).checkpoint())
+
+    # The first text shared by a pair is why the pair is looked at; only further ones are evidence.
+    # By Chernoff's bound, chance shows a pair with this much evidence less than once in all pairs.
+    needed = float(np.log(max(pairs.count(), 1)))
+    chance = F.col("mentions") / rows
+    information = -F.log(chance)
+    hits = F.col("different") - 1
+    possible = pairs.where((hits > 0) & (information > 0) & (hits * information >= needed)).checkpoint()
+    seen = (texts.join(once, "row", "left_semi").select("text")
+            .mapInArrow(_term_counter(_filter_of(possible)), "term long, n long")
+            .groupBy("term").agg(F.sum("n").alias("seen")))
+    misses = F.col("seen") - F.col("together")
+    evidence = hits * F.log(hits / (hits + misses) / chance) + F.when(
+        misses > 0, misses * F.log(misses / (hits + misses) / (1 - chance))).otherwise(0.0)
+    pmi = F.log(F.col("together") / F.col("seen") / chance)
+    revealing = (possible.join(seen, "term")
+                 .where((pmi >= threshold * information) & (evidence >= needed - 1e-9))
+                 .select("term", "group", (F.col("together") > misses).alias("mostly")).checkpoint())
+    return revealing, groups.select("row", "group")
+
+
 def find_disclosures(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
     """Personal data and revealing terms of every whole text.
 
     Returns ``row`` (position in ``docs``), ``doc_id``, ``base`` (entities by kind, then start) and
-    ``terms`` (revealing terms near them, kind ``term``), both lists of ``kind``, ``start``,
-    ``end`` in characters, ``end`` exclusive. A pair of entity and term counts once per different
-    context, so copies of a text add nothing. Null and empty texts have no spans.
+    ``terms`` (occurrences of revealing terms outside the entities, kind ``term``), both lists of
+    ``kind``, ``start``, ``end`` in characters, ``end`` exclusive. Null and empty texts have no spans.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(docs.sparkSession)
     texts = with_row(docs.select("doc_id", "text")).select("row", "doc_id", "text")
-    found = texts.mapInArrow(
-        _find, f"row long, doc_id long, base array<{_SPAN}>, near array<{_NEAR}>").checkpoint()
-    near = found.where(F.size("near") > 0).select("row", F.explode("near").alias("n")).select("row", "n.*")
-    pairs = (near.select("entity", "term", "context").distinct().groupBy("entity", "term")
-             .agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_CONTEXTS).checkpoint())
-
-    # Which words to count, as bits of a filter of fixed size; its cells are merged by Spark.
-    cell = F.expr(f"pmod(term, {FILTER_BITS}L)")  # the size divides 2**64, so the sign is no matter
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    filled = (pairs.select(cell.alias("cell")).distinct()
-              .groupBy(F.floor(F.col("cell") / 8).cast("int").alias("byte"))
-              .agg(F.sum(F.expr("shiftright(128, cast(cell % 8 as int))")).alias("bits")).toArrow())
-    bits[filled.column("byte").to_numpy()] = filled.column("bits").to_numpy().astype(np.uint8)
-    seen = (texts.select("text").mapInArrow(_term_counter(bits), "term long, n long")
-            .groupBy("term").agg(F.sum("n").alias("seen")))
-
-    mentions = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("mentions"))
-    rows = F.lit(float(max(found.count(), 2)))
-    information = F.log(rows / F.col("mentions"))
-    pmi = F.log(F.col("together") * rows / (F.col("mentions") * F.greatest("seen", "together")))
-    revealing = (pairs.join(mentions, "entity").join(seen, "term")
-                 .where((information > 0) & (pmi >= threshold * information)).select("entity", "term"))
-    terms = (near.join(revealing, ["entity", "term"], "left_semi").select(
-        "row", F.struct(F.lit("term").alias("kind"), "start", "end").alias("span"))
-        .groupBy("row").agg(F.sort_array(F.collect_set("span")).alias("terms")))
+    found = texts.withColumn("digest", F.xxhash64("text")).mapInArrow(
+        _find, f"row long, doc_id long, digest long, base array<{_SPAN}>, entities array<long>, "
+               "terms array<long>, around array<long>").checkpoint()
+    revealing, groups = _revealing_terms(texts, found, threshold)
+    places = (texts.select("row", "text").mapInArrow(
+        _term_finder(_filter_of(revealing)), "row long, term long, start int, end int")
+        .join(_sent(revealing), "term"))
+    terms = (places.join(groups.withColumn("mentioned", F.lit(True)), ["row", "group"], "left")
+             .where("mentioned")
+             .select("row", F.struct(F.lit("term").alias("kind"), "start", "end").alias("span"))
+             .groupBy("row").agg(F.sort_array(F.collect_set("span")).alias("terms")))
     return found.select("row", "doc_id", "base").join(terms, "row", "left").withColumn(
         "terms", F.coalesce("terms", F.array().cast(f"array<{_SPAN}>")))
 

@@ -122,6 +122,32 @@ def test_personal_data_is_found_and_replaced(spark, odd):
     assert disclosure.sanitise(odd).count() == len(ODD)
 
 
+@pytest.fixture(scope="module")
+def clues(spark):
+    """Made-up texts in which names go with addresses; all else is filler that differs by text."""
+    def filler(i):
+        return " ".join(f"w{(i * 7 + k * k) % 97}" for k in range(40))
+
+    texts = [filler(i) for i in range(400)]
+    for i in range(12):  # every address differs
+        texts[i] = f"ann{i}@mail.example.com {texts[i]}"
+    for i in range(8):
+        texts[i] = texts[i].replace(" ", " Zebulon, ", 1)
+    for i in range(20, 25):  # one address, the name far from it
+        texts[i] = f"10.0.0.1 {texts[i]} \u00e9t\u00e9 (Quillon) said quillon"
+    texts[30] += " Quillon"
+    folder = spark.sparkContext.getCheckpointDir() + "/clues"
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.mode("overwrite").parquet(folder)
+    clean = disclosure.sanitise(spark.read.parquet(folder)).collect()
+    return texts, {r["doc_id"]: r["text"] for r in clean}
+
+
+def test_a_name_beside_addresses_that_occur_once_is_replaced(clues):
+    texts, clean = clues
+    assert all(clean[i] == f"[EMAIL] [TERM], {texts[i].split(' ', 2)[2]}" for i in range(8))
+    assert all(clean[i] == texts[i] for i in range(40, 400))
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(300, 8))
