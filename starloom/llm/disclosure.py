@@ -5,7 +5,7 @@ corpus, the words of the texts that mention them are counted: a term that is mos
 with an entity tells a reader who is meant even after the entity itself is gone. The measure is the
 share of the entity's information that a term reveals, ``PMI(entity; term) / information(entity)``;
 terms over the disclosure threshold are generalised wherever they stand in the texts that mention the
-entity.
+entity, and in all other texts too if they are seen more often with it than without.
 
 Most addresses and numbers occur once, which says nothing about the words around them. Each kind of
 entity therefore counts as an entity too, so that a name seen only in texts with mail addresses is
@@ -285,7 +285,7 @@ def find_disclosures(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFram
         _term_finder(_filter_of(revealing)), "row long, term long, start int, end int")
         .join(_sent(revealing), "term"))
     terms = (places.join(groups.withColumn("mentioned", F.lit(True)), ["row", "group"], "left")
-             .where("mentioned")
+             .where(F.col("mostly") | F.col("mentioned"))
              .select("row", F.struct(F.lit("term").alias("kind"), "start", "end").alias("span"))
              .groupBy("row").agg(F.sort_array(F.collect_set("span")).alias("terms")))
     return found.select("row", "doc_id", "base").join(terms, "row", "left").withColumn(

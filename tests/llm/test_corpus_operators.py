@@ -148,6 +148,12 @@ def test_a_name_beside_addresses_that_occur_once_is_replaced(clues):
     assert all(clean[i] == texts[i] for i in range(40, 400))
 
 
+def test_a_revealing_name_is_replaced_wherever_it_stands(clues):
+    texts, clean = clues
+    assert all(clean[i].startswith("[IP] w") and "([TERM])" in clean[i] and clean[i].endswith(" [TERM]") for i in range(20, 25))
+    assert clean[30] == texts[30].replace("Quillon", "[TERM]")
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(300, 8))
