@@ -231,7 +231,7 @@ def _sent(table: DataFrame) -> DataFrame:
 def _revealing_terms(texts: DataFrame, found: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """``term`` and ``group`` of all revealing terms, with ``mostly`` where a term is seen more often
     with the group than without; and each ``row`` with the groups of entities that it mentions."""
-    first = found.select("row").checkpoint()
+    first = found.groupBy("digest").agg(F.min("row").alias("row")).select("row").checkpoint()
     rows = float(max(first.count(), 1))
     once = _sent(first)
 
@@ -273,7 +273,8 @@ def find_disclosures(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFram
 
     Returns ``row`` (position in ``docs``), ``doc_id``, ``base`` (entities by kind, then start) and
     ``terms`` (occurrences of revealing terms outside the entities, kind ``term``), both lists of
-    ``kind``, ``start``, ``end`` in characters, ``end`` exclusive. Null and empty texts have no spans.
+    ``kind``, ``start``, ``end`` in characters, ``end`` exclusive. All counts are of different
+    texts, so copies of a text add nothing. Null and empty texts have no spans.
     """
     checkpoint_root(docs.sparkSession)
     texts = with_row(docs.select("doc_id", "text")).select("row", "doc_id", "text")

@@ -136,6 +136,7 @@ def clues(spark):
     for i in range(20, 25):  # one address, the name far from it
         texts[i] = f"10.0.0.1 {texts[i]} \u00e9t\u00e9 (Quillon) said quillon"
     texts[30] += " Quillon"
+    texts += [texts[20]] * 300
     folder = spark.sparkContext.getCheckpointDir() + "/clues"
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.mode("overwrite").parquet(folder)
     clean = disclosure.sanitise(spark.read.parquet(folder)).collect()
@@ -154,6 +155,10 @@ def test_a_revealing_name_is_replaced_wherever_it_stands(clues):
     assert clean[30] == texts[30].replace("Quillon", "[TERM]")
 
 
+def test_copies_do_not_hide_a_revealing_name(clues):
+    assert not any("quillon" in text.lower() for text in clues[1].values())
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(300, 8))
