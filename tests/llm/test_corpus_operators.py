@@ -89,6 +89,17 @@ def test_class_scores_cover_every_text(odd):
     assert class_ngrams.score_documents(odd, F.lit(False)).count() == len(ODD)
 
 
+def test_rare_words_take_the_class_of_their_neighbours_not_of_their_ending(spark):
+    line = "sun x{0}end moon dog y{0}end cat sun warm moon dog cold cat"
+    rows = [(i, " ".join(line.format(k) for k in range(i % 7, 3000, 7))) for i in range(14)]
+    rows += [(100, "sun x5end moon"), (101, "sun y5end moon")]
+    folder = spark.sparkContext.getCheckpointDir() + "/neighbours"
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.mode("overwrite").parquet(folder)
+    docs = spark.read.parquet(folder)
+    fits, clashes = [r["score"] for r in class_ngrams.score_documents(docs, F.col("doc_id") < 100).orderBy("row").collect()][-2:]
+    assert fits > clashes + 1
+
+
 def test_exchange_finds_alternating_classes():
     pairs = np.zeros((6, 6))
     pairs[:3, 3:] = pairs[3:, :3] = 10
