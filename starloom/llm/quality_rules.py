@@ -17,6 +17,7 @@ from starloom.llm.mixing import WORD
 WINDOW = 5  # words in a repeated passage
 SPACES = r"[\x20\x09-\x0D]"
 SYMBOLS = "[#*$%&|<>]"
+OTHER_SCRIPTS = r"[\p{L}\p{M}&&[^\p{IsLatin}\p{IsInherited}]]"  # all languages with stop words use Latin letters
 STOP_WORDS = (
     # English
     "the of and to in a is that it for on was be with as this by are from or an at not "
@@ -25,12 +26,23 @@ STOP_WORDS = (
     # French
     "de la le et les en un du une que est pour qui dans par plus pas au sur il "
     # Spanish
-    "el y los se del las por con no su para al lo como más pero sus le ya o"
+    "el y los se del las por con no su para al lo como más pero sus le ya o "
+    # Italian and Portuguese
+    "di che il non per una sono della con gli os um uma não em do da dos "
+    # Dutch, Danish, Norwegian and Swedish
+    "het een van dat niet zijn op og er det til ikke som och att är inte på "
+    # Polish and Czech
+    "nie się na jest że jak je že ve "
+    # Finnish, Hungarian and Turkish
+    "ja ei että oli az és egy hogy nem ve bir bu için ile "
+    # Romanian, Indonesian and Vietnamese
+    "și nu cu din yang dan di untuk dengan và của là có không"
 ).split()
 
 
 class Rule(NamedTuple):
-    """``measure`` must lie in ``[least, most]`` for texts of ``from_words`` words or more."""
+    """``measure`` must lie in ``[least, most]`` for texts of ``from_words`` words or more. A ratio
+    over ``n_latin_words`` leaves out texts that are mostly in other scripts."""
 
     name: str
     measure: str
@@ -42,7 +54,7 @@ class Rule(NamedTuple):
 RULES = (
     Rule("mean_word_length", "word_chars / n_words", 2.0, 15.0),
     Rule("symbols_per_word", "n_symbols / n_words", most=0.1),
-    Rule("stop_word_share", "n_stop_words / n_words", least=0.02, from_words=50),
+    Rule("stop_word_share", "n_stop_words / n_latin_words", least=0.02, from_words=50),
     Rule("stuttered_word_share", "n_stuttered / n_words", most=0.3),
     Rule("repeated_line_share", "n_dup_lines / n_lines", most=0.5),
 )
@@ -109,17 +121,23 @@ def measure(docs: DataFrame) -> DataFrame:
     def of(kind: str) -> Column:
         return F.regexp_count(text, F.lit(kind))
 
+    # Letters of other scripts take two bytes or more, so most texts need no closer look.
+    word_chars = F.length(text) - of(SPACES)
+    other = _let(word_chars, lambda n: F.when(
+        2 * (F.octet_length(text) - F.length(text)) > n, 2 * of(OTHER_SCRIPTS) > n).otherwise(False))
+
     h, w = F.col("_hashes"), F.col("_windows")
     counted = docs.select(
         "*", hashes.alias("_hashes"), _let(lines, lambda x: F.struct(*on_lines(x))).alias("_lines"),
-        (F.length(text) - of(SPACES)).alias("_word_chars"), of(SYMBOLS).alias("_symbols")
+        word_chars.alias("_word_chars"), of(SYMBOLS).alias("_symbols"), other.alias("_other")
     ).select("*", window_hashes(h).alias("_windows")).select(
         "*", F.size(h).alias("_words"), repeated_words(w).alias("_repeated"),
+        F.when(F.col("_other"), 0).otherwise(F.size(h)).alias("_latin"),
         F.size(F.filter(h, lambda x: x.isin(*stops))).alias("_stops"),
         F.size(F.filter(h, lambda x, i: F.coalesce(x == F.get(h, i - 1), F.lit(False))))
         .alias("_stuttered"))
     fields = [F.col(c).cast("long").alias(name) for c, name in (
-        ("_words", "n_words"), ("_word_chars", "word_chars"), ("_symbols", "n_symbols"),
+        ("_words", "n_words"), ("_latin", "n_latin_words"), ("_word_chars", "word_chars"), ("_symbols", "n_symbols"),
         ("_repeated", "n_repeat_words"), ("_stops", "n_stop_words"), ("_stuttered", "n_stuttered"))]
     fields += [F.col("_lines")[c].cast("long").alias(c) for c in ("n_lines", "n_dup_lines")]
     # Never false, but known only at run time: without it the optimiser copies the measures into

@@ -41,6 +41,15 @@ def test_quality_measures_equal_brute_force(odd):
     assert quality_rules.judge(odd.limit(0)).count() == 0
 
 
+def test_stop_words_are_asked_only_of_scripts_that_have_a_list(spark):
+    texts = [" ".join(f"{word}{chr(ord(first) + i % 20)}{chr(ord(first) + i // 20)}" for i in range(80))
+             for word, first in (("слово", "а"), ("λόγος", "α"), ("كلمة", "ا"), ("blurb", "a"))]
+    folder = spark.sparkContext.getCheckpointDir() + "/scripts"
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.mode("overwrite").parquet(folder)
+    broken = {r["doc_id"]: r["broken"] for r in quality_rules.judge(spark.read.parquet(folder)).collect()}
+    assert broken == {0: [], 1: [], 2: [], 3: ["stop_word_share"]}
+
+
 def test_components_join_chains_and_stars(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
