@@ -11,15 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import (bpe_automaton, class_ngrams, curve_search, disclosure, mixing,
-                          near_duplicates, quality_rules, sharding, toxicity)
+from starloom.llm import (alignment, bpe_automaton, class_ngrams, curve_search, disclosure, importance,
+                          mixing, near_duplicates, quality_rules, sharding, token_files, toxicity)
 from starloom.llm.rows import with_row
+from starloom.session import new_workspace
 
 SHARDS = 24
 TOXIC_FROM = 0.3
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MIXTURE_SHARE = 1.5
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
+END_OF_DOCUMENT = 2
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +114,28 @@ def mixture(spark: SparkSession, folder: str) -> DataFrame:
     taken = pieces.groupBy("row").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
     return sizes.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+
+
+def _vocabulary(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the quarter that is drawn."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def token_links(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies match in every document. ``vocabularies`` is the folder of
+    both files, by default the one that TOKENIZER_DIR names."""
+    return alignment.link_report(_table(spark, folder, "documents"), _vocabulary(VOCABULARY, vocabularies),
+                                 _vocabulary(PIECES, vocabularies))
+
+
+def token_file_index(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """Write all documents as files of token ids and return, as read from them, where each document
+    starts, its length and a checksum of its ids."""
+    path = f"{new_workspace(spark, 'token_files')}/files"
+    token_files.write_token_files(_table(spark, folder, "documents"), path,
+                                  _vocabulary(VOCABULARY, vocabularies), END_OF_DOCUMENT)
+    return token_files.read_token_files(spark, path)
