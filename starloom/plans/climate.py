@@ -11,12 +11,13 @@ for comparison, where same-named cities receive each other's keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import time as tf
 from starloom.functions.conform import truncate_to_bigint
 from starloom.operators.keys import dense_key
+from starloom.operators.nearest import nearest_place
 
 
 def city_keys(readings: DataFrame) -> DataFrame:
@@ -227,3 +228,27 @@ def name_clashes(readings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings"))
     return per_name.filter("countries > 1").withColumn(
         "readings_after_name_join", F.col("readings") * F.col("countries"))
+
+
+def _degrees(text: str, positive: str, negative: str, most: int) -> Column:
+    """``57.05N`` as a signed number; NULL in any other form or beyond ``most``."""
+    number = F.when(F.col(text).rlike(rf"^[0-9]+(\.[0-9]+)?[{positive}{negative}]\z"),
+                    F.col(text).substr(F.lit(1), F.length(text) - 1).cast("double"))
+    return F.when(number <= most, F.when(F.endswith(F.col(text), F.lit(negative)), -number).otherwise(number))
+
+
+def nearest_populated_place(readings: DataFrame, places: DataFrame) -> DataFrame:
+    """Each (City, Country, Latitude, Longitude) of the readings with the nearest place that has a
+    population, by great-circle distance; the largest one of equally near places. Cities without
+    valid coordinates stay, without a place."""
+    cities = readings.select("City", "Country", "Latitude", "Longitude").distinct().select(
+        "*", _degrees("Latitude", "N", "S", 90).alias("lat"), _degrees("Longitude", "E", "W", 180).alias("lon"))
+    populated = places.where((F.col("Population") > 0) & ~F.isnan("Population") & F.col("Latitude").between(-90, 90)
+                             & F.col("Longitude").between(-180, 180)).select(
+        F.col("AccentCity").alias("place"), F.col("Country").alias("place_code"), F.col("Population").alias("exact"),
+        F.col("Latitude").alias("lat"), F.col("Longitude").alias("lon"))
+    found = nearest_place(cities, populated, [-F.col("exact"), F.col("place_code"), F.col("place")])
+    return found.select(
+        F.col("City").alias("city"), F.col("Country").alias("country"), F.col("Latitude").alias("latitude"),
+        F.col("Longitude").alias("longitude"), "nearest.place", "nearest.place_code",
+        truncate_to_bigint("nearest.exact").alias("population"), "nearest.distance_km")

@@ -413,3 +413,34 @@ SELECT k.country, count(*) AS cities, count(p.n) AS cities_with_population,
        count(p.n) / count(*) AS covered_share
 FROM k LEFT JOIN p USING (city_key) GROUP BY k.country
 """
+
+
+def nearest_populated_place(spark: SparkSession, root: str) -> DataFrame:
+    """For every city of the temperature series, the nearest place of any country with a known
+    population. Completes cities that no place matches by name."""
+    return climate.nearest_populated_place(_readings(spark, root), tables.world_cities(spark, root))
+
+
+_DEGREES_SQL = """
+CASE WHEN regexp_full_match({c}, '[0-9]+(\\.[0-9]+)?[{signs}]') AND CAST({c}[:-2] AS DOUBLE) <= {most}
+     THEN CAST({c}[:-2] AS DOUBLE) * CASE WHEN {c}[-1] = '{minus}' THEN -1 ELSE 1 END END
+"""
+
+NEAREST_POPULATED_PLACE_SQL = f"""
+WITH c AS (SELECT DISTINCT City, Country, Latitude, Longitude,
+             {_DEGREES_SQL.format(c='Latitude', signs='NS', minus='S', most=90)} AS lat,
+             {_DEGREES_SQL.format(c='Longitude', signs='EW', minus='W', most=180)} AS lon
+           FROM city_temperatures),
+p AS (SELECT DISTINCT Country AS code, AccentCity AS place, Population AS n, Latitude AS lat, Longitude AS lon
+      FROM world_cities WHERE Population > 0 AND NOT isnan(Population)
+        AND Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180),
+d AS (SELECT c.*, p.code, p.place, p.n,
+             pow(sin(radians(c.lat - p.lat) / 2), 2)
+             + cos(radians(c.lat)) * cos(radians(p.lat)) * pow(sin(radians(c.lon - p.lon) / 2), 2) AS h
+      FROM c LEFT JOIN p ON c.lat IS NOT NULL AND c.lon IS NOT NULL),
+r AS (SELECT *, 2 * 6371 * asin(sqrt(least(h, 1))) AS km FROM d)
+SELECT City AS city, Country AS country, Latitude AS latitude, Longitude AS longitude, place,
+       code AS place_code, CAST(trunc(n) AS BIGINT) AS population, km AS distance_km
+FROM r QUALIFY row_number() OVER (PARTITION BY City, Country, Latitude, Longitude
+                                  ORDER BY round(km, 6), n DESC, code, place) = 1
+"""

@@ -9,6 +9,7 @@ results in plain SQL over the raw tables; the test suite compares both.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from starloom.operators.quality import (
     check_non_empty, constraint_report, duplicate_keys, non_empty_report,
 )
 from starloom.plans import music
+from starloom.plans.erasure import erase_users
 from starloom.session import new_workspace, shuffle_tasks
 from starloom.sinks.catalog import reset_tables
 from starloom.sinks.files import write_parquet, write_partitioned
@@ -282,6 +284,21 @@ LAKE_STAR_BUILD_SQL = _fact_sql(
     ", CAST(year(p.start_time) AS INTEGER) AS year, CAST(month(p.start_time) AS INTEGER) AS month")
 
 
+def user_erasure(spark: SparkSession, root: str, users: Sequence[int] = (77,),
+                 target: str | None = None) -> DataFrame:
+    """Erase chosen users from the stored lake star, as their owners may ask, and return the plays that
+    remain. Without the folder of a built star in ``target``, the star is built first."""
+    star = target
+    if star is None:
+        star = new_workspace(spark, "lake_star")
+        lake_star_build(spark, root, star)
+    erase_users(spark, star, users)
+    return spark.read.parquet(f"{star}/songplays")
+
+
+USER_ERASURE_SQL = f"SELECT * FROM ({LAKE_STAR_BUILD_SQL}) WHERE user_id IS DISTINCT FROM 77"
+
+
 def warehouse_star_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Recreate staging and star tables, then fill the fact with catalogue-matched plays."""
     activity, tracks = _inputs(spark, root)

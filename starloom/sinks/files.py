@@ -16,6 +16,7 @@ from starloom.functions.ids import bucket_of
 from starloom.session import shuffle_tasks
 
 BUCKET_COLUMN = "bucket"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for rows whose partition column is null
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -55,6 +56,20 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
     writer.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str], chosen: Sequence[tuple] = ()) -> None:
+    """Write ``df`` over its own partitions of a stored table, and empty the ``chosen`` ones, given as
+    tuples of ``by`` values, for which it has no rows. All others keep their files. ``df`` may read the
+    same table, as partitions are replaced after the whole job."""
+    spark = df.sparkSession
+    filled = {tuple(r) for r in df.select(*by).distinct().collect()}
+    if filled:
+        write_partitioned(df, path, by, dynamic=True)
+    empty = spark.createDataFrame([], df.drop(*by).schema)
+    for values in set(chosen) - filled:
+        folder = "/".join(f"{c}={NO_VALUE if v is None else v}" for c, v in zip(by, values))
+        write_parquet(empty, f"{path}/{folder}")
+
+
 def write_csv_quoted(df: DataFrame, path: str, header: bool = True, sep: str = ",",
                      quote_all: bool = True) -> None:
     """CSV with a header line, every field quoted and inner quotes doubled.
