@@ -4,8 +4,11 @@ the raw tables; the test suite compares both."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.plans import recommend
 from starloom.plans import reports as plans
 from starloom.session import new_workspace
 from starloom.sinks.files import reload_staging
@@ -286,3 +289,8 @@ SELECT CAST(make_timestamp(t * 1000) AS DATE) AS activity_date, n AS peak_plays,
 FROM r WHERE starts = 1
 QUALIFY row_number() OVER (PARTITION BY activity_date ORDER BY n DESC, t) = 1
 """
+
+
+def song_recommendations(spark: SparkSession, root: str, before: _dt.date = _dt.date(2025, 1, 1)) -> DataFrame:
+    """Ten songs for each user that the user has not heard yet, learned from all plays before a day."""
+    return recommend.recommend_songs(_activity(spark, root), tables.tracks(spark, root), before)
