@@ -18,7 +18,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 # The split of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KEPT_LETTERS = 6_000_000  # letters of the words whose ids a worker keeps at hand
+KEPT_LETTERS = 3_000_000  # letters of the words whose ids a worker keeps at hand
 
 _WIDE_SPACE = re.compile(r"\s (?:\s|\Z)").search  # white space that a vocabulary reads as one run
 _AT_SPACE = re.compile(r"(?<=\S) (?=\S)").split
