@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.rows import with_row
+from starloom.llm.rows import beside_row, spare_name, with_row
 from starloom.llm.text_arrays import Words, chunks, hash_words, mix, split_words
 from starloom.session import checkpoint_root
 
@@ -297,7 +297,7 @@ def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch):
             texts = part.column("text").to_pylist()
-            for i, spans in enumerate(part.column("spans").to_pylist()):
+            for i, spans in enumerate(part.columns[-1].to_pylist()):
                 if spans:
                     out, at = [], 0
                     for a, b, kind in sorted((s["start"], s["end"], s["kind"]) for s in spans):
@@ -306,14 +306,14 @@ def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         at = max(at, b)
                     texts[i] = "".join(out) + texts[i][at:]
             place = part.schema.get_field_index("text")
-            yield part.set_column(place, "text", pa.array(texts, pa.string())).drop_columns(["spans"])
+            yield part.set_column(place, "text", pa.array(texts, pa.string())).drop_columns(part.schema.names[-1:])
 
 
 def sanitise(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
     """``docs`` with personal data and revealing terms replaced by their kind in brackets. All rows
     and columns stay; ``n_chars``, where present, is counted anew."""
-    spans = (find_disclosures(docs, threshold).select(
-        F.col("row").alias("_row"), F.concat("base", "terms").alias("spans")).where(F.size("spans") > 0))
-    clean = (with_row(docs, "_at").join(spans, F.col("_at") == F.col("_row"), "left")
-             .select(*docs.columns, "spans").mapInArrow(_redact, docs.schema))
+    spans = (find_disclosures(docs, threshold).select("row", F.concat("base", "terms").alias("spans"))
+             .where(F.size("spans") > 0))
+    clean = (beside_row(docs).join(spans, "row", "left")
+             .select("doc.*", F.col("spans").alias(spare_name(docs, "spans"))).mapInArrow(_redact, docs.schema))
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.rows import running_total, with_row
+from starloom.llm.rows import beside_row, running_total, spare_name, with_row
 from starloom.llm.text_arrays import chunks, split_words
 from starloom.session import checkpoint_root
 
@@ -156,7 +156,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batch):
             words = split_words(part.column("text"))
             texts = []
-            for i, spans in enumerate(part.column("spans").to_pylist()):
+            for i, spans in enumerate(part.columns[-1].to_pylist()):
                 at, kept = words.bounds[i], []
                 for s in sorted((s["from_word"], s["to_word"]) for s in spans):
                     if kept and kept[-1][1] == s[0]:
@@ -169,7 +169,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     texts.append("\n".join(words.data[words.begin[at + a]:words.end[at + b - 1]]
                                            .tobytes().decode() for a, b in kept))
             place = part.schema.get_field_index("text")
-            yield part.set_column(place, "text", pa.array(texts, pa.string())).drop_columns(["spans"])
+            yield part.set_column(place, "text", pa.array(texts, pa.string())).drop_columns(part.schema.names[-1:])
 
 
 def mix_documents(docs: DataFrame, weights: Callable[[list[str | None]], list[float]], share: float,
@@ -178,9 +178,8 @@ def mix_documents(docs: DataFrame, weights: Callable[[list[str | None]], list[fl
     all columns of ``docs`` and the words taken as ``text`` (a wholly taken text is unchanged).
     ``n_chars``, where present, is counted anew."""
     _, pieces = plan_mixture(docs, weights, share, seed)
-    spans = pieces.groupBy(F.col("row").alias("_row"), "pass").agg(
+    spans = pieces.groupBy("row", "pass").agg(
         F.collect_list(F.struct("from_word", "to_word")).alias("spans"))
-    joined = (with_row(docs, "_at").join(spans, F.col("_at") == F.col("_row"))
-              .select(*docs.columns, "spans"))
+    joined = beside_row(docs).join(spans, "row").select("doc.*", F.col("spans").alias(spare_name(docs, "spans")))
     mixed = joined.mapInArrow(_cut, docs.schema)
     return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
-from starloom.llm.rows import with_row
+from starloom.llm.rows import beside_row, with_row
 from starloom.llm.text_arrays import chunks, hash_words, mix, split_words
 from starloom.session import checkpoint_root
 
@@ -275,5 +275,5 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, all columns unchanged."""
-    kept = find_near_duplicates(docs, similarity).where("first").select(F.col("row").alias("_row"))
-    return with_row(docs, "_at").join(kept, F.col("_at") == F.col("_row")).select(*docs.columns)
+    kept = find_near_duplicates(docs, similarity).where("first").select("row")
+    return beside_row(docs).join(kept, "row").select("doc.*")

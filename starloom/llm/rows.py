@@ -9,12 +9,31 @@ BUCKETS = 1024
 
 
 def with_row(docs: DataFrame, name: str = "row") -> DataFrame:
-    """Tell rows apart by their position in the stored table, also where ids repeat or are null.
+    """Number rows by their file and their place in it, also where ids repeat or are null.
 
-    ``docs`` must be a table read from storage (possibly filtered or projected), so that every
-    read and every retried task sees the same rows at the same positions.
-    """
-    return docs.select("*", F.monotonically_increasing_id().alias(name))
+    ``docs`` must be a table read from Parquet files (possibly filtered or projected). A row then has
+    the same number in every scan, however Spark cuts the files into tasks. Each file counts on from a
+    62-bit hash of its path; that two of 100,000 files with a million rows each share numbers has a
+    chance of one in 500."""
+    return docs.select("*", _row(docs).alias(name))
+
+
+def beside_row(docs: DataFrame) -> DataFrame:
+    """The same number as ``row``, beside all columns of ``docs`` in a struct ``doc``, so that their
+    names can't clash with others."""
+    return docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), _row(docs).alias("row"))
+
+
+def _row(docs: DataFrame) -> Column:
+    file = docs.metadataColumn("_metadata")
+    return F.shiftrightunsigned(F.xxhash64(file["file_path"]), 2) + file["row_index"]
+
+
+def spare_name(docs: DataFrame, name: str) -> str:
+    """``name``, or the next longer one that no column of ``docs`` has."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
 
 
 def running_total(df: DataFrame, group: Column, value: Column, key: list[str], name: str,
