@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 
 from starloom.llm.rows import beside_row, spare_name, with_row
 from starloom.llm.text_arrays import Words, chunks, hash_words, mix, split_words
-from starloom.session import checkpoint_root
+from starloom.session import checkpoint_root, shuffle_tasks
 
 KINDS = ("email", "ip", "card", "phone")
 DISCLOSURE = 0.8
 SURROUNDINGS = 4  # words on either side of a term; where they are the same, a passage was copied
 FILTER_BITS = 1 << 23  # fixed size; a fuller filter lets more other words through, never fewer
+SLICES = 64  # one of so many shows which terms are too common to reveal anything
 HELD_TERMS = 1 << 21  # words that a task holds before it sums them up
 SENT_ROWS = 1 << 20  # a table of up to so many rows goes to every task instead of being shuffled
 
@@ -228,6 +229,12 @@ def _sent(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= SENT_ROWS else table
 
 
+def _count_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """In how many of ``texts`` each of ``terms``, and now and then another word, is ``seen``."""
+    return (texts.select("text").mapInArrow(_term_counter(_filter_of(terms)), "term long, n long")
+            .groupBy("term").agg(F.sum("n").alias("seen")))
+
+
 def _revealing_terms(texts: DataFrame, found: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """``term`` and ``group`` of all revealing terms, with ``mostly`` where a term is seen more often
     with the group than without; and each ``row`` with the groups of entities that it mentions."""
@@ -255,9 +262,15 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, threshold: float) -> tu
     information = -F.log(chance)
     hits = F.col("different") - 1
     possible = pairs.where((hits > 0) & (information > 0) & (hits * information >= needed)).checkpoint()
-    seen = (texts.join(once, "row", "left_semi").select("text")
-            .mapInArrow(_term_counter(_filter_of(possible)), "term long, n long")
-            .groupBy("term").agg(F.sum("n").alias("seen")))
+    different = texts.join(once, "row", "left_semi")
+    # A term seen more often than ``most`` can't reach the threshold. Common words pass it within a
+    # small slice of the texts already, and needn't be counted in all of them.
+    most = possible.groupBy("term").agg(F.max(F.col("together") * F.exp((1 - threshold) * information)).alias("most"))
+    parts = max(1, shuffle_tasks(texts.sparkSession) // SLICES)
+    common = (_count_terms(different.where(F.pmod(F.xxhash64("row"), F.lit(SLICES)) == 0).coalesce(parts), possible)
+              .join(most, "term").where(F.col("seen") > F.col("most") * (1 + 1e-9)).select("term"))
+    possible = possible.join(common, "term", "left_anti").checkpoint()
+    seen = _count_terms(different, possible)
     misses = F.col("seen") - F.col("together")
     evidence = hits * F.log(hits / (hits + misses) / chance) + F.when(
         misses > 0, misses * F.log(misses / (hits + misses) / (1 - chance))).otherwise(0.0)
