@@ -39,11 +39,10 @@ def non_empty_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return table_counts(tables).withColumn("passed", F.col("rows") > 0)
 
 
-def check_non_empty(tables: Mapping[str, DataFrame]) -> list[tuple[str, int]]:
+def require_rows(tables: Mapping[str, DataFrame]) -> None:
     """Fail at the first table, in the given order, that cannot be read or has no rows.
 
-    Each table is probed with ``isEmpty`` (a ``LIMIT 1`` job), so an empty or broken table
-    stops the run before anything else is counted.
+    Each table is probed with ``isEmpty`` (a ``LIMIT 1`` job); none is counted.
     """
     for name, df in tables.items():
         try:
@@ -53,6 +52,11 @@ def check_non_empty(tables: Mapping[str, DataFrame]) -> list[tuple[str, int]]:
                 from exc
         if empty:
             raise DataQualityError(f"data quality check failed: {name} returned no rows")
+
+
+def check_non_empty(tables: Mapping[str, DataFrame]) -> list[tuple[str, int]]:
+    """``require_rows``, then the name and row count of every table."""
+    require_rows(tables)
     return [(r["table_name"], r["rows"]) for r in table_counts(tables).collect()]
 
 

@@ -21,7 +21,7 @@ from starloom.functions.conform import activity_violation, type_activity, type_c
 from starloom.operators import match
 from starloom.operators.merge import insert_ignore, upsert_columns
 from starloom.operators.quality import (
-    check_non_empty, constraint_report, duplicate_keys, non_empty_report,
+    constraint_report, duplicate_keys, non_empty_report, require_rows,
 )
 from starloom.plans import music
 from starloom.plans.erasure import erase_users
@@ -406,7 +406,7 @@ def hourly_star_load(spark: SparkSession, root: str, prefix: str = "log_data/",
     activity, tracks = _inputs(spark, root)
     out = target or new_workspace(spark, "hourly_star")
     tables_out = build_hourly_star(spark, activity, tracks, prefix, out)
-    check_non_empty(tables_out)
+    require_rows(tables_out)
     return tables_out["songplays"]
 
 
@@ -497,7 +497,7 @@ def star_non_empty_check(spark: SparkSession, root: str) -> DataFrame:
     activity, tracks = _inputs(spark, root)
     out = new_workspace(spark, "checked_star")
     built = build_hourly_star(spark, activity, tracks, None, out)
-    check_non_empty(built)
+    require_rows(built)
     return non_empty_report(built)
 
 

@@ -49,3 +49,12 @@ def write_next(df: DataFrame, root: str, version: int | None = None) -> int:
     done = spark.range(1).select(F.lit(version).cast("int").alias(VERSION))
     done.coalesce(1).write.mode("append").parquet(f"{root}/{WRITTEN}")
     return version
+
+
+def release_version(spark: SparkSession, root: str, version: int) -> None:
+    """Empty a version that a later one has replaced, so that its rows no longer take up space. Call it
+    when no reader of that version is left; the current one can't be released."""
+    if version == current_version(spark, root):
+        raise ValueError(f"version {version} is the current one")
+    old = spark.read.parquet(f"{root}/{VERSION}={version}")
+    spark.createDataFrame([], old.schema).write.mode("overwrite").parquet(f"{root}/{VERSION}={version}")

@@ -10,7 +10,7 @@ from starloom.operators import match
 from starloom.plans import music
 from starloom.schemas import struct_of
 from starloom.sinks.files import write_parquet
-from starloom.sinks.versioned import current_version, read_current, write_next
+from starloom.sinks.versioned import current_version, read_current, release_version, write_next
 from starloom.streaming.source import (
     EVENT_DATE, append_by_date, batch_dates, read_or_empty, run_available, stored_dates,
 )
@@ -85,7 +85,12 @@ class PlayStarLoad:
             run_available(stream, self.fold, checkpoint)
         finally:
             self.catalogue.unpersist()
-        write_next(self._user_summaries(), f"{self.target}/user_summaries")
+        batches, summaries = self._batches(), f"{self.target}/user_summaries"
+        merged = write_next(self._user_summaries(), summaries)
+        # The new summaries hold all that the batches and the last version did.
+        if merged > 1:
+            release_version(self.spark, summaries, merged - 1)
+        write_parquet(self.spark.createDataFrame([], USER_PARTIALS), batches)
         write_parquet(self.users(), f"{self.target}/users")
 
     def _batches(self) -> str:

@@ -215,4 +215,8 @@ SCHEMAS = {
         "null_keys bigint, missing_keys bigint"
     ),
     "song_transitions": "from_song_id string, to_song_id string, transitions bigint, sessions bigint",
+    "nearest_populated_place": (
+        "city string, country string, latitude string, longitude string, place string, "
+        "place_code string, population bigint, distance_km double"
+    ),
 }

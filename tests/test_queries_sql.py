@@ -45,7 +45,7 @@ JOBS = [
     (reports, "catalogue_match_rate", ()), (climate, "city_population_coverage", ()),
     (reports, "user_retention_by_first_week", ()), (reports, "song_transitions", ()),
     (reports, "listening_dashboard", ()), (reports, "peak_concurrent_plays", ()),
-    (checks, "star_reference_check", ()),
+    (checks, "star_reference_check", ()), (climate, "nearest_populated_place", ()),
 ]
 
 

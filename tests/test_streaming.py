@@ -57,6 +57,10 @@ def test_stream_restarts_equal_one_batch(spark, scratch):
         for n, job in enumerate((star, dedup, hourly)):
             job.run(arriving_activity(spark, f"{scratch}/landing/*"), f"{scratch}/ck{n}")
 
+    # Summaries that a later run has merged take up no space.
+    assert spark.read.parquet(f"{scratch}/star/user_summaries/version=*").count() == 2
+    assert spark.read.parquet(f"{scratch}/star/user_batches/after=*").isEmpty()
+
     plays = sorted((r["session_id"], r["item_in_session"], r["song_id"])
                    for r in star.songplays().collect())
     assert plays == [(1, 0, "S1"), (1, 1, None), (3, 0, "S1"), (4, 0, "S1"), (9, 0, "S1")]
