@@ -32,7 +32,7 @@ from starloom.session import checkpoint_root
 KINDS = ("email", "ip", "card", "phone")
 DISCLOSURE = 0.8
 SURROUNDINGS = 4  # words on either side of a term; where they are the same, a passage was copied
-FILTER_BITS = 1 << 23  # fixed size; a fuller filter lets more other words through, never fewer
+FILTER_BITS = 1 << 26  # fixed size; a fuller filter lets more other words through, never fewer
 HELD_TERMS = 1 << 21  # words that a task holds before it sums them up
 SENT_ROWS = 1 << 20  # a table of up to so many rows goes to every task instead of being shuffled
 
@@ -176,7 +176,8 @@ def _filter_of(terms: DataFrame) -> np.ndarray:
 
 
 def _passing(allowed: np.ndarray, value: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(allowed[(value % np.uint64(FILTER_BITS)).astype(np.int64)])
+    cell = (value % np.uint64(FILTER_BITS)).astype(np.int64)
+    return np.flatnonzero(allowed[cell >> 3] & (128 >> (cell & 7)))
 
 
 def _term_counter(terms: np.ndarray):
@@ -186,12 +187,12 @@ def _term_counter(terms: np.ndarray):
         return pa.record_batch({"term": pa.array(term), "n": pa.array(n, pa.int64())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        allowed, held = np.unpackbits(terms), []
+        held = []
         for batch in batches:
             for part in chunks(batch):
                 words = _terms(part.column("text"))
                 value = hash_words(words)
-                hit = _passing(allowed, value)
+                hit = _passing(terms, value)
                 seen = np.unique(np.stack([words.doc[hit].astype(np.int64), value[hit].view(np.int64)]), axis=1)
                 held.append(seen[1])
                 if sum(map(len, held)) >= HELD_TERMS:
@@ -204,13 +205,12 @@ def _term_counter(terms: np.ndarray):
 def _term_finder(terms: np.ndarray):
     """Every place outside an entity of the words that the filter of revealing terms lets through."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        allowed = np.unpackbits(terms)
         for batch in batches:
             for part in chunks(batch):
                 texts = part.column("text")
                 words = _terms(texts)
                 value = hash_words(words)
-                hit = _passing(allowed, value)
+                hit = _passing(terms, value)
                 spans = [[] for _ in range(len(texts))]
                 for i in np.unique(words.doc[hit]).tolist():
                     spans[i] = find_entities(texts[i].as_py())
