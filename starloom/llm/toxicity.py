@@ -12,11 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.rows import with_row
 from starloom.llm.text_arrays import chunks, hash_beginnings, split_words
+from starloom.session import checkpoint_root
 
 WINDOW, STRIDE = 32, 16
 HIDDEN = 8
@@ -210,9 +212,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column) -> Data
     """
     spark = docs.sparkSession
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-    taught = docs.where(training).select("doc_id", "text").join(known, "doc_id")
+    lessons = with_row(docs.where(training).select("doc_id", "text")).select("row", "doc_id", "text")
+    checkpoint_root(spark)
+    marked = lessons.select("row", "doc_id").join(known, "doc_id").checkpoint()
     totals = np.zeros(2)
-    for r in taught.groupBy("label").count().collect():
+    for r in marked.groupBy("label").count().collect():
         totals[r["label"]] = r["count"]
     share = float(totals[1] / totals.sum()) if totals.sum() else 0.0
     texts = with_row(docs.select("doc_id", "text")).select("row", "doc_id", "text")
@@ -220,15 +224,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column) -> Data
         return texts.select("row", "doc_id", F.lit(share).alias("score"))
 
     counts = np.zeros((2, CELLS * len(BEGINNINGS)))
-    found = (taught.select("text", "label").mapInArrow(_count, "cell long, clean long, toxic long")
+    found = (lessons.select("row", "text").join(marked.select("row", "label"), "row")
+             .select("text", "label").mapInArrow(_count, "cell long, clean long, toxic long")
              .groupBy("cell").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
     cell = found.column("cell").to_numpy()
     counts[0, cell], counts[1, cell] = found.column("clean").to_numpy(), found.column("toxic").to_numpy()
 
     xs, masks, starts, ys = [], [], [], []
+    chosen = [marked.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "row")
+              .limit(SAMPLE_TEXTS).select("row", "label") for label in (0, 1)]
+    samples = (lessons.select("row", "text").join(F.broadcast(chosen[0].union(chosen[1])), "row")
+               .toArrow().sort_by("row"))
     for label in (0, 1):
-        sample = (taught.where(F.col("label") == label).select("doc_id", "text")
-                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS).toArrow())
+        sample = samples.filter(pc.equal(samples.column("label"), label))
         for part in (p for b in sample.to_batches() for p in chunks(b)):
             cells, bounds = _cells(part.column("text"))
             for a, b in zip(bounds[:-1], bounds[1:]):
