@@ -44,6 +44,49 @@ def value_changes(
         .withColumn(next_name, F.col(value)).drop("_blk", "_first", "_last", "_same")
 
 
+def neighbour_pairs(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, block: Column) -> DataFrame:
+    """``group``, ``from_value`` and ``to_value`` for each row and the next one of its group in ``order``.
+
+    ``block`` must be non-decreasing along ``order``. Rows are ordered within (group, block) in
+    parallel; only the first and last value of each block meet those of the group's other blocks.
+    """
+    blocks = df.select(*group, block.alias("_blk"), F.struct(*order).alias("_at"), F.struct(value).alias("_v"))
+    inner = Window.partitionBy(*group, "_blk").orderBy("_at")
+    inside = blocks.select(*group, F.lag("_v").over(inner).alias("_from"), F.col("_v").alias("_to"))
+    ends = blocks.groupBy(*group, "_blk").agg(F.min_by("_v", "_at").alias("_to"), F.max_by("_v", "_at").alias("_last"))
+    across = ends.select(*group, F.lag("_last").over(Window.partitionBy(*group).orderBy("_blk")).alias("_from"), "_to")
+    return inside.union(across).filter(F.col("_from").isNotNull()).select(
+        *group, F.col(f"_from.{value}").alias("from_value"), F.col(f"_to.{value}").alias("to_value"))
+
+
+def as_of(df: DataFrame, states: DataFrame, group: Sequence[str], order: Sequence[str],
+          block: Column | None = None) -> DataFrame:
+    """Each row of ``df`` with the latest row of ``states`` of its group that is not after it.
+
+    Both tables have the columns ``group`` and ``order``; the latter must not be NULL. ``held`` is a
+    struct of the other columns of ``states``, NULL where none precedes the row. Rows meet states only
+    within one ``block`` (default: the day of the first order column read as epoch milliseconds), and
+    each block starts with the state carried over from the group's earlier ones, so a group with most
+    of the rows is spread over many tasks.
+    """
+    if block is None:
+        block = F.floor(F.col(order[0]) / F.lit(DAY_MS))
+    at = F.struct(*order).alias("_at")
+    facts = df.select(*group, block.alias("_blk"), at, F.struct(*df.columns).alias("_row"))
+    held = F.struct(*[c for c in states.columns if c not in (*group, *order)]).alias("held")
+    begun = states.select(*group, block.alias("_blk"), at, held)
+    ends = begun.groupBy(*group, "_blk").agg(F.max_by("held", "_at").alias("held"))
+    starts = facts.select(*group, "_blk").distinct().join(ends, [*group, "_blk"], "full")
+    earlier = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = starts.select(*group, "_blk", F.last("held", True).over(earlier).alias("held"))
+    # NULL sorts first: the carried state, then at equal places the state before the row.
+    so_far = Window.partitionBy(*group, "_blk").orderBy("_at", F.col("_row").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    together = facts.unionByName(begun, True).unionByName(carried, True)
+    return together.select("_row", F.last("held", True).over(so_far).alias("held")).filter(
+        F.col("_row").isNotNull()).select("_row.*", "held")
+
+
 def rank_desc_within(df: DataFrame, group: Sequence[str], value: str,
                      name: str = "rank") -> DataFrame:
     """``1 + number of rows in the same group with a greater value`` (ties share a rank).

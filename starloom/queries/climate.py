@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.operators.quality import duplicate_keys, fill_counts, table_counts
 from starloom.plans import climate
+from starloom.plans import temperature_breaks as breaks
 from starloom.session import new_workspace
 from starloom.sinks.files import write_concatenated_json, write_parquet
 from starloom.sources import tables
@@ -444,3 +445,8 @@ SELECT City AS city, Country AS country, Latitude AS latitude, Longitude AS long
 FROM r QUALIFY row_number() OVER (PARTITION BY City, Country, Latitude, Longitude
                                   ORDER BY round(km, 6), n DESC, code, place) = 1
 """
+
+
+def temperature_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """The years in which a city's temperature leaves its steady trend."""
+    return breaks.temperature_breaks(_readings(spark, root))

@@ -8,8 +8,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import recommend
+from starloom.plans import central_songs as centrality
+from starloom.plans import link_suggestions, recommend
 from starloom.plans import reports as plans
+from starloom.plans import user_history as history
 from starloom.session import new_workspace
 from starloom.sinks.files import reload_staging
 from starloom.sources import tables
@@ -294,3 +296,38 @@ QUALIFY row_number() OVER (PARTITION BY activity_date ORDER BY n DESC, t) = 1
 def song_recommendations(spark: SparkSession, root: str, before: _dt.date = _dt.date(2025, 1, 1)) -> DataFrame:
     """Ten songs for each user that the user has not heard yet, learned from all plays before a day."""
     return recommend.recommend_songs(_activity(spark, root), tables.tracks(spark, root), before)
+
+
+def user_history_build(spark: SparkSession, root: str) -> DataFrame:
+    """Store every version of each user with its period; return the plays with the version that held."""
+    activity = _activity(spark, root)
+    stored = reload_staging(history.user_history(activity),
+                            f"{new_workspace(spark, 'user_history')}/user_history")
+    return history.versions_of_plays(activity, stored)
+
+
+USER_HISTORY_BUILD_SQL = """
+WITH e AS (SELECT DISTINCT sessionId, itemInSession, ts, CAST(userId AS BIGINT) AS user_id, page, level,
+                  {'f': firstName, 'l': lastName, 'g': gender, 'v': level} AS state
+           FROM activity_log WHERE userId <> ''),
+     marked AS (SELECT *, CASE WHEN row_number() OVER w > 1 AND lag(state) OVER w IS NOT DISTINCT FROM state
+                               THEN 0 ELSE 1 END AS begins
+                FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession)),
+     numbered AS (SELECT *, CAST(sum(begins) OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession) AS INT)
+                            AS version FROM marked),
+     versions AS (SELECT user_id, version, min(ts) AS valid_from,
+                         lead(min(ts)) OVER (PARTITION BY user_id ORDER BY version) AS valid_to
+                  FROM numbered GROUP BY user_id, version)
+SELECT sessionId AS session_id, itemInSession AS item_in_session, ts, user_id, version, valid_from, valid_to, level
+FROM numbered JOIN versions USING (user_id, version) WHERE page = 'NextSong'
+"""
+
+
+def central_songs(spark: SparkSession, root: str) -> DataFrame:
+    """How central each song is to listening, from which songs lead to which."""
+    return centrality.central_songs(_activity(spark, root))
+
+
+def catalogue_link_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The most similar track for each song that was played but isn't in the catalogue as written."""
+    return link_suggestions.suggest_links(_activity(spark, root), tables.tracks(spark, root))

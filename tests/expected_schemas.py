@@ -219,4 +219,8 @@ SCHEMAS = {
         "city string, country string, latitude string, longitude string, place string, "
         "place_code string, population bigint, distance_km double"
     ),
+    "user_history_build": (
+        "session_id bigint, item_in_session bigint, ts bigint, user_id bigint, version int, "
+        "valid_from bigint, valid_to bigint, level string"
+    ),
 }

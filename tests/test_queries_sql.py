@@ -46,6 +46,7 @@ JOBS = [
     (reports, "user_retention_by_first_week", ()), (reports, "song_transitions", ()),
     (reports, "listening_dashboard", ()), (reports, "peak_concurrent_plays", ()),
     (checks, "star_reference_check", ()), (climate, "nearest_populated_place", ()),
+    (reports, "user_history_build", ()),
 ]
 
 
