@@ -33,6 +33,7 @@ KINDS = ("email", "ip", "card", "phone")
 DISCLOSURE = 0.8
 SURROUNDINGS = 4  # words on either side of a term; where they are the same, a passage was copied
 FILTER_BITS = 1 << 26  # fixed size; a fuller filter lets more other words through, never fewer
+WITNESSES = 16  # one in so many texts without entities shows early which words are common anyway
 HELD_TERMS = 1 << 21  # words that a task holds before it sums them up
 SENT_ROWS = 1 << 20  # a table of up to so many rows goes to every task instead of being shuffled
 
@@ -136,14 +137,16 @@ _SPAN = "struct<kind:string,start:int,end:int>"
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Entities of every text; for texts that have any, also hashes of the entities, of their kinds
-    and of the other words, each once and with a hash of what surrounds it first."""
+    and of the other words, each once and with a hash of what surrounds it first. One in ``WITNESSES``
+    of the other texts tells its words too."""
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     for batch in batches:
         for part in chunks(batch):
             texts = [t or "" for t in part.column("text").to_pylist()]
             spans = [find_entities(t) for t in texts]
             entities, terms, around = ([[] for _ in texts] for _ in range(3))
-            some = [i for i, found in enumerate(spans) if found]
+            digests = part.column("digest").to_pylist()
+            some = [i for i, found in enumerate(spans) if found or digests[i] % WITNESSES == 0]
             if some:
                 column = part.column("text").take(pa.array(some))
                 words = _terms(column)
@@ -156,7 +159,8 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     around[i] = near[inside][free[inside]][at]
                     keys = {kind for kind, _, _ in spans[i]} | {
                         "=" + re.sub(r"\s", "_", texts[i][a:b]) for _, a, b in spans[i]}
-                    entities[i] = hash_words(split_words(pa.array(sorted(keys)), lower=True)).view(np.int64)
+                    entities[i] = hash_words(split_words(
+                        pa.array(sorted(keys), pa.string()), lower=True)).view(np.int64)
             yield pa.record_batch({
                 "row": part.column("row"), "doc_id": part.column("doc_id"), "digest": part.column("digest"),
                 "base": pa.array([[dict(zip(("kind", "start", "end"), s)) for s in x] for x in spans], span),
@@ -254,7 +258,14 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, threshold: float) -> tu
     chance = F.col("mentions") / rows
     information = -F.log(chance)
     hits = F.col("different") - 1
-    possible = pairs.where((hits > 0) & (information > 0) & (hits * information >= needed)).checkpoint()
+    possible = pairs.where((hits > 0) & (information > 0) & (hits * information >= needed))
+
+    # A term over this limit is too common to reveal the entity. Most are over it in the texts whose
+    # words are known already, so only few have to be counted in all texts.
+    limit = F.col("together") * F.exp((1 - threshold) * information) * (1 + 1e-9)
+    known = (found.join(once, "row", "left_semi").select(F.explode("terms").alias("term"))
+             .groupBy("term").agg(F.count("*").alias("known")))
+    possible = possible.join(known, "term").where(F.col("known") <= limit).drop("known").checkpoint()
     seen = (texts.join(once, "row", "left_semi").select("text")
             .mapInArrow(_term_counter(_filter_of(possible)), "term long, n long")
             .groupBy("term").agg(F.sum("n").alias("seen")))
