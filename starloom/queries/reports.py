@@ -9,7 +9,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import central_songs as centrality
-from starloom.plans import link_suggestions, recommend
+from starloom.plans import link_suggestions, recommend, return_forecast
 from starloom.plans import reports as plans
 from starloom.plans import user_history as history
 from starloom.session import new_workspace
@@ -331,3 +331,8 @@ def central_songs(spark: SparkSession, root: str) -> DataFrame:
 def catalogue_link_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """The most similar track for each song that was played but isn't in the catalogue as written."""
     return link_suggestions.suggest_links(_activity(spark, root), tables.tracks(spark, root))
+
+
+def listener_return_forecast(spark: SparkSession, root: str, day: _dt.date = _dt.date(2025, 1, 1)) -> DataFrame:
+    """The probability that each listener plays a song in the week from ``day``."""
+    return return_forecast.forecast_returns(_activity(spark, root), day)
