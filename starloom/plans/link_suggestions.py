@@ -40,6 +40,11 @@ def _similarity(x: str, y: str) -> Column:
     return both / (F.size(x) + F.size(y) - both)
 
 
+def _sizes_allow(x: str, y: str, least: float) -> Column:
+    """Whether two sets could be similar enough by their sizes alone, which is quick to tell."""
+    return F.least(F.size(x), F.size(y)) >= least * F.greatest(F.size(x), F.size(y)) - 1e-9
+
+
 def suggest_links(activity: DataFrame, tracks: DataFrame, least: float = 0.7) -> DataFrame:
     """Per unmatched (song, artist): its plays, the most similar track and the similarity, which is the
     lesser of title and artist name. Pairs without a track of at least ``least`` are left out."""
@@ -51,7 +56,7 @@ def suggest_links(activity: DataFrame, tracks: DataFrame, least: float = 0.7) ->
         F.min(F.struct("song_id", "title", "artist_name")).alias("track"))
     left = _prepared(plays.select("s", "a").distinct(), least)
     right = _prepared(known, least).select("ks", "ka", "track", F.col("ss").alias("ts"), F.col("sa").alias("ta"))
-    near = (left.join(right, ["ks", "ka"])
+    near = (left.join(right, ["ks", "ka"]).where(_sizes_allow("ss", "ts", least) & _sizes_allow("sa", "ta", least))
             .select("s", "a", "track", F.least(_similarity("ss", "ts"), _similarity("sa", "ta")).alias("similarity"))
             .where(F.col("similarity") >= least)
             .groupBy("s", "a").agg(F.min(F.struct((-F.col("similarity")).alias("far"), "track")).alias("best")))
