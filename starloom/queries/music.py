@@ -25,9 +25,9 @@ from starloom.operators.quality import (
 )
 from starloom.plans import music
 from starloom.plans.erasure import erase_users
-from starloom.session import new_workspace, shuffle_tasks
+from starloom.session import new_workspace
 from starloom.sinks.catalog import reset_tables
-from starloom.sinks.files import write_parquet, write_partitioned
+from starloom.sinks.files import write_parquet, write_partitioned, write_small_partitions
 from starloom.sinks.versioned import read_current, write_next
 from starloom.sources import files as srcfiles
 from starloom.sources import tables
@@ -257,9 +257,7 @@ def lake_star_build(spark: SparkSession, root: str, target: str | None = None) -
     songs are partitioned by (year, artist_id), time and songplays by (year, month)."""
     activity, tracks = _inputs(spark, root)
     out = target or new_workspace(spark, "lake_star")
-    # One directory per (year, artist): many small partitions, written by many tasks.
-    write_partitioned(music.songs_distinct(tracks), f"{out}/songs", ["year", "artist_id"],
-                      tasks=shuffle_tasks(spark))
+    write_small_partitions(music.songs_distinct(tracks), f"{out}/songs", ["year", "artist_id"])
     write_parquet(music.artists_distinct(tracks), f"{out}/artists")
     plays = music.staged_plays(activity)
     write_parquet(music.users_distinct(plays), f"{out}/users")

@@ -7,7 +7,8 @@ still writing few files per partition directory.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,73 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
     writer.parquet(path)
 
 
+def write_small_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Replace a table whose partition columns have very many values with a few rows each.
+
+    Spark's local file system may start a process for each folder and file to set its permissions, which
+    takes far longer than writing a few rows. In a shared folder (``file:``), tasks therefore write the
+    files themselves. Each takes its final name when it is complete, and a repeated task replaces
+    what it had written. Other stores are written by Spark.
+    """
+    spark = df.sparkSession
+    tasks = shuffle_tasks(spark)
+    if not path.startswith("file:"):
+        write_partitioned(df, path, by, tasks=tasks)
+        return
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    none = spark.createDataFrame([], df.schema)
+    none.write.mode("overwrite").option(marker, "false").partitionBy(*by).parquet(path)
+    values = [F.coalesce(F.nullif(F.col(c).cast("string"), F.lit("")), F.lit(NO_VALUE)) for c in by]
+    laid = df.repartition(tasks, *by).select(F.array(*values).alias("_values"), *df.drop(*by).columns)
+    codec = spark.conf.get("spark.sql.parquet.compression.codec")
+    write = _folder_writer("/" + path.removeprefix("file:").lstrip("/"), list(by), codec, uuid.uuid4().hex)
+    laid.sortWithinPartitions("_values").mapInArrow(write, "folders long").write.format("noop").mode("overwrite").save()
+    none.write.mode("append").partitionBy(*by).parquet(path)  # marks the table as complete
+
+
+def _folder_writer(root: str, by: list[str], codec: str, run: str):
+    """A function for ``mapInArrow`` that writes rows, sorted by ``_values``, to one file for each folder."""
+
+    def write(batches: Iterator) -> Iterator:
+        import os
+        import re
+        from itertools import groupby
+
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyspark import TaskContext
+
+        task = TaskContext.get()
+        name = f"part-{task.partitionId():05d}-{run}.parquet"
+        current, writer, folder, folders = None, None, "", 0
+        unfinished = f".{task.taskAttemptId()}-{name}"
+
+        def finish() -> None:
+            writer.close()
+            os.replace(f"{folder}/{unfinished}", f"{folder}/{name}")
+
+        for batch in batches:
+            rows, start = batch.drop_columns(["_values"]), 0
+            for values, same in groupby(batch.column("_values").to_pylist()):
+                if values != current:
+                    if writer:
+                        finish()
+                    escaped = [re.sub(r"""["#%'*/:=?\\{\[\]^\x01-\x1f\x7f]""", lambda m: f"%{ord(m[0]):02X}", v)
+                               for v in values]
+                    folder = "/".join([root, *(f"{c}={v}" for c, v in zip(by, escaped))])
+                    os.makedirs(folder, exist_ok=True)
+                    writer = pq.ParquetWriter(f"{folder}/{unfinished}", rows.schema, compression=codec)
+                    current, folders = values, folders + 1
+                length = sum(1 for _ in same)
+                writer.write_batch(rows.slice(start, length))
+                start += length
+        if writer:
+            finish()
+        yield pa.RecordBatch.from_pydict({"folders": pa.array([folders], pa.int64())})
+
+    return write
+
+
 def replace_partitions(df: DataFrame, path: str, by: Sequence[str], chosen: Sequence[tuple] = ()) -> None:
     """Write ``df`` over its own partitions of a stored table, and empty the ``chosen`` ones, given as
     tuples of ``by`` values, for which it has no rows. All others keep their files. ``df`` may read the

@@ -4,6 +4,7 @@ JSONPath, key-laid-out tables and versioned tables."""
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql import types as T
 from starloom import schemas
 from starloom.queries.lookups import read_extract_csv, write_extract_csv
 from starloom.sinks.files import (
-    write_concatenated_json, write_delimited, write_lookup_table,
+    write_concatenated_json, write_delimited, write_lookup_table, write_partitioned,
+    write_small_partitions,
 )
 from starloom.sinks.versioned import current_version, read_current, write_next
 from starloom.sources.files import (
@@ -213,3 +215,31 @@ def test_json_readers_and_writer(spark, scratch):
     assert dict(inferred.dtypes) == {"dt": "date", "AverageTemperature": "double",
                                      "City": "string"}
     assert inferred.filter("City = 'Town, ST'").count() == 1
+
+
+def test_small_partitions_equal_those_that_spark_writes(spark, scratch):
+    # Made-up artist ids with characters that folder names can't hold as they are.
+    ids = ["AR1", "a/b=c%", "it's: [x] ^", "", None, "two words"]
+    rows = [(i, f"song {i}", i % 2 or None, ids[i % 6], i / 4) for i in range(60)]
+    df = spark.createDataFrame(rows, "song_id long, title string, year int, artist_id string, duration double")
+    write_partitioned(df, f"{scratch}/spark", ["year", "artist_id"])
+    write_small_partitions(df.limit(5), f"file:{scratch}/own", ["year", "artist_id"])
+    write_small_partitions(df, f"file:{scratch}/own", ["year", "artist_id"])  # replaces the first
+
+    def folders(name):
+        return {p.parent.relative_to(f"{scratch}/{name}") for p in Path(scratch, name).rglob("part-*.parquet")}
+
+    assert folders("own") == folders("spark")
+    own, expected = (spark.read.parquet(f"{scratch}/{name}") for name in ("own", "spark"))
+    assert own.schema == expected.schema
+    assert sorted(own.collect(), key=str) == sorted(expected.collect(), key=str)
+    assert Path(scratch, "own", "_SUCCESS").exists()
+
+
+def test_small_partitions_are_written_without_starting_processes(spark, scratch):
+    """500 folders; Spark's own writer takes three processes and 25 ms for each where it has no native code."""
+    df = spark.range(500).select("id", (F.col("id") % 7).alias("year"), F.col("id").cast("string").alias("artist_id"))
+    write_small_partitions(df, f"file:{scratch}/t", ["year", "artist_id"])
+    files = list(Path(scratch, "t").rglob("part-*.parquet"))
+    assert len(files) == 500
+    assert not list(Path(scratch, "t").rglob(".part-*.crc"))  # Hadoop's local file system adds these
