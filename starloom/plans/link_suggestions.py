@@ -1,9 +1,12 @@
 """The most similar catalogue track for plays that match none exactly.
 
-Texts are compared by their three-character sequences. Two sets whose overlap is at least a share T of
-their union have a common element among the first ``n - ceil(T * n) + 1`` of each, in any order that
-is the same for all sets. Plays and tracks therefore meet only where they share such a sequence in
-the title and another in the artist's name; a word common to many titles doesn't bring them together.
+Texts are compared by their three-character sequences. Similar artist names are found first, each name
+once; titles are then compared only between songs and tracks of similar artists.
+
+Two sets whose overlap is at least a share T of their union have ``ceil(T * n)`` common elements or more.
+In any order that is the same for all sets, the first k common ones therefore stand among the first
+``n - ceil(T * n) + k`` of each. Names meet where they share two such sequences, the rarest ones coming
+first, as two are far more telling than one. Titles of one artist meet by a single one.
 """
 
 from __future__ import annotations
@@ -26,13 +29,38 @@ def _sequences(text: str) -> Column:
                        lambda s: s["p"])
 
 
-def _prepared(pairs: DataFrame, least: float) -> DataFrame:
-    """``pairs`` of folded texts ``s`` and ``a`` with their sequences, once for each key to meet by."""
-    def first(name: str) -> Column:
-        return F.slice(name, 1, F.size(name) - F.ceil(F.size(name) * least - 1e-9).cast("int") + 1)
-
-    return (pairs.withColumn("ss", _sequences("s")).withColumn("sa", _sequences("a"))
-            .withColumn("ks", F.explode(first("ss"))).withColumn("ka", F.explode(first("sa"))))
+def _first(pieces: str, least: float, common: int = 1) -> Column:
+    """The leading elements of a set that hold the first ``common`` ones it shares with any similar set."""
+    shared = F.greatest(F.ceil(F.size(pieces) * least - 1e-9).cast("int"), F.lit(common))
+    return F.slice(pieces, 1, F.greatest(F.size(pieces) - shared + common, F.lit(0)))
+
+
+def _meeting_keys(names: DataFrame, least: float) -> DataFrame:
+    """``names`` with their sequences ``p``, the rarest first, once for each key ``k`` to meet by: two
+    sequences, or one where sets can be similar that share no more."""
+    spread = names.select("name", F.explode(_sequences("name")).alias("piece"))
+    rarity = spread.groupBy("piece").agg(F.count(F.lit(1)).alias("names"))
+    ordered = spread.join(rarity, "piece").groupBy("name").agg(
+        F.array_sort(F.collect_list(F.struct("names", "piece"))).alias("p")).select("name", F.col("p.piece").alias("p"))
+    first = _first("p", least, 2)
+    two = F.flatten(F.transform(first, lambda x, i: F.transform(
+        F.slice(first, i + 2, F.size(first)), lambda y: F.array(x, y))))
+    one = F.when(F.size("p") * least - 1e-9 <= 1, F.transform("p", lambda x: F.array(x)))
+    return ordered.withColumn("k", F.explode(F.concat(two, F.coalesce(one, F.array().cast("array<array<string>>")))))
+
+
+def _similar_names(played: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """``a``, ``ta`` and their similarity ``near`` for all similar names of two tables with a column ``a``."""
+    names = played.select(F.col("a").alias("name"), F.lit(True).alias("played"), F.lit(False).alias("known")).union(
+        known.select("a", F.lit(False), F.lit(True))).groupBy("name").agg(
+        F.max("played").alias("played"), F.max("known").alias("known"))
+    keys = _meeting_keys(names, least).join(names, "name")
+    left = keys.where("played").select("k", F.col("name").alias("a"), F.col("p").alias("sa"))
+    right = keys.where("known").select("k", F.col("name").alias("ta"), F.col("p").alias("pa"))
+    # Rows that repeat a set for each key look small when compressed, but not in a broadcast.
+    return left.join(right.hint("merge"), "k").where(_sizes_allow("sa", "pa", least)) \
+        .withColumn("near", _similarity("sa", "pa")).where(F.col("near") >= least) \
+        .select("a", "ta", "near").distinct()
 
 
 def _similarity(x: str, y: str) -> Column:
@@ -54,10 +82,13 @@ def suggest_links(activity: DataFrame, tracks: DataFrame, least: float = 0.7) ->
     known = tracks.where("title IS NOT NULL AND artist_name IS NOT NULL").groupBy(
         _folded("title").alias("s"), _folded("artist_name").alias("a")).agg(
         F.min(F.struct("song_id", "title", "artist_name")).alias("track"))
-    left = _prepared(plays.select("s", "a").distinct(), least)
-    right = _prepared(known, least).select("ks", "ka", "track", F.col("ss").alias("ts"), F.col("sa").alias("ta"))
-    near = (left.join(right, ["ks", "ka"]).where(_sizes_allow("ss", "ts", least) & _sizes_allow("sa", "ta", least))
-            .select("s", "a", "track", F.least(_similarity("ss", "ts"), _similarity("sa", "ta")).alias("similarity"))
+    artists = _similar_names(plays.select("a").distinct(), known.select("a").distinct(), least)
+    left = plays.select("s", "a").distinct().join(artists, "a").withColumn("ss", _sequences("s")) \
+        .withColumn("k", F.explode(_first("ss", least)))
+    right = known.withColumn("ts", _sequences("s")).select(
+        F.col("a").alias("ta"), "track", "ts", F.explode(_first("ts", least)).alias("k"))
+    near = (left.join(right.hint("merge"), ["ta", "k"]).where(_sizes_allow("ss", "ts", least))
+            .select("s", "a", "track", F.least(_similarity("ss", "ts"), "near").alias("similarity"))
             .where(F.col("similarity") >= least)
             .groupBy("s", "a").agg(F.min(F.struct((-F.col("similarity")).alias("far"), "track")).alias("best")))
     return plays.join(near, ["s", "a"]).select("song", "artist", "plays", "best.track.*",

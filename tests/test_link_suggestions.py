@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 import compare
-from starloom.plans.link_suggestions import suggest_links
+from starloom.plans.link_suggestions import _similar_names, suggest_links
 from starloom.queries import reports
 
 
@@ -53,3 +54,15 @@ def test_misspelt_and_short_texts(spark):
                                 "artist string, length double")
     found = suggest_links(log, tracks).select("song", "song_id", "similarity")
     assert sorted(map(tuple, found.collect())) == [("AB", "S1", 1.0), ("Slow  Morning Trains", "S3", 16 / 17)]
+
+
+@pytest.mark.parametrize("least", [0.2, 0.5, 0.7, 1.0])
+def test_all_similar_names_meet(spark, least):
+    rng = random.Random(5)
+    # Made-up names of few syllables, so that many are close; some are shorter than a sequence.
+    words = ("".join(rng.choices(["ka", "lo", "mi", "r", " "], k=rng.randint(1, 7))) for _ in range(150))
+    names = sorted({" ".join(w.split()) for w in words})
+    played, known = names[::2] + names[1:9], names[1::2]
+    found = _similar_names(*(spark.createDataFrame([(n,) for n in side], "a string") for side in (played, known)), least)
+    want = {(x, y): similarity(pieces(x), pieces(y)) for x in played for y in known}
+    assert {(r.a, r.ta): r.near for r in found.collect()} == {k: v for k, v in want.items() if v >= least}
