@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import compare
 from starloom.plans.central_songs import centrality
@@ -46,3 +47,20 @@ def test_job_equals_the_exact_solution(spark, odd):
     got = {(r.song, r.artist): r.score for r in reports.central_songs(spark, odd).collect()}
     assert got == pytest.approx(want, rel=1e-3)
     assert sum(got.values()) == pytest.approx(1)
+
+
+def test_iterations_do_not_deal_out_the_steps_again(spark, monkeypatch):
+    plans = []
+    checkpoint = type(spark.range(1)).checkpoint
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", noted)
+    steps = spark.range(300).select((F.col("id") % 60).alias("from_value"), (F.col("id") % 59).alias("to_value"),
+                                    F.lit(1).cast("long").alias("n"))
+    centrality(spark.range(60), steps)
+    initial = plans[-1]
+    side = initial[initial.index("SortMergeJoin [from_value"):]
+    assert "InMemoryTableScan" in side[:side.index("Exchange")]
