@@ -10,7 +10,8 @@ from starloom.functions.conform import type_activity
 from starloom.operators.merge import pick_per_key
 from starloom.schemas import struct_of
 from starloom.streaming.source import (
-    EVENT_DATE, EVENT_KEY, append_by_date, batch_dates, read_or_empty, run_available, stored_dates,
+    EVENT_DATE, EVENT_KEY, append_by_date, batch_dates, dealt_by_event, read_or_empty,
+    run_available, stored_dates,
 )
 
 EVENTS_STATE = struct_of(
@@ -34,7 +35,7 @@ class EventDedup:
         # The batch's candidates feed two jobs; keep them for the length of the batch.
         typed = type_activity(batch).withColumn(EVENT_DATE, tf.utc_date("ts")).select(
             *[f.name for f in EVENTS_STATE.fields])
-        candidates = pick_per_key(typed, EVENT_KEY, ["source_file"], "first").persist()
+        candidates = pick_per_key(dealt_by_event(typed), EVENT_KEY, ["source_file"], "first").persist()
         try:
             self._fold(candidates)
         finally:
@@ -42,8 +43,8 @@ class EventDedup:
 
     def _fold(self, candidates: DataFrame) -> None:
         stored = stored_dates(self.spark, self.path, EVENTS_STATE, batch_dates(candidates)) \
-            .groupBy(*EVENT_KEY, EVENT_DATE).agg(F.min("source_file").alias("_stored"))
-        joined = candidates.join(stored, [*EVENT_KEY, EVENT_DATE], "left")
+            .groupBy(*EVENT_KEY).agg(F.min("source_file").alias("_stored"))
+        joined = candidates.join(stored, EVENT_KEY, "left")
         new = joined.filter(F.col("_stored").isNull()
                             | (F.col("source_file") < F.col("_stored"))).drop("_stored")
         append_by_date(new, self.path)

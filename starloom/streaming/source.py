@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.schemas import ACTIVITY_RAW
+from starloom.session import shuffle_tasks
 
 EVENT_DATE = "event_date"
 EVENT_KEY = ["session_id", "item_in_session", "ts"]
@@ -46,6 +47,12 @@ def run_available(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
+def dealt_by_event(df: DataFrame) -> DataFrame:
+    """Rows spread by event. Copies of an event can then be dropped, and events joined to stored ones, without
+    moving the wide rows again; the number of partitions is named so that a cached table keeps it."""
+    return df.repartition(shuffle_tasks(df.sparkSession), *EVENT_KEY)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``; an empty one only when nothing has been written there yet.
     Any other read failure propagates, so a broken table never looks empty."""
