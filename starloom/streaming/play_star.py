@@ -12,9 +12,14 @@ from starloom.schemas import struct_of
 from starloom.sinks.files import write_parquet
 from starloom.sinks.versioned import current_version, read_current, release_version, write_next
 from starloom.streaming.source import (
-    EVENT_DATE, append_by_date, batch_dates, read_or_empty, run_available, stored_dates,
+    EVENT_DATE, EVENT_KEY, append_by_date, batch_dates, dealt_by_event, read_or_empty, run_available,
+    stored_dates,
 )
 
+PLAY_COLUMNS = [
+    "session_id", "item_in_session", "ts", "start_time", "user_id", "first_name", "last_name", "gender", "level",
+    "song", "artist", "length", "location", "user_agent",
+]
 SONGPLAYS_STATE = struct_of(
     "session_id bigint, item_in_session bigint, ts bigint, start_time timestamp_ntz, "
     "user_id bigint, level string, song_id string, artist_id string, location string, "
@@ -47,8 +52,8 @@ class PlayStarLoad:
 
     def fold(self, batch: DataFrame, epoch_id: int) -> None:
         # The deduplicated plays feed four jobs; keep them for the length of the batch.
-        plays = music.staged_plays(batch).drop("source_file").distinct() \
-            .withColumn(EVENT_DATE, F.to_date("start_time")).persist()
+        needed = music.staged_plays(batch).select(*PLAY_COLUMNS)
+        plays = dealt_by_event(needed).distinct().withColumn(EVENT_DATE, F.to_date("start_time")).persist()
         try:
             self._fold(plays)
         finally:
@@ -58,8 +63,7 @@ class PlayStarLoad:
         spark = self.spark
         dates = batch_dates(plays)
         existing = stored_dates(spark, f"{self.target}/songplays", SONGPLAYS_STATE, dates)
-        fresh = plays.join(existing.select(*music.PLAY_KEY, EVENT_DATE),
-                           [*music.PLAY_KEY, EVENT_DATE], "left_anti")
+        fresh = plays.join(existing.select(*EVENT_KEY), EVENT_KEY, "left_anti")
         resolved = fresh.join(
             self.catalogue,
             (fresh["song"] == self.catalogue["_k_title"])
