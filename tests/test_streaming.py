@@ -11,7 +11,7 @@ from starloom.schemas import ACTIVITY_RAW
 from starloom.streaming.event_dedup import EventDedup
 from starloom.streaming.hourly import HourlyPlays, HourlyPlaysWindowed
 from starloom.streaming.play_star import PlayStarLoad
-from starloom.streaming.source import arriving_activity
+from starloom.streaming.source import EVENT_KEY, arriving_activity, dealt_by_event
 
 DAY = 86_400_000
 T0 = 1_730_000_000_000  # 2024-10-27 03:33:20 UTC
@@ -97,3 +97,19 @@ def test_windowed_hourly_plays_count_late_rows_within_the_watermark(spark, scrat
     h0 = dt.datetime(2024, 10, 27, 3, 0)
     assert got == [(h0, "free", 3), (h0 + dt.timedelta(hours=1), "paid", 1),
                    (h0 + dt.timedelta(days=1), "paid", 1)]
+
+
+def test_events_dealt_out_once_are_not_moved_again(spark):
+    events = spark.range(200).selectExpr("id % 50 AS session_id", "id % 7 AS item_in_session", "id % 3 AS ts", "'x' AS song")
+    once = dealt_by_event(events).distinct().persist()
+    try:
+        once.count()
+        stored = spark.range(9).selectExpr("id AS session_id", "id AS item_in_session", "id AS ts")
+        joined = once.join(stored.hint("merge"), EVENT_KEY, "left_anti")
+        plan = joined._jdf.queryExecution().sparkPlan().toString()
+        executed = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        # The cached side is read before the only new exchange, that of the stored events.
+        assert "Exchange" not in executed[executed.index("SortMergeJoin"):executed.index("InMemoryTableScan")]
+    finally:
+        once.unpersist()
