@@ -30,8 +30,10 @@ def erase_users(spark: SparkSession, star: str, users: Iterable[int] | DataFrame
 
     Plays without a user stay. An id without rows changes nothing."""
     if not isinstance(users, DataFrame):
-        users = spark.createDataFrame([(int(u),) for u in users], "user_id long")
-    chosen = users.select("user_id").where("user_id IS NOT NULL").distinct()
+        # Ids that a caller lists go to every task, so that the plays are not dealt out by user.
+        chosen = F.broadcast(spark.createDataFrame([(int(u),) for u in set(users)], "user_id long"))
+    else:
+        chosen = users.select("user_id").where("user_id IS NOT NULL").distinct()
     months = _erase_plays(spark, f"{star}/songplays", chosen)
     known = spark.read.parquet(f"{star}/users")
     if not known.join(chosen, "user_id", "left_semi").isEmpty():

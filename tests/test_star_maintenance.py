@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.nearest import nearest_place
-from starloom.plans import climate
+from starloom.plans import climate, erasure
 from starloom.plans.climate_refresh import READINGS, main_table, refresh_climate_star
 from starloom.plans.erasure import erase_users
 from starloom.queries.music import lake_star_build
@@ -59,6 +59,14 @@ def test_erasure_rewrites_only_months_of_the_user(spark, star):
     assert _files(star) == after
 
 
+def test_plays_are_not_dealt_out_to_find_listed_users(spark, star, monkeypatch):
+    plans = []
+    monkeypatch.setattr(erasure, "replace_partitions", lambda kept, *_: plans.append(
+        kept._jdf.queryExecution().executedPlan().toString()))
+    erase_users(spark, star, [7, 7, 8])
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+
+
 def test_erasing_in_turn_equals_erasing_at_once(spark, star, scratch):
     plays = spark.createDataFrame(PLAY_ROWS, PLAYS)
     plays.write.partitionBy("year", "month").parquet(f"{scratch}/other/songplays")
