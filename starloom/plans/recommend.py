@@ -3,8 +3,9 @@
 Two songs are neighbours when they stand at most ``REACH`` places apart in a session. A song's
 neighbours, mixed with how many users listen to each song overall, say how likely another song is to
 interest those who heard it; a song with few neighbours counts mostly by that popularity. A user's
-songs add up. A session adds a few pairs per play, never all pairs of its plays, and joins are on a
-place within a session or on a song, so neither a long session nor a busy user meets in one task.
+songs add up. A session adds a few pairs per play, never all pairs of its plays, and is looked at in
+parts, so a long one is no burden. Each song a user has heard reaches the user's other songs as one row
+that lists its neighbours; scores are then added up where these rows are.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from starloom.sinks.files import reload_staging
 REACH = 4  # places in a session, other pages counted
 KEPT_NEIGHBOURS = 50  # of each song, the most frequent ones
 PRIOR = 100.0  # neighbours a song needs for them to count as much as popularity
+SPAN = 100  # places of a session that are looked at together
 BLOCK = 100  # songs in a row of the popularity list that are looked at together
 
 
@@ -39,20 +41,22 @@ def learning_plays(activity: DataFrame, tracks: DataFrame, before: _dt.date) ->
 
 
 def neighbours(plays: DataFrame) -> DataFrame:
-    """``song_id, other, together, total``: how often each song's most frequent neighbours stand near
+    """``song, other, together, total``: how often each song's most frequent neighbours stand near
     it, and how often all of its neighbours do."""
-    ahead = F.explode(F.array(*[F.col("place") + d for d in range(1, REACH + 1)])).alias("place")
-    pairs = plays.select("session", ahead, F.col("song_id").alias("first")).join(
-        plays.select("session", "place", F.col("song_id").alias("second")), ["session", "place"]) \
-        .where("first != second").groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    part = F.floor(F.col("place") / SPAN)
+    # The first plays of a part also follow the last ones of the part before.
+    parts = F.when(F.pmod("place", F.lit(SPAN)) < REACH, F.array(part, part - 1)).otherwise(F.array(part))
+    following = Window.partitionBy("session", "part").orderBy("place").rangeBetween(1, REACH)
+    pairs = plays.select("session", "place", "song", F.explode(parts).alias("part")) \
+        .withColumn("next", F.collect_list("song").over(following)).where(F.col("part") == part) \
+        .select(F.col("song").alias("first"), F.explode("next").alias("second")).where("first != second")
     both = pairs.select(F.explode(F.array(
-        F.struct(F.col("first").alias("song_id"), F.col("second").alias("other"), "n"),
-        F.struct(F.col("second").alias("song_id"), F.col("first").alias("other"), "n"))).alias("p")).select("p.*")
-    near = both.groupBy("song_id", "other").agg(F.sum("n").alias("together"))
-    total = near.groupBy("song_id").agg(F.sum("together").alias("total"))
-    order = Window.partitionBy("song_id").orderBy(F.desc("together"), "other")
-    top = near.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= KEPT_NEIGHBOURS).drop("_r")
-    return top.join(total, "song_id")
+        F.struct(F.col("first").alias("song"), F.col("second").alias("other")),
+        F.struct(F.col("second").alias("song"), F.col("first").alias("other")))).alias("p")).select("p.*")
+    near = both.groupBy("song", "other").agg(F.count(F.lit(1)).cast("int").alias("together"))
+    order = Window.partitionBy("song").orderBy(F.desc("together"), "other")
+    return near.withColumn("total", F.sum("together").over(Window.partitionBy("song"))) \
+        .withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= KEPT_NEIGHBOURS).drop("_r")
 
 
 def most_popular_unheard(heard: DataFrame, ranks: DataFrame, songs: int, wanted: int) -> DataFrame:
@@ -60,7 +64,7 @@ def most_popular_unheard(heard: DataFrame, ranks: DataFrame, songs: int, wanted:
 
     The list is cut into blocks. A user needs the blocks up to the first one that alone has enough, so
     one who heard nearly all popular songs is served like everybody else."""
-    per_block = heard.join(ranks.select("song_id", "rank"), "song_id").groupBy(
+    per_block = heard.join(ranks.select("song", "rank"), "song").groupBy(
         "user_id", F.floor((F.col("rank") - 1) / BLOCK).alias("block")).agg(F.collect_list("rank").alias("known"))
     worn = F.collect_set(F.when(F.size("known") > BLOCK - wanted, F.col("block")))
     needed = per_block.groupBy("user_id").agg(worn.alias("worn")).select("user_id", F.explode(F.sequence(
@@ -70,7 +74,7 @@ def most_popular_unheard(heard: DataFrame, ranks: DataFrame, songs: int, wanted:
     block = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
     fresh = F.array_except(block, F.coalesce("known", F.array().cast("array<bigint>")))
     return needed.join(per_block, ["user_id", "block"], "left").select(
-        "user_id", F.explode(F.slice(fresh, 1, wanted)).alias("rank")).join(ranks, "rank").select("user_id", "song_id")
+        "user_id", F.explode(F.slice(fresh, 1, wanted)).alias("rank")).join(ranks, "rank").select("user_id", "song", "listeners")
 
 
 def recommend_songs(activity: DataFrame, tracks: DataFrame, before: _dt.date, wanted: int = 10) -> DataFrame:
@@ -78,24 +82,40 @@ def recommend_songs(activity: DataFrame, tracks: DataFrame, before: _dt.date, wa
     among those the user has not heard yet; fewer only if there are no more."""
     spark = activity.sparkSession
     work = new_workspace(spark, "recommendations")
-    plays = reload_staging(learning_plays(activity, tracks, before), f"{work}/plays")
-    heard = reload_staging(plays.select("user_id", "song_id").distinct(), f"{work}/heard")
-    near = reload_staging(neighbours(plays), f"{work}/neighbours")
-    listeners = heard.groupBy("song_id").agg(F.count(F.lit(1)).alias("listeners"))
-    ranks = reload_staging(ordered_serial(listeners, [F.desc("listeners"), "song_id"], "rank"), f"{work}/ranks")
+    named = reload_staging(learning_plays(activity, tracks, before), f"{work}/named_plays")
+    # Numbers in the order of the ids stand for songs, as they take less room and give the same order.
+    names = reload_staging(ordered_serial(named.select("song_id").distinct(), ["song_id"], "song", dtype="int"),
+                           f"{work}/songs")
+    plays = reload_staging(named.join(names, "song_id").drop("song_id"), f"{work}/plays")
+    heard = reload_staging(plays.select("user_id", "song").distinct(), f"{work}/heard")
+    listeners = heard.groupBy("song").agg(F.count(F.lit(1)).cast("int").alias("listeners"))
+    ranks = reload_staging(ordered_serial(listeners, [F.desc("listeners"), "song"], "rank"), f"{work}/ranks")
     songs, listens = ranks.agg(F.count(F.lit(1)), F.coalesce(F.sum("listeners"), F.lit(0))).first()
 
-    # What each heard song leaves to popularity, and what it says about its neighbours.
-    totals = near.groupBy("song_id").agg(F.max("total").alias("total"))
-    open_ = heard.join(totals, "song_id", "left").groupBy("user_id").agg(
+    other = ranks.select(F.col("song").alias("other"), "listeners")
+    near = reload_staging(neighbours(plays).join(other, "other").groupBy("song").agg(
+        F.max("total").alias("total"), F.sort_array(F.collect_list(F.struct("listeners", "other", "together")),
+                                                    asc=False).alias("near")).select(
+        "song", "total", *[F.col(f"near.{c}").alias(c) for c in ("other", "together", "listeners")]), f"{work}/neighbours")
+    known = heard.join(near, "song", "left").withColumn("total", F.coalesce("total", F.lit(0)))
+    # What each heard song leaves to popularity, and what it says about its neighbours. It stands in its
+    # own list, together 0 times, by which it is told from songs to suggest; popular ones have no number there.
+    open_ = heard.join(near.select("song", "total"), "song", "left").groupBy("user_id").agg(
         F.sum(PRIOR / (F.coalesce("total", F.lit(0)) + PRIOR)).alias("open"))
-    own = heard.join(near, "song_id").groupBy("user_id", F.col("other").alias("song_id")).agg(
-        F.sum(F.col("together") / (F.col("total") + PRIOR)).alias("score"))
-    fresh = own.join(heard, ["user_id", "song_id"], "left_anti")
-    candidates = fresh.unionByName(most_popular_unheard(heard, ranks, songs, wanted).withColumn("score", F.lit(0.0))) \
-        .groupBy("user_id", "song_id").agg(F.sum("score").alias("score"))
-    scored = candidates.join(ranks, "song_id").join(open_, "user_id").select(
-        "user_id", "song_id", F.round(F.col("score") + F.col("open") * F.col("listeners") / max(1, listens), 12).alias("score"))
-    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "song_id")
+    lists = known.select("user_id", "total", *[
+        F.concat(F.array(own), F.coalesce(c, F.array().cast("array<int>"))).alias(c)
+        for c, own in (("other", F.col("song")), ("together", F.lit(0)), ("listeners", F.lit(0)))])
+    popular = most_popular_unheard(heard, ranks, songs, wanted).select(
+        "user_id", F.lit(0).cast("bigint").alias("total"), F.array("song").alias("other"),
+        F.array(F.lit(None).cast("int")).alias("together"), F.array("listeners").alias("listeners"))
+    candidates = lists.unionByName(popular).repartition("user_id").select(
+        "user_id", "total", F.explode(F.arrays_zip("other", "together", "listeners")).alias("s")) \
+        .groupBy("user_id", F.col("s.other").alias("song")).agg(
+            F.coalesce(F.min("s.together"), F.lit(1)).alias("least"), F.max("s.listeners").alias("listeners"),
+            F.coalesce(F.sum(F.col("s.together") / (F.col("total") + PRIOR)), F.lit(0.0)).alias("score")) \
+        .where("least > 0")
+    scored = candidates.join(open_, "user_id").select("user_id", "song", F.round(
+        F.col("score") + F.col("open") * F.col("listeners") / max(1, listens), 12).alias("score"))
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "song")
     return scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= wanted) \
-        .select("user_id", "position", "song_id")
+        .join(names, "song").select("user_id", "position", "song_id")

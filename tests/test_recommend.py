@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -81,3 +82,17 @@ def test_scores_equal_a_direct_computation(spark, monkeypatch):
         order = sorted(set(listeners) - known, key=lambda s: (-round(score(s), 12), s))
         want |= {(user, i, song) for i, song in enumerate(order[:3], 1)}
     assert {tuple(r) for r in got} == want and 1 not in {u for u, *_ in want}
+
+
+def test_neighbours_across_the_parts_of_a_session(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "SPAN", 5)
+    log = [(1, place, place * 7 % 11) for place in range(40) if place % 9] + [(1, 12, 3), (2, 4, 1), (2, 5, 2)]
+    want = Counter((a, b) for s, p, a in log for t, q, b in log if s == t and 0 < abs(p - q) <= 4 and a != b)
+    near = recommend.neighbours(spark.createDataFrame(log, "session long, place long, song int"))
+    assert {(r.song, r.other): r.together for r in near.collect()} == want
+
+
+def test_suggestions_are_not_dealt_out_one_by_one(spark, small):
+    """Each heard song goes to its user as one row with a list; single songs are then not moved again."""
+    plan = reports.song_recommendations(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(user_id#\w+, song", plan)
