@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from starloom.llm.library_tokens import byte_level, piece_level
 from starloom.llm.text_arrays import chunks
 from starloom.session import new_workspace
+from starloom.sinks.files import reload_staging
 
 COMMON_PAIRS = 500_000  # linked pairs whose counts every task holds; all others are joined
 _CHUNK = 1 << 18  # text bytes aligned at once; a longer text is taken alone
@@ -174,19 +175,52 @@ def align_documents(docs: DataFrame, byte_vocabulary: str, piece_model: str) ->
             "array<struct<a:array<int>,b:array<int>>>")).alias("groups"))
 
 
-def count_links(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
-    """``pair, documents``: in how many texts each pair of ids is linked. ``pair`` holds the first
-    side's id in its high 32 bits and the second side's in its low ones."""
+def link_documents(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
+    """``doc_id, n_a, n_b, n_groups, n_links, groups_sha256`` of every text, and ``links``: its linked pairs
+    of ids, as often as they are linked, in 4 bytes each if all ids of both sides fit into 2, else in 8."""
     _, aligner = _vocabularies(docs, byte_vocabulary, piece_model)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, size=_CHUNK):
                 found = aligner().align(part.column("text").to_pylist())
-                text = np.repeat(np.arange(len(part)), np.diff(found.links()))
+                codes = _codes(found)
+                if max(len(t.size) for t in aligner().spelling) <= 1 << 16:
+                    codes = (codes >> 16 | codes & 0xFFFF).astype(np.uint32)
+                data, cuts = codes.tobytes(), (codes.itemsize * found.links()).tolist()
+                digests = [sha256(t.encode()).hexdigest() if t else "" for t in aligner().write_groups(found)]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": part.column("doc_id"), "n_a": np.diff(found.a.bounds), "n_b": np.diff(found.b.bounds),
+                    "n_groups": found.groups(), "n_links": np.diff(found.links()),
+                    "groups_sha256": pa.array(digests, pa.string()),
+                    "links": pa.array([data[i:j] for i, j in zip(cuts, cuts[1:])], pa.binary())})
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        link, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary")
+
+
+def _unpacked(linked: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All links of some texts, and the places where each text begins and ends in them."""
+    data, bounds = b"".join(linked.column("links").to_pylist()), np.append(0, np.cumsum(linked.column("n_links")))
+    if len(data) > 4 * bounds[-1]:
+        return np.frombuffer(data, np.int64), bounds
+    codes = np.frombuffer(data, np.uint32).astype(np.int64)
+    return codes >> 16 << 32 | codes & 0xFFFF, bounds
+
+
+def count_links(linked: DataFrame) -> DataFrame:
+    """``pair, documents``: in how many texts of ``link_documents`` each pair of ids is linked. ``pair`` holds
+    the first side's id in its high 32 bits and the second side's in its low ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _aligner.cache_clear()  # all texts are encoded, so a worker needn't hold the vocabularies any more
+        pairs, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            for part in chunks(batch, "links", _CHUNK):
+                links, bounds = _unpacked(part)
+                text = np.repeat(np.arange(len(part)), np.diff(bounds))
                 # Once per text: the pairs are numbered so that one sort finds each with its texts.
-                codes, number = np.unique(_codes(found), return_inverse=True)
+                codes, number = np.unique(links, return_inverse=True)
                 once = np.unique(number * len(part) + text) // len(part)
                 pairs, n = _summed(np.append(pairs, codes), np.append(n, np.bincount(once, minlength=len(codes))))
                 if len(pairs) > _HELD:
@@ -194,7 +228,7 @@ def count_links(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> Data
                     pairs, n = pairs[:0], n[:0]
         yield pa.RecordBatch.from_pydict({"pair": pairs, "documents": n})
 
-    return docs.select("text").mapInArrow(count, "pair long, documents long") \
+    return linked.select("n_links", "links").mapInArrow(count, "pair long, documents long") \
         .groupBy("pair").agg(F.sum("documents").alias("documents"))
 
 
@@ -211,12 +245,13 @@ def link_report(docs: DataFrame, byte_vocabulary: str, piece_model: str,
     Returns for every row: ``doc_id, n_a, n_b, n_groups, n_links, n_best`` (links whose pair is linked
     in as many documents as any pair of its first id), ``count_sum`` (documents of each link's pair,
     summed over links) and ``groups_sha256`` (a digest of ``a1,a2|b1;a3|b2,b3``, empty without
-    tokens). The counts of the ``common_pairs`` most common pairs go to every task; links of rarer
-    pairs are joined with theirs, and none of those is in many documents."""
+    tokens). Texts are encoded once and their links stored. The counts of the ``common_pairs`` most
+    common pairs go to every task; links of rarer pairs are joined with theirs, and none of those is in
+    many documents."""
     spark = docs.sparkSession
-    stored = f"{new_workspace(spark, 'links')}/pairs"
-    count_links(docs, byte_vocabulary, piece_model).write.parquet(stored)
-    counts = spark.read.parquet(stored)
+    work = new_workspace(spark, "links")
+    linked = reload_staging(link_documents(docs, byte_vocabulary, piece_model), f"{work}/texts")
+    counts = reload_staging(count_links(linked), f"{work}/pairs")
     top = counts.orderBy(F.desc("documents"), "pair").limit(common_pairs).toArrow()
     by_id = counts.groupBy(F.shiftright("pair", 32).alias("id")).agg(F.max("documents").alias("most")).collect()
     most = np.zeros(max((row.id for row in by_id), default=0) + 1, np.int64)  # one number per id
@@ -225,15 +260,14 @@ def link_report(docs: DataFrame, byte_vocabulary: str, piece_model: str,
     pairs, n = (top.column(c).to_numpy() for c in ("pair", "documents"))
     order = np.argsort(pairs)
     known = spark.sparkContext.broadcast((pairs[order], n[order], most))
-    _, aligner = _vocabularies(docs, byte_vocabulary, piece_model)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _aligner.cache_clear()
         pairs, counted, most = known.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for part in chunks(batch, size=_CHUNK):
-                found = aligner().align(part.column("text").to_pylist())
-                codes, bounds = _codes(found), found.links()
+            for part in chunks(batch, "links", _CHUNK):
+                codes, bounds = _unpacked(part)
                 place = np.minimum(np.searchsorted(pairs, codes), max(0, len(pairs) - 1))
                 common = pairs[place] == codes if len(pairs) else np.zeros(len(codes), bool)
                 n = np.where(common, counted[place], 0) if len(pairs) else np.zeros(len(codes), np.int64)
@@ -241,11 +275,8 @@ def link_report(docs: DataFrame, byte_vocabulary: str, piece_model: str,
                 per_text = lambda values: np.diff(np.append(0, np.cumsum(values))[bounds])
                 rows = np.arange(row, row + len(part))
                 row += len(part)
-                digests = [sha256(t.encode()).hexdigest() if t else "" for t in aligner().write_groups(found)]
-                yield _rows(len(part), row=rows, pair=-1 - rows, doc_id=part.column("doc_id"),
-                            n_a=np.diff(found.a.bounds), n_b=np.diff(found.b.bounds), n_groups=found.groups(),
-                            n_links=np.diff(bounds), n_best=per_text(best), count_sum=per_text(n),
-                            groups_sha256=pa.array(digests, pa.string()))
+                given = {c: part.column(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")}
+                yield _rows(len(part), row=rows, pair=-1 - rows, n_best=per_text(best), count_sum=per_text(n), **given)
                 rare = np.flatnonzero(~common)
                 if len(rare):
                     text = np.repeat(rows, np.diff(bounds))[rare]
@@ -253,7 +284,7 @@ def link_report(docs: DataFrame, byte_vocabulary: str, piece_model: str,
                     yield _rows(len(links), row=once[0], pair=once[1], rare=links,
                                 most=most[once[1] >> 32])
 
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(report, _SCHEMA)
+    found = linked.mapInArrow(report, _SCHEMA)
     joined = found.join(counts, "pair", "left")
     mine = F.coalesce("documents", F.lit(0))
     return joined.groupBy("row").agg(

@@ -12,6 +12,7 @@ from functools import cache
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -153,6 +154,21 @@ def test_alignment_of_odd_rows_with_few_common_pairs(spark, odd_rows, libraries,
     assert alignment.link_report(odd_rows.limit(0), BYTES, PIECES, common_pairs).count() == 0
 
 
+def test_texts_are_encoded_once_for_the_report(spark, odd_rows, monkeypatch):
+    encoded = []
+    whole = alignment._vocabularies
+    monkeypatch.setattr(alignment, "_vocabularies", lambda *given: encoded.append(given) or whole(*given))
+    assert alignment.link_report(odd_rows, BYTES, PIECES).count() == len(ODD_ROWS) and len(encoded) == 1
+
+
+def test_stored_links_of_small_and_large_vocabularies():
+    small, large = [[3 << 32 | 65535, 65535 << 32], [], [7]], [[70_000 << 32 | 5], [1 << 32 | 80_000] * 2]
+    for pairs, pack in ((small, lambda p: np.uint32(p >> 16 | p & 0xFFFF)), (large, np.int64)):
+        links = [b"".join(pack(p).tobytes() for p in text) for text in pairs]
+        found, bounds = alignment._unpacked(pa.RecordBatch.from_pydict({"links": links, "n_links": [*map(len, pairs)]}))
+        assert [found[i:j].tolist() for i, j in zip(bounds, bounds[1:])] == pairs
+
+
 def test_aligned_groups_are_returned_as_ids(spark, odd_rows, libraries):
     got = alignment.align_documents(odd_rows, BYTES, PIECES)
     assert got.columns == ["doc_id", "text", "rank", "groups"]
